@@ -32,7 +32,9 @@ def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     """
     size = width_ms * bucket_factor
     lb = F.floor(F.col(left_ms) / F.lit(size))
-    l = left.where(F.col(left_key).isNotNull()).withColumn("_jb", lb.cast("long"))
+    # Null keys never match; an anti join must still return those rows.
+    l = left if how == "left_anti" else left.where(F.col(left_key).isNotNull())
+    l = l.withColumn("_jb", lb.cast("long"))
     lo = F.floor((F.col(right_ms) - F.lit(width_ms)) / F.lit(size)).cast("long")
     hi = F.floor((F.col(right_ms) + F.lit(width_ms)) / F.lit(size)).cast("long")
     r = (right.where(F.col(right_key).isNotNull())
