@@ -302,3 +302,105 @@ def upsert_message_docs(spark, tables_dir, table_path: str | None = None):
 
 def expand_lifecycle(spark, tables_dir):
     return lifecycle.expand_lifecycle(_t(spark, tables_dir, "messages"))
+
+
+# --- streaming forms ---------------------------------------------------------
+# Each reads the tables folder's landed files as streams, runs to the end of
+# the available input (a scheduled run), and returns what it published.
+
+def _stream_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    return out_dir or _scratch(spark, name)
+
+
+def latest_inbound_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, inbound as s_inbound
+    out = _stream_dir(spark, "latest_inbound_stream", out_dir)
+    _t(spark, tables_dir, "inbound")
+    common.await_all(s_inbound.start_latest_inbound(spark, common.table_input(tables_dir, "inbound"), out))
+    return s_inbound.published_latest(spark, out)
+
+
+def daily_volume_stream(spark, tables_dir, out_dir: str | None = None, grace_ms: int = volume.DEFAULT_GRACE_MS):
+    from msgflow.streaming import common, volume as s_volume
+    out = _stream_dir(spark, "daily_volume_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_volume.start_daily_volume_final(
+        spark, common.table_input(tables_dir, "callbacks"), out, grace_ms=grace_ms))
+    return s_volume.final_volumes(spark, out)
+
+
+def materialize_volumes(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, volume as s_volume
+    out = _stream_dir(spark, "materialize_volumes", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
+    return s_volume.published_volumes(spark, out)
+
+
+def enrich_with_volume_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, volume as s_volume
+    out = _stream_dir(spark, "enrich_with_volume_stream", out_dir)
+    src = common.table_input(tables_dir, "callbacks")
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_volume.start_materialize_volumes(spark, src, out))
+    common.await_all(s_volume.start_enrich_with_volume(spark, src, out, out))
+    return spark.read.parquet(os.path.join(out, s_volume.ENRICHED)).drop("batch_id")
+
+
+def volume_check_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, volume as s_volume
+    out = _stream_dir(spark, "volume_check_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
+    common.await_all(s_volume.start_volume_check(spark, common.table_input(tables_dir, "lookup_requests"), out, out))
+    return spark.read.parquet(os.path.join(out, s_volume.ANSWERS)).drop("batch_id")
+
+
+def correlate_submissions_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, correlation as s_corr
+    out = _stream_dir(spark, "correlate_submissions_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_corr.start_correlate_submissions(
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out))
+    return s_corr.correlated(spark, out)
+
+
+def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, correlation as s_corr
+    out = _stream_dir(spark, "minute_deliveries_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_corr.start_minute_deliveries(
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out))
+    common.await_all(s_corr.start_minute_counts(spark, out))
+    return s_corr.published_minutes(spark, out)
+
+
+def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, lifecycle as s_life
+    out = _stream_dir(spark, "expand_lifecycle_stream", out_dir)
+    _t(spark, tables_dir, "messages")
+    common.await_all(s_life.start_expand_lifecycle(spark, common.table_input(tables_dir, "messages"), out))
+    return s_life.expanded(spark, out)
+
+
+def event_rates_stream(spark, tables_dir, out_dir: str | None = None):
+    from msgflow.streaming import common, correlation as s_corr, metrics as s_metrics
+    out = _stream_dir(spark, "event_rates_stream", out_dir)
+    cb, ms, ib = (common.table_input(tables_dir, n) for n in ("callbacks", "messages", "inbound"))
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_corr.start_correlate_submissions(spark, cb, ms, out))
+    common.await_all(s_corr.start_minute_deliveries(spark, cb, ms, out))
+    common.await_all(s_metrics.start_event_rates(spark, cb, ms, ib, out, out))
+    return s_metrics.published_rates(spark, out)
+
+
+def write_topic(spark, tables_dir, out_dir: str | None = None):
+    """Stream correlated submissions into the 'submitted' output log as keyed JSON records."""
+    from msgflow.streaming import common, correlation as s_corr
+    out = _stream_dir(spark, "write_topic", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    stream = s_corr.correlated_stream(spark, common.table_input(tables_dir, "callbacks"),
+                                      common.table_input(tables_dir, "messages"))
+    q = sinks.write_topic_stream(stream, out, "submitted", os.path.join(out, "_checkpoints", "submitted"))
+    common.await_all([q])
+    return spark.read.parquet(os.path.join(out, "submitted"))

@@ -19,9 +19,14 @@ def external_id(partition: Column, offset: Column) -> Column:
     return F.concat(F.lit("e-"), F.md5(F.concat_ws("/", partition.cast("string"), offset.cast("string"))))
 
 
-def expand_lifecycle(messages: DataFrame) -> DataFrame:
-    """Each message record becomes a 'submitted' and a 'delivered' receipt sharing one external id."""
-    m = records(messages, "key", "ts", "partition", "offset", "id", "from", "to")
+def expand_lifecycle(messages: DataFrame, distinct: bool = True) -> DataFrame:
+    """Each message record becomes a 'submitted' and a 'delivered' receipt sharing one external id.
+
+    ``distinct=False`` skips the removal of replayed copies, for inputs that
+    are already one row per record (a de-duplicated stream).
+    """
+    cols = ("key", "ts", "partition", "offset", "id", "from", "to")
+    m = records(messages, *cols) if distinct else messages.select(*cols)
     eid = external_id(F.col("partition"), F.col("offset"))
 
     def row(key, mid, typ, received):
