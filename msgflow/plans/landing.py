@@ -16,26 +16,31 @@ TOPIC_TABLES = {"callbacks": "callbacks", "messages": "messages", "messages-mo":
 def land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, strict: bool = False) -> DataFrame:
     """Decode every topic into its own table and the failures into a rejects table.
 
-    Each table is overwritten as a whole, so a rerun on the same input writes
-    the same tables.  Returns per topic the distinct records, those landed
-    and those rejected, counted from what was written.
+    Records are de-duplicated and parsed once: the classified rows are
+    written to a staging folder partitioned by outcome (a topic name or
+    'rejects'), and each typed table is then a pruned read of its own
+    partition.  Every table is overwritten whole, so a rerun on the same
+    input writes the same tables.  Returns per topic the distinct records,
+    those landed and those rejected, counted from what was written.
     """
-    rejects = None
+    topics = list(TOPIC_TABLES)
+    recs = distinct_records(raw.where(F.col("topic").isin(*topics)), RAW_RECORD_ID)
+    classified = codec.classify(recs, topics)
+    if strict:
+        codec.raise_first_reject(classified)
+    staged_path = os.path.join(out_dir, "_staged")
+    outcome = F.when(F.col("_reason").isNull(), F.col("topic")).otherwise(F.lit("rejects"))
+    classified.withColumn("_outcome", outcome).write.mode("overwrite").partitionBy("_outcome").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
     for topic, table in TOPIC_TABLES.items():
-        good, bad = codec.decode_topic(raw, topic, strict)
-        good.write.mode("overwrite").parquet(os.path.join(out_dir, table))
-        rejects = bad if rejects is None else rejects.unionByName(bad)
-    rejects.write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
-
-    landed = None
-    for topic, table in TOPIC_TABLES.items():
-        n = spark.read.parquet(os.path.join(out_dir, table)).select(F.lit(topic).alias("topic"))
-        landed = n if landed is None else landed.unionByName(n)
-    landed = landed.groupBy("topic").agg(F.count(F.lit(1)).alias("landed"))
-    rejected = (spark.read.parquet(os.path.join(out_dir, "rejects"))
-                .groupBy("topic").agg(F.count(F.lit(1)).alias("rejected")))
-    total = (distinct_records(raw.where(F.col("topic").isin(*TOPIC_TABLES)), RAW_RECORD_ID)
-             .groupBy("topic").agg(F.count(F.lit(1)).alias("total")))
-    return (total.join(landed, "topic", "left").join(rejected, "topic", "left")
-            .select("topic", "total", F.coalesce("landed", F.lit(0)).alias("landed"),
-                    F.coalesce("rejected", F.lit(0)).alias("rejected")))
+        fields = codec.TOPIC_RULES[topic]["fields"]
+        (staged.where(F.col("_outcome") == topic).select("partition", "offset", "key", "ts", *fields)
+         .write.mode("overwrite").parquet(os.path.join(out_dir, table)))
+    (staged.where(F.col("_outcome") == "rejects")
+     .select("topic", "partition", "offset", "key", "value", F.col("_reason").alias("reason"))
+     .write.mode("overwrite").parquet(os.path.join(out_dir, "rejects")))
+    counts = (spark.read.parquet(staged_path).groupBy("topic")
+              .agg(F.count(F.lit(1)).alias("total"),
+                   F.count_if(F.col("_outcome") != "rejects").alias("landed"),
+                   F.count_if(F.col("_outcome") == "rejects").alias("rejected")))
+    return counts.select("topic", "total", "landed", "rejected")

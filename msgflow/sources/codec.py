@@ -47,11 +47,11 @@ def _field(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$['{name}']", "variant")
 
 
-def _json_kind(sub: Column) -> Column:
-    """JSON type of a parsed field: 'missing', 'null', 'string', 'number' or 'other'."""
-    s = F.schema_of_variant(sub)
+def _kind_of_type(s: Column) -> Column:
+    """JSON kind from a variant type name (null when the field is missing):
+    'missing', 'null', 'string', 'number' or 'other'."""
     return (
-        F.when(sub.isNull(), F.lit("missing"))
+        F.when(s.isNull(), F.lit("missing"))
         .when(s == "VOID", F.lit("null"))
         .when(s == "STRING", F.lit("string"))
         .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
@@ -60,6 +60,11 @@ def _json_kind(sub: Column) -> Column:
     )
 
 
+def _json_kind(sub: Column) -> Column:
+    """JSON kind of a parsed field."""
+    return _kind_of_type(F.schema_of_variant(sub))
+
+
 def epoch_seconds_to_instant(sub: Column) -> Column:
     """A JSON number of epoch seconds (up to 9 fraction digits) as an instant."""
     s = F.schema_of_variant(sub)
@@ -79,47 +84,75 @@ def json_instant(sub: Column) -> Column:
     )
 
 
-def _classify(df: DataFrame, topic: str) -> DataFrame:
-    """Add ``_reason`` (null when the record decodes) and the typed fields."""
-    rules = TOPIC_RULES[topic]
-    fields, time_field, required = rules["fields"], rules["time"], rules["require"]
+def classify(df: DataFrame, topics: list[str]) -> DataFrame:
+    """Add ``_reason`` (null when the record decodes) and the typed payload fields.
+
+    Works in stages, each a projection over the previous one: trim and
+    parse once; read each field's JSON kind once; then derive the reason
+    and the typed values from those columns.  ``df`` may mix several topics;
+    each row is judged by its own topic's rules.
+    """
+    all_fields = []
+    for t in topics:
+        all_fields += [f for f in TOPIC_RULES[t]["fields"] if f not in all_fields]
     text = F.regexp_replace(F.col("value"), _WS, "")
-    parsed = F.try_parse_json(text)
-    d = df.withColumn("_text", text).withColumn("_v", parsed)
+    d = df.withColumn("_text", text)
+    d = d.withColumn("_v", F.try_parse_json(F.col("_text"))).withColumn(
+        "_keys", F.json_object_keys(F.col("_text")))
     v = F.col("_v")
-    kinds = {f: _json_kind(_field(v, f)) for f in fields}
-    is_object = (
-        v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-        & F.col("_text").startswith("{") & F.col("_text").endswith("}")
-    )
-    unknown = F.size(F.array_except(F.json_object_keys(F.col("_text")),
-                                    F.array(*[F.lit(f) for f in fields]))) > 0
-    bad_type = F.lit(False)
-    for f in fields:
-        allowed = ["missing", "null", "string"] + (["number"] if f == time_field else [])
-        bad_type = bad_type | ~kinds[f].isin(*allowed)
-    time_val = json_instant(_field(v, time_field)) if time_field else None
-    reason = (
-        F.when(F.col("value").isNull(), F.lit("null_value"))
-        .when(~is_object, F.lit("malformed"))
-        .when(unknown, F.lit("unknown_field"))
-        .when(bad_type, F.lit("bad_type"))
+    # One variant lookup per field: its type name (null when missing).
+    d = d.select(
+        "*",
+        (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
+         & F.col("_text").startswith("{") & F.col("_text").endswith("}")).alias("_obj"),
+        *[F.schema_of_variant(_field(v, f)).alias(f"_s_{f}") for f in all_fields],
     )
-    if required == "type":
-        reason = reason.when(kinds["type"].isin("missing", "null"), F.lit("null_type"))
-    if required == "receivedAt":
-        reason = reason.when(kinds["receivedAt"].isin("missing", "null"), F.lit("missing_received_at"))
-    if time_field:
-        reason = reason.when(kinds[time_field].isin("string", "number") & time_val.isNull(),
-                             F.lit("bad_timestamp"))
-    cols = [F.col(c) for c in df.columns]
-    typed = []
-    for f in fields:
-        if f == time_field:
-            typed.append(time_val.alias(f))
-        else:
-            typed.append(F.try_variant_get(v, f"$['{f}']", "string").alias(f))
-    return d.select(*cols, reason.alias("_reason"), *typed)
+    d = d.select("*", *[_kind_of_type(F.col(f"_s_{f}")).alias(f"_k_{f}") for f in all_fields])
+    reason = F.when(F.col("value").isNull(), F.lit("null_value")).when(~F.col("_obj"), F.lit("malformed"))
+    by_topic = None
+    for t in topics:
+        rules = TOPIC_RULES[t]
+        fields, time_field, required = rules["fields"], rules["time"], rules["require"]
+        unknown = F.size(F.array_except(F.col("_keys"), F.array(*[F.lit(f) for f in fields]))) > 0
+        bad_type = F.lit(False)
+        for f in fields:
+            allowed = ["missing", "null", "string"] + (["number"] if f == time_field else [])
+            bad_type = bad_type | ~F.col(f"_k_{f}").isin(*allowed)
+        r = F.when(unknown, F.lit("unknown_field")).when(bad_type, F.lit("bad_type"))
+        if required == "type":
+            r = r.when(F.col("_k_type").isin("missing", "null"), F.lit("null_type"))
+        if required == "receivedAt":
+            r = r.when(F.col("_k_receivedAt").isin("missing", "null"), F.lit("missing_received_at"))
+        if time_field:
+            r = r.when(F.col(f"_k_{time_field}").isin("string", "number") & F.col("_time").isNull(),
+                       F.lit("bad_timestamp"))
+        by_topic = (F.when(F.col("topic") == t, r) if by_topic is None
+                    else by_topic.when(F.col("topic") == t, r))
+    reason = reason.otherwise(by_topic)
+    has_time = any(TOPIC_RULES[t]["time"] for t in topics)
+    if has_time:
+        kind = F.col("_k_receivedAt")
+        sub = _field(v, "receivedAt")
+        d = d.withColumn("_time", F.when(kind == "string", parse_iso_instant(F.try_variant_get(sub, "$", "string")))
+                         .when(kind == "number", epoch_seconds_to_instant(sub)))
+    else:
+        d = d.withColumn("_time", F.lit(None).cast("timestamp"))
+    typed = [F.col("_time").alias(f) if f == "receivedAt" else F.try_variant_get(v, f"$['{f}']", "string").alias(f)
+             for f in all_fields]
+    row = F.struct(*[F.col(c) for c in df.columns], reason.alias("_reason"), *typed)
+    # Emitting the row through a one-element inline keeps later filters on
+    # _reason above the classification; otherwise the optimizer would copy
+    # the whole classification into the filter and evaluate it twice.
+    return d.select(F.inline(F.array(row)))
+
+
+def raise_first_reject(classified: DataFrame) -> None:
+    """Fail with the first rejected record of a classified frame, if any."""
+    first = (classified.where(F.col("_reason").isNotNull())
+             .select("topic", "partition", "offset", "_reason").limit(1).collect())
+    if first:
+        t, p, o, r = first[0]
+        raise RejectedRecordError(f"{t} record {p}/{o} rejected: {r}")
 
 
 def _raw_topic(raw: DataFrame, topic: str) -> DataFrame:
@@ -134,12 +167,9 @@ def decode_topic(raw: DataFrame, topic: str, strict: bool = False) -> tuple[Data
     ``strict`` the job fails on the first reject instead.
     """
     fields = TOPIC_RULES[topic]["fields"]
-    classified = _classify(_raw_topic(raw, topic), topic)
+    classified = classify(_raw_topic(raw, topic), [topic])
     if strict:
-        first = classified.where(F.col("_reason").isNotNull()).select("partition", "offset", "_reason").limit(1).collect()
-        if first:
-            p, o, r = first[0]
-            raise RejectedRecordError(f"{topic} record {p}/{o} rejected: {r}")
+        raise_first_reject(classified)
     good = classified.where(F.col("_reason").isNull()).select(
         "partition", "offset", "key", "ts", *[F.col(f) for f in fields])
     bad = classified.where(F.col("_reason").isNotNull()).select(
@@ -160,12 +190,15 @@ def decode_inbound(raw: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def reject_records(raw: DataFrame) -> DataFrame:
-    """Every raw record of a known topic that fails decoding, with its reason."""
-    out = None
-    for topic in TOPIC_RULES:
-        bad = decode_topic(raw, topic)[1]
-        out = bad if out is None else out.unionByName(bad)
-    return out
+    """Every raw record of a known topic that fails decoding, with its reason.
+
+    All topics are classified in one pass over the de-duplicated records.
+    """
+    topics = list(TOPIC_RULES)
+    recs = distinct_records(raw.where(F.col("topic").isin(*topics)), RAW_RECORD_ID)
+    c = classify(recs, topics)
+    return c.where(F.col("_reason").isNotNull()).select(
+        "topic", "partition", "offset", "key", "value", F.col("_reason").alias("reason"))
 
 
 def parse_received_at(raw: DataFrame) -> DataFrame:
