@@ -6,14 +6,18 @@ whole group into one task, which fails when one sender, one pair or one log
 partition holds a large share of the rows.  Here each group is cut into
 chunks by a column that grows with the order (time bucket, offset bucket):
 
-1. per (group, chunk) total: a plain aggregate with map-side combine;
-2. per group, the total of all earlier chunks: a window over the chunk
+1. per (group, chunk), the running value inside the chunk: a window
+   partitioned by (group, chunk), so no task holds more than one chunk;
+2. per (group, chunk) total, aggregated from step 1's output, which is
+   already partitioned by (group, chunk) and needs no further shuffle;
+3. per group, the total of all earlier chunks: a window over the chunk
    totals only, whose size is bounded by the number of chunks, not rows;
-3. per (group, chunk) the running value inside the chunk, plus step 2.
+4. step 1 joined with step 3 on (group, chunk), the rows side again
+   keeping its partitioning.
 
-Step 3's window and the join with step 2 share one hash partitioning on
-(group, chunk), so the rows cross the network once.  Grouping columns are
-packed into one struct so that null values group and join as values.
+The rows therefore cross the network once after the input; only the small
+chunk table is shuffled again.  Grouping columns are packed into one
+struct so that null values group and join as values.
 """
 
 from __future__ import annotations
@@ -35,12 +39,12 @@ def running_aggregate(df: DataFrame, group_cols: list[str], order_cols: list,
     d = (df.withColumn("_g", F.struct(*[F.col(c) for c in group_cols]))
          .withColumn("_ck", chunk.cast("long"))
          .withColumn("_val", value))
-    totals = d.groupBy("_g", "_ck").agg(agg("_val").alias("_tot"))
-    before = Window.partitionBy("_g").orderBy("_ck").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = totals.select("_g", "_ck", agg("_tot").over(before).alias("_pre"))
     inside = Window.partitionBy("_g", "_ck").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     rows = d.withColumn("_in", agg("_val").over(inside))
+    totals = rows.groupBy("_g", "_ck").agg(agg("_val").alias("_tot"))
+    before = Window.partitionBy("_g").orderBy("_ck").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select("_g", "_ck", agg("_tot").over(before).alias("_pre"))
     joined = rows.join(prefix, ["_g", "_ck"], "inner")
     if how == "sum":
         total = F.coalesce(F.col("_pre"), F.lit(0)) + F.coalesce(F.col("_in"), F.lit(0))

@@ -15,9 +15,16 @@ TIME_CHUNK_MS = 3_600_000
 OFFSET_CHUNK = 100_000
 
 
-def delivered(callbacks: DataFrame, cols=("key", "ts", "partition", "offset", "from", "to")) -> DataFrame:
-    """Delivered receipts, one per log record, with only the needed columns."""
-    return distinct_records(filter_status(callbacks, DELIVERED).select(*cols))
+def delivered(callbacks: DataFrame, cols=("key", "ts", "partition", "offset", "from", "to"), where=None) -> DataFrame:
+    """Delivered receipts, one per log record, with only the needed columns.
+
+    Filters (the status and ``where``) run before the de-duplication so the
+    scan receives them; copies are verbatim, so the order does not matter.
+    """
+    d = filter_status(callbacks, DELIVERED)
+    if where is not None:
+        d = d.where(where)
+    return distinct_records(d.select(*cols))
 
 
 def submitted(callbacks: DataFrame) -> DataFrame:
@@ -25,8 +32,10 @@ def submitted(callbacks: DataFrame) -> DataFrame:
     return distinct_records(filter_status(callbacks, SUBMITTED))
 
 
-def records(df: DataFrame, *cols: str) -> DataFrame:
-    """One row per log record, projected to ``cols`` (all columns when empty)."""
+def records(df: DataFrame, *cols: str, where=None) -> DataFrame:
+    """One row per log record, filtered by ``where`` first, projected to ``cols``."""
+    if where is not None:
+        df = df.where(where)
     return distinct_records(df.select(*cols) if cols else df)
 
 

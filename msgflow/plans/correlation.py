@@ -114,7 +114,8 @@ def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame
     d = _delivery_side(callbacks).select("d_key", "d_ms")
     waiting = interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms",
                             how="left_anti")
-    other = records(callbacks, "key", "ts", "partition", "offset", "type").where(
+    # The last status per key is a maximum, which replayed copies cannot change.
+    other = callbacks.where(
         F.col("type").isNotNull() & ~F.col("type").isin("submitted", "delivered") & F.col("key").isNotNull())
     last = (other.groupBy(F.col("key").alias("s_key"))
             .agg(F.max_by("type", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("final_status")))

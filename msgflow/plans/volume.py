@@ -17,6 +17,7 @@ from msgflow.functions.days import MS_PER_DAY, utc_day_start_ms, zoned_day
 from msgflow.functions.instants import format_millis
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import count_daily
+from msgflow.operators.filters import DELIVERED, filter_status
 from msgflow.operators.running import running_aggregate
 from msgflow.plans.common import OFFSET_CHUNK, delivered, records, time_chunk
 
@@ -73,8 +74,8 @@ def daily_volume_final(callbacks: DataFrame, grace_ms: int = DEFAULT_GRACE_MS) -
     scalar subquery, evaluated once and used as a literal.
     """
     d = with_stream_time(callbacks, grace_ms)
-    stream_end = delivered(callbacks, ("ts", "partition", "offset")).select(
-        F.max(F.unix_millis("ts"))).scalar()
+    # A maximum needs no de-duplication.
+    stream_end = filter_status(callbacks, DELIVERED).select(F.max(F.unix_millis("ts"))).scalar()
     kept = count_daily(d.where(~F.col("late")), ["from", "to"])
     return (kept.where(F.col("end") + F.lit(grace_ms) <= stream_end)
             .select(compose_key("from", "to").alias("key"), "start", "end", "from", "to", "count"))
@@ -155,7 +156,7 @@ def retained_volumes(callbacks: DataFrame, as_of=None, retention_ms: int = DEFAU
     """
     d = delivered(callbacks, ("ts", "partition", "offset", "from", "to"))
     if as_of is None:
-        as_of_col = d.select(F.max("ts")).scalar()
+        as_of_col = filter_status(callbacks, DELIVERED).select(F.max("ts")).scalar()
     else:
         as_of_col = F.lit(as_of).cast("timestamp")
     counts = count_daily(d.where(F.col("ts") <= as_of_col), ["from", "to"])
