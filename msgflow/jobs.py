@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.days import zoned_day
 from msgflow.functions.instants import epoch_millis as _ms, format_instant as _iso, from_epoch_millis
 from msgflow.operators.filters import filter_status as _filter_status
-from msgflow.plans import correlation, documents, inbound as mo, landing, lifecycle, metrics, reports, volume
+from msgflow.plans import correlation, documents, inbound as mo, landing, lifecycle, metrics, replies, reports, volume
 from msgflow.plans.common import records
 from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
@@ -175,6 +175,14 @@ def zoned_day_window(spark, tables_dir):
     return correlation.zoned_day_window(_t(spark, tables_dir, "messages"), _t(spark, tables_dir, "countries"))
 
 
+def undelivered_by_status(spark, tables_dir):
+    return correlation.undelivered_by_status(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+
+
+def reply_latency(spark, tables_dir):
+    return replies.reply_latency(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "inbound"))
+
+
 # --- reports ----------------------------------------------------------------
 
 def callback_status_mix(spark, tables_dir):

@@ -231,3 +231,23 @@ def zoned_day_window(messages: DataFrame, countries: DataFrame) -> DataFrame:
             .select("partition", "offset", "country", "zone", F.col("w.day").alias("day"),
                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")))
 
+
+
+def undelivered_by_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Undelivered correlated submissions per destination country, UTC day and last reported status.
+
+    A daily roll-up of ``undelivered_messages``: which failure statuses
+    (or none at all) leave messages undelivered, country by country.  The
+    day is that of the submission receipt.
+    """
+    s = _submission_side(callbacks, messages, FIVE_HOURS_MS)
+    d = _delivery_side(callbacks).select("d_key", "d_ms")
+    waiting = interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms",
+                            how="left_anti")
+    other = callbacks.where(
+        F.col("type").isNotNull() & ~F.col("type").isin("submitted", "delivered") & F.col("key").isNotNull())
+    last = (other.groupBy(F.col("key").alias("s_key"))
+            .agg(F.max_by("type", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("final_status")))
+    return (waiting.join(last, "s_key", "left")
+            .groupBy("country", F.to_date("s_ts").alias("day"), "final_status")
+            .agg(F.count(F.lit(1)).alias("messages")))

@@ -163,3 +163,32 @@ def test_expand_lifecycle_laws(spark, odd_dir):
     assert len(ids) == len(by_rec)
     again = {(r["src_partition"], r["src_offset"]): r["externalId"] for r in jobs.expand_lifecycle(spark, odd_dir).collect()}
     assert again == {k: v[0]["externalId"] for k, v in by_rec.items()}
+
+
+def test_first_reply_matches_brute_force(spark, odd_dir):
+    from msgflow.plans import replies
+    from tests.compare import duckdb_rows, multiset_diff, spark_rows
+    sql = """
+    WITH d AS (SELECT DISTINCT "partition", "offset", ts, "from", "to" FROM callbacks
+               WHERE type = 'delivered' AND "from" IS NOT NULL AND "to" IS NOT NULL),
+    i AS (SELECT DISTINCT * FROM inbound WHERE "from" IS NOT NULL AND "to" IS NOT NULL)
+    SELECT d."from" AS sender, d."to" AS subscriber, d."partition", d."offset", d.ts AS delivered_at,
+           (SELECT min(i.ts) FROM i WHERE i."from" = d."to" AND i."to" = d."from" AND i.ts >= d.ts) AS replied_at
+    FROM d
+    """
+    got = replies.first_reply(load_table(spark, odd_dir, "callbacks"), load_table(spark, odd_dir, "inbound"))
+    cols, want = duckdb_rows(sql, odd_dir)
+    assert got.columns == cols
+    a, b = multiset_diff(spark_rows(got), want)
+    assert not a and not b, (a, b)
+    assert any(r[-1] is not None for r in want)
+
+
+def test_reply_latency_counts(spark, sf001):
+    from msgflow.plans import replies
+    f = replies.first_reply(load_table(spark, sf001, "callbacks"), load_table(spark, sf001, "inbound"))
+    lat = jobs.reply_latency(spark, sf001)
+    assert lat.agg(F.sum("delivered")).first()[0] == f.count()
+    within = f.where(F.col("replied_at").isNotNull()
+                     & (F.unix_micros("replied_at") - F.unix_micros("delivered_at") <= 86_400_000_000)).count()
+    assert lat.agg(F.sum("replied")).first()[0] == within
