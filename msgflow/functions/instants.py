@@ -24,6 +24,11 @@ def from_epoch_millis(ms) -> Column:
     return F.timestamp_millis(_c(ms))
 
 
+def shift_instant(ts, ms: int) -> Column:
+    """The instant ``ms`` milliseconds after ``ts`` (earlier when negative)."""
+    return _c(ts) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(ms / 1000.0).cast("decimal(18,6)"))
+
+
 def format_instant(ts) -> Column:
     """ISO-8601 UTC text with the shortest exact fraction: 0, 3 or 6 digits.
 

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.functions.instants import format_instant
+from msgflow.functions.instants import format_instant, shift_instant
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER, count_daily, latest_per_key
 from msgflow.operators.running import running_aggregate
 from msgflow.plans.common import records, time_chunk
 
-TTL_SECONDS = 60
+# Documents of the last inbound time expire 60 seconds after receivedAt.
+TTL_MS = 60_000
 
 
 def accepted_inbound(inbound: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def inbound_documents(inbound: DataFrame) -> DataFrame:
     return last.select(
         compose_key("from", "to").alias("id"), "from", "to",
         F.unix_millis("receivedAt").alias("received_at_ms"),
-        (F.col("receivedAt") + F.expr(f"INTERVAL {TTL_SECONDS} SECONDS")).alias("expires_at"))
+        shift_instant("receivedAt", TTL_MS).alias("expires_at"))
 
 
 def live_documents(docs: DataFrame, as_of) -> DataFrame:
@@ -99,7 +100,7 @@ def has_inbound_ttl(requests: DataFrame, inbound: DataFrame) -> DataFrame:
     """Last-mo-check against expiring documents: live while the last inbound is under 60 s old."""
     r = _with_requests(requests, inbound)
     live = (F.col("received_at").isNotNull()
-            & (F.col("received_at") + F.expr(f"INTERVAL {TTL_SECONDS} SECONDS") > F.col("as_of")))
+            & (shift_instant("received_at", TTL_MS) > F.col("as_of")))
     return r.select("request_id", "from", "to", "as_of", live.alias("live"))
 
 

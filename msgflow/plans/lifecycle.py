@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from msgflow.functions.instants import shift_instant
 from msgflow.plans.common import records
 
-DELIVERY_DELAY = "INTERVAL 100 MILLISECONDS"
+# The carrier's delivery receipt follows its submission receipt by 100 ms.
+DELIVERY_DELAY_MS = 100
 
 
 def external_id(partition: Column, offset: Column) -> Column:
@@ -38,6 +40,6 @@ def expand_lifecycle(messages: DataFrame, distinct: bool = True) -> DataFrame:
 
     both = F.array(
         row(F.col("key"), F.col("id"), "submitted", F.col("ts")),
-        row(eid, F.lit(None).cast("string"), "delivered", F.col("ts") + F.expr(DELIVERY_DELAY)),
+        row(eid, F.lit(None).cast("string"), "delivered", shift_instant("ts", DELIVERY_DELAY_MS)),
     )
     return m.select(F.inline(both))

@@ -79,3 +79,43 @@ def await_all(queries) -> None:
 
 def millis(col: str):
     return F.unix_millis(F.col(col))
+
+
+def metered(df: DataFrame, stage: str) -> DataFrame:
+    """Count the rows leaving a stage in every micro-batch, without changing them.
+
+    The count appears in the query's progress under ``observedMetrics`` and
+    is accumulated by a ``StageMeter`` listener.
+    """
+    return df.observe(stage, F.count(F.lit(1)).alias("rows"))
+
+
+class StageMeter:
+    """Accumulates per-stage row counts reported by streaming queries.
+
+    Register with ``spark.streams.addListener(meter.listener)``; ``totals``
+    then holds, per stage name, the rows counted so far across queries and
+    micro-batches.
+    """
+
+    def __init__(self):
+        from pyspark.sql.streaming import StreamingQueryListener
+
+        meter = self
+        self.totals: dict[str, int] = {}
+
+        class _Listener(StreamingQueryListener):
+            def onQueryStarted(self, event):
+                pass
+
+            def onQueryProgress(self, event):
+                for name, row in (event.progress.observedMetrics or {}).items():
+                    meter.totals[name] = meter.totals.get(name, 0) + int(row["rows"] or 0)
+
+            def onQueryIdle(self, event):
+                pass
+
+            def onQueryTerminated(self, event):
+                pass
+
+        self.listener = _Listener()

@@ -19,7 +19,7 @@ from msgflow.functions.keys import compose_key
 from msgflow.operators.filters import DELIVERED, SUBMITTED, filter_status
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 from msgflow.sources.sinks import read_newest, write_batch
-from msgflow.streaming.common import StreamInput, records_within, start_batch_table, start_file_sink
+from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
 
 SUBMITTED_OUT = "submitted"
 JOINED_OUT = "delivered_joined"
@@ -43,8 +43,9 @@ def correlated_stream(spark: SparkSession, callbacks: StreamInput, messages: Str
         F.col("key").alias("m_key"), F.col("ts").alias("m_ts"), F.col("partition").alias("m_partition"),
         F.col("offset").alias("m_offset"), F.struct(*[F.col(f) for f in MESSAGE_FIELDS]).alias("message"))
     j = c.join(m, (F.col("c_key") == F.col("m_key")) & _within("c_ts", "m_ts"))
-    return j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
-                    "c_partition", "c_offset", "m_partition", "m_offset")
+    out = j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
+                   "c_partition", "c_offset", "m_partition", "m_offset")
+    return metered(out, "submitted-join")
 
 
 def start_correlate_submissions(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
@@ -67,8 +68,8 @@ def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, message
         F.col("key").alias("d_key"), F.col("ts").alias("d_ts"), F.col("partition").alias("d_partition"),
         F.col("offset").alias("d_offset"))
     j = d.join(s, (F.col("d_key") == F.col("s_key")) & _within("d_ts", "s_ts"))
-    out = j.select("d_ts", "s_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition", "m_offset",
-                   "from", "country")
+    out = metered(j.select("d_ts", "s_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition",
+                           "m_offset", "from", "country"), "delivered-join")
     return [start_file_sink(out, out_dir, JOINED_OUT, trigger)]
 
 

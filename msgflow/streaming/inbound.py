@@ -11,7 +11,7 @@ from msgflow.functions.instants import format_instant
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER
 from msgflow.sources.sinks import keyed_records, read_newest, write_batch
-from msgflow.streaming.common import StreamInput, records_within, start_batch_table, start_file_sink
+from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
 
 LATEST = "latest_inbound"
 MOLATEST = "molatest"
@@ -29,7 +29,8 @@ def start_latest_inbound(spark: SparkSession, src: StreamInput, out_dir: str, tr
     """
     ib = src.read(spark, "inbound")
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    latest = (ib.where(F.col("receivedAt").isNotNull()).groupBy("from", "to")
+    accepted = metered(ib.where(F.col("receivedAt").isNotNull()), "aggregatedByLastMo")
+    latest = (accepted.groupBy("from", "to")
               .agg(F.max_by(F.struct("receivedAt", "ts"), order).alias("_l"))
               .select("from", "to", "_l.receivedAt", "_l.ts"))
 

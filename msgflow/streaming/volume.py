@@ -11,7 +11,7 @@ from msgflow.functions.days import utc_day_start_ms
 from msgflow.functions.keys import compose_key
 from msgflow.operators.filters import DELIVERED, filter_status
 from msgflow.sources.sinks import read_newest, write_batch
-from msgflow.streaming.common import StreamInput, records_within, start_batch_table, start_file_sink
+from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
 
 FINAL = "mt-country"
 VOLUMES = "volumes"
@@ -39,7 +39,7 @@ def start_daily_volume_final(spark: SparkSession, src: StreamInput, out_dir: str
     """
     d = records_within(filter_status(src.read(spark, "callbacks"), DELIVERED), grace_ms)
     out = _daily(d).select(compose_key("from", "to").alias("key"), "start", "end", "from", "to", "count")
-    return [start_file_sink(out, out_dir, FINAL, trigger)]
+    return [start_file_sink(metered(out, "aggregatedBySender"), out_dir, FINAL, trigger)]
 
 
 def final_volumes(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ so the streams must reproduce the batch results exactly.
 
 import datetime as dt
 import os
+import time
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -145,3 +146,22 @@ def test_write_topic_records(spark, sf001, tmp_path):
     out = jobs.write_topic(spark, sf001, out_dir=str(tmp_path / "out"))
     assert out.columns == ["key", "value"]
     assert out.count() == jobs.correlate_submissions(spark, sf001).count()
+
+
+def test_stage_meter_counts_stream_rows(spark, sf001, feeds, tmp_path):
+    f = feeds("inbound")
+    out = str(tmp_path / "out")
+    meter = common.StageMeter()
+    spark.streams.addListener(meter.listener)
+    try:
+        for _, paths in f.values():
+            arrive(paths, len(paths))
+        common.await_all(s_inbound.start_latest_inbound(spark, f["inbound"][0], out))
+        want = load_table(spark, sf001, "inbound").where(F.col("receivedAt").isNotNull()).count()
+        # Progress events reach listeners asynchronously.
+        deadline = time.time() + 30
+        while meter.totals.get("aggregatedByLastMo", 0) < want and time.time() < deadline:
+            time.sleep(0.2)
+    finally:
+        spark.streams.removeListener(meter.listener)
+    assert meter.totals.get("aggregatedByLastMo") == want
