@@ -6,7 +6,7 @@ native interval join, so the time range is turned into an equi-join key:
 time is cut into buckets of ``bucket_factor * width``; the left side keeps
 its own bucket and each right row is sent to the one or two buckets its
 range [t - width, t + width] touches.  With the default factor of 4 a right
-row is copied 1.25 times on average.  A key that holds a large share of the
+row is copied 1.5 times on average.  A key that holds a large share of the
 rows (a load generator's literal key, say) is thus split into many
 (key, bucket) groups instead of landing in one task and forming all pairs,
 and each matching pair is produced exactly once because the left row lives

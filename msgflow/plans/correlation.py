@@ -124,9 +124,8 @@ def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame
                     "message_id", "from", "to", "country", "final_status"))
 
 
-def message_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
-    """Lifecycle of every message record: submitted and delivered times, status, latency."""
-    m = records(messages, "partition", "offset", "id", "from", "to", "country")
+def _lifecycle(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    m = records(messages, "partition", "offset", "ts", "id", "from", "to", "country")
     subs = (correlate_submissions(callbacks, messages)
             .groupBy(F.col("m_partition").alias("partition"), F.col("m_offset").alias("offset"))
             .agg(F.min("ts").alias("submitted_at")))
@@ -138,15 +137,22 @@ def message_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
               .when(F.col("submitted_at").isNotNull(), F.lit("submitted")).otherwise(F.lit("pending")))
     latency = F.when(F.col("delivered_at").isNotNull() & F.col("submitted_at").isNotNull(),
                      F.unix_millis("delivered_at") - F.unix_millis("submitted_at"))
-    return out.select("partition", "offset", "id", "from", "to", "country", "submitted_at", "delivered_at",
+    return out.select("partition", "offset", "ts", "id", "from", "to", "country", "submitted_at", "delivered_at",
                       status.alias("status"), latency.alias("latency_ms"))
 
 
+def message_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Lifecycle of every message record: submitted and delivered times, status, latency.
+
+    Submission and delivery times are aggregated per message record id, so
+    the joins back to the messages are keyed on (partition, offset).
+    """
+    return _lifecycle(callbacks, messages).drop("ts")
+
+
 def delivery_rate_by_country(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Per destination country and UTC day of the message: messages, submitted, delivered, share."""
-    st = message_status(callbacks, messages)
-    m = records(messages, "partition", "offset", "ts")
-    return (st.join(m, ["partition", "offset"])
+    return (_lifecycle(callbacks, messages)
             .groupBy("country", F.to_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("messages"),
                  F.count("submitted_at").alias("submitted"),
