@@ -25,6 +25,8 @@ from msgflow.plans.common import records
 from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
 from msgflow.sources.tables import load_table, read_topic as _read_topic
+from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
+from msgflow.streaming import metrics as s_metrics, topics, volume as s_volume
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -321,7 +323,6 @@ def _stream_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
 
 
 def latest_inbound_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, inbound as s_inbound
     out = _stream_dir(spark, "latest_inbound_stream", out_dir)
     _t(spark, tables_dir, "inbound")
     common.await_all(s_inbound.start_latest_inbound(spark, common.table_input(tables_dir, "inbound"), out))
@@ -329,7 +330,6 @@ def latest_inbound_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def daily_volume_stream(spark, tables_dir, out_dir: str | None = None, grace_ms: int = volume.DEFAULT_GRACE_MS):
-    from msgflow.streaming import common, volume as s_volume
     out = _stream_dir(spark, "daily_volume_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_volume.start_daily_volume_final(
@@ -338,7 +338,6 @@ def daily_volume_stream(spark, tables_dir, out_dir: str | None = None, grace_ms:
 
 
 def materialize_volumes(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, volume as s_volume
     out = _stream_dir(spark, "materialize_volumes", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
@@ -346,7 +345,6 @@ def materialize_volumes(spark, tables_dir, out_dir: str | None = None):
 
 
 def enrich_with_volume_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, volume as s_volume
     out = _stream_dir(spark, "enrich_with_volume_stream", out_dir)
     src = common.table_input(tables_dir, "callbacks")
     _t(spark, tables_dir, "callbacks")
@@ -356,7 +354,6 @@ def enrich_with_volume_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def volume_check_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, volume as s_volume
     out = _stream_dir(spark, "volume_check_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
@@ -365,7 +362,6 @@ def volume_check_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def correlate_submissions_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, correlation as s_corr
     out = _stream_dir(spark, "correlate_submissions_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_corr.start_correlate_submissions(
@@ -374,7 +370,6 @@ def correlate_submissions_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, correlation as s_corr
     out = _stream_dir(spark, "minute_deliveries_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_corr.start_minute_deliveries(
@@ -384,7 +379,6 @@ def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, lifecycle as s_life
     out = _stream_dir(spark, "expand_lifecycle_stream", out_dir)
     _t(spark, tables_dir, "messages")
     common.await_all(s_life.start_expand_lifecycle(spark, common.table_input(tables_dir, "messages"), out))
@@ -392,7 +386,6 @@ def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
 
 
 def event_rates_stream(spark, tables_dir, out_dir: str | None = None):
-    from msgflow.streaming import common, correlation as s_corr, metrics as s_metrics
     out = _stream_dir(spark, "event_rates_stream", out_dir)
     cb, ms, ib = (common.table_input(tables_dir, n) for n in ("callbacks", "messages", "inbound"))
     _t(spark, tables_dir, "callbacks")
@@ -402,9 +395,16 @@ def event_rates_stream(spark, tables_dir, out_dir: str | None = None):
     return s_metrics.published_rates(spark, out)
 
 
+def read_topic_stream(spark, tables_dir, out_dir: str | None = None):
+    """Stream the callbacks topic's files into a de-duplicated record table and return it."""
+    out = _stream_dir(spark, "read_topic_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(topics.start_read_topic(spark, common.table_input(tables_dir, "callbacks"), out))
+    return topics.read_records(spark, out)
+
+
 def write_topic(spark, tables_dir, out_dir: str | None = None):
     """Stream correlated submissions into the 'submitted' output log as keyed JSON records."""
-    from msgflow.streaming import common, correlation as s_corr
     out = _stream_dir(spark, "write_topic", out_dir)
     _t(spark, tables_dir, "callbacks")
     stream = s_corr.correlated_stream(spark, common.table_input(tables_dir, "callbacks"),

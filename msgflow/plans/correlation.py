@@ -257,3 +257,20 @@ def undelivered_by_status(callbacks: DataFrame, messages: DataFrame) -> DataFram
     return (waiting.join(last, "s_key", "left")
             .groupBy("country", F.to_date("s_ts").alias("day"), "final_status")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+def minute_delivery_updates(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    """The update stream of per-minute counts: after each joined delivery row, its group's new count.
+
+    Joined rows are ordered by (delivery ts, delivery record, correlated
+    submission); the running count per (sender, country, minute) needs no
+    chunking because a minute is already a small slice of one group.
+    """
+    j = joined_deliveries(callbacks, messages)
+    w = (Window.partitionBy("from", "country", "_start")
+         .orderBy("d_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition", "m_offset")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    return (j.withColumn("_start", F.col("d_ms") - F.pmod(F.col("d_ms"), F.lit(60_000)))
+            .select(compose_key("from", "country").alias("key"), F.col("_start").alias("start"),
+                    (F.col("_start") + F.lit(60_000)).alias("end"), "country", "from",
+                    F.count(F.lit(1)).over(w).alias("count"), "d_partition", "d_offset"))

@@ -177,3 +177,13 @@ def test_zoned_days_tile_time(spark):
         nxt = days.select(F.date_sub("day", 1).alias("day"), F.col("start").alias("next_start"))
         joined = days.join(nxt, "day")
         assert joined.where(F.col("end") != F.col("next_start")).count() == 0
+
+
+def test_minute_update_stream_ends_at_final_counts(spark, sf001):
+    from msgflow.sources.tables import load_table
+    cb, ms = load_table(spark, sf001, "callbacks"), load_table(spark, sf001, "messages")
+    upd = correlation.minute_delivery_updates(cb, ms)
+    last = upd.groupBy("key", "start", "end", "country", "from").agg(F.max("count").alias("count"))
+    final = correlation.minute_deliveries(cb, ms)
+    assert sorted(map(tuple, last.select(final.columns).collect()), key=repr) == \
+        sorted(map(tuple, final.collect()), key=repr)

@@ -165,3 +165,13 @@ def test_stage_meter_counts_stream_rows(spark, sf001, feeds, tmp_path):
     finally:
         spark.streams.removeListener(meter.listener)
     assert meter.totals.get("aggregatedByLastMo") == want
+
+
+def test_read_topic_stream_equals_batch(spark, sf001, feeds, tmp_path):
+    from msgflow.streaming import topics
+    f = feeds("callbacks")
+    out = str(tmp_path / "out")
+    run_in_two_halves(f, lambda: topics.start_read_topic(spark, f["callbacks"][0], out))
+    # A third run with nothing new changes nothing.
+    common.await_all(topics.start_read_topic(spark, f["callbacks"][0], out))
+    same(topics.read_records(spark, out), jobs.read_topic(spark, sf001))
