@@ -7,8 +7,7 @@ rates are computed from event time, so reruns give the same numbers.
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -53,38 +52,64 @@ def event_rates(stage_rows: DataFrame) -> DataFrame:
         (F.sum("count").over(upto) / seconds).alias("mean_rate"))
 
 
+def decayed_sums(t_s: np.ndarray, c: np.ndarray, tau: float) -> np.ndarray:
+    """For sorted times t_s, out[k] = sum over j <= k of c[j] * exp(-(t_s[k] - t_s[j]) / tau).
+
+    Vectorized per block: inside a block shorter than 600 tau the weights
+    exp((t - t0) / tau) stay finite, so the decayed sum is a cumulative sum
+    divided by the weight; blocks are chained by carrying the last value.
+    """
+    out = np.empty_like(c)
+    carry, t_prev, start, n = 0.0, None, 0, len(c)
+    while start < n:
+        t0 = t_s[start]
+        end = max(int(np.searchsorted(t_s, t0 + 600.0 * tau, side="left")), start + 1)
+        w = np.exp((t_s[start:end] - t0) / tau)
+        block = np.cumsum(c[start:end] * w) / w
+        if t_prev is not None:
+            block = block + carry * np.exp(-(t_s[start:end] - t_prev) / tau)
+        out[start:end] = block
+        carry, t_prev, start = block[-1], t_s[end - 1], end
+    return out
+
+
+# The decay recurrence runs per week-long segment, each led in by the last
+# day of the previous segment.  That is exact in double precision: a row
+# older than the lead-in has decayed by more than a day, a factor below
+# exp(-86400 / 900) = 2e-42 even for the fifteen-minute rate.
+SEGMENT_MS = 7 * 86_400_000
+LEAD_IN_MS = 86_400_000
+
+
 def decaying_rates(stage_rows: DataFrame) -> DataFrame:
     """Exponentially decaying 1-, 5- and 15-minute rates per stage at each busy bucket's end.
 
     rate_tau(t) = sum over rows with ts < t of exp(-(t - ts) / tau) / tau.
-    Each row's weight inside its bucket is summed in Spark; the decay across
-    buckets is a first-order recurrence over a stage's bucket series,
-    R_k = R_{k-1} * exp(-(t_k - t_{k-1}) / tau) + C_k, evaluated per stage
-    with ``applyInPandas``.  That series has one row per busy 10-second
-    bucket, bounded by the time span whatever the row count.
+
+    1. Spark sums each row's weight inside its 10-second bucket.
+    2. Per (stage, week) the bucket series, preceded by the previous week's
+       last day, is folded by the recurrence
+       R_k = R_{k-1} * exp(-(t_k - t_{k-1}) / tau) + C_k / tau with
+       ``applyInPandas`` (vectorized, see ``decayed_sums``).  Weeks run in parallel and each holds at most
+       69,120 buckets, whatever the row count.
     """
     end_us = (floor_ms(F.unix_millis("ts"), BUCKET_MS) + F.lit(BUCKET_MS)) * F.lit(1000)
     age_s = (end_us - F.unix_micros("ts")) / F.lit(1e6)
-    per_bucket = stage_rows.groupBy("stage", (end_us / F.lit(1000)).cast("long").alias("t_ms")).agg(
-        *[F.sum(F.exp(-age_s / F.lit(tau))).alias(name) for name, tau in DECAY_TAUS.items()])
-
-    def recur(pdf: pd.DataFrame) -> pd.DataFrame:
+    per_bucket = (stage_rows.groupBy("stage", (end_us / F.lit(1000)).cast("long").alias("t_ms"))
+                  .agg(*[F.sum(F.exp(-age_s / F.lit(tau))).alias(name) for name, tau in DECAY_TAUS.items()])
+                  .withColumn("seg", F.floor(F.col("t_ms") / F.lit(SEGMENT_MS)).cast("long")))
+    own = per_bucket.withColumn("own", F.lit(True))
+    lead_in = (per_bucket.where(F.col("t_ms") >= (F.col("seg") + 1) * F.lit(SEGMENT_MS) - F.lit(LEAD_IN_MS))
+               .withColumn("seg", F.col("seg") + 1).withColumn("own", F.lit(False)))
+
+    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t_ms").reset_index(drop=True)
-        t = pdf["t_ms"].to_numpy()
-        out = {"stage": pdf["stage"], "t_ms": pdf["t_ms"]}
+        t_s = pdf["t_ms"].to_numpy(dtype="float64") / 1000.0
+        out = {"stage": pdf["stage"], "t_ms": pdf["t_ms"], "own": pdf["own"]}
         for name, tau in DECAY_TAUS.items():
-            c = pdf[name].to_numpy()
-            r = [0.0] * len(c)
-            acc, prev = 0.0, None
-            for i in range(len(c)):
-                if prev is not None:
-                    acc *= math.exp(-(t[i] - prev) / 1000.0 / tau)
-                acc += c[i]
-                prev = t[i]
-                r[i] = acc / tau
-            out[name] = r
+            out[name] = decayed_sums(t_s, pdf[name].to_numpy(dtype="float64"), tau) / tau
         return pd.DataFrame(out)
 
-    schema = "stage string, t_ms long, " + ", ".join(f"{n} double" for n in DECAY_TAUS)
-    rates = per_bucket.groupBy("stage").applyInPandas(recur, schema)
-    return rates.select("stage", F.timestamp_millis("t_ms").alias("t"), *DECAY_TAUS)
+    schema = "stage string, t_ms long, own boolean, " + ", ".join(f"{n} double" for n in DECAY_TAUS)
+    rates = own.unionByName(lead_in).groupBy("stage", "seg").applyInPandas(fold, schema)
+    return rates.where("own").select("stage", F.timestamp_millis("t_ms").alias("t"), *DECAY_TAUS)

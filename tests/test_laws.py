@@ -28,9 +28,12 @@ def test_decaying_rates_match_brute_force(spark):
     rows = []
     for stage in ("a", "b"):
         t = base
-        for _ in range(400):
-            t = t + dt.timedelta(microseconds=rnd.randrange(1, 90_000_000))
+        for i in range(600):
+            # Mostly seconds apart, sometimes hours, so that series cross days and gaps.
+            step = rnd.randrange(1, 90_000_000) if i % 50 else rnd.randrange(1, 60 * 3_600_000_000)
+            t = t + dt.timedelta(microseconds=step)
             rows.append((stage, t))
+    assert rows[-1][1] - base > dt.timedelta(days=14)
     df = spark.createDataFrame(rows, "stage string, ts timestamp")
     got = {(r["stage"], as_utc(r["t"])): r for r in meters.decaying_rates(df).collect()}
     for (stage, t), r in got.items():
