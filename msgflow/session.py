@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC session clock (all day windows are
 # computed from UTC instants unless a zone is passed explicitly), AQE for
-# runtime coalescing and skew-join splitting, and no web UI.
+# runtime coalescing and skew-join splitting, no web UI, and RocksDB state
+# (spills to disk, changelog commits) for the streaming jobs.
 BASE_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +19,7 @@ BASE_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -175,3 +175,22 @@ def test_read_topic_stream_equals_batch(spark, sf001, feeds, tmp_path):
     # A third run with nothing new changes nothing.
     common.await_all(topics.start_read_topic(spark, f["callbacks"][0], out))
     same(topics.read_records(spark, out), jobs.read_topic(spark, sf001))
+
+
+def test_event_rates_stream_equals_batch_counts(spark, sf001, feeds, tmp_path):
+    from msgflow.plans import metrics
+    from msgflow.streaming import metrics as s_metrics
+    f = feeds("callbacks", "messages", "inbound")
+    out = str(tmp_path / "out")
+    cb, ms, ib = f["callbacks"][0], f["messages"][0], f["inbound"][0]
+
+    def start():
+        qs = s_corr.start_correlate_submissions(spark, cb, ms, out)
+        qs += s_corr.start_minute_deliveries(spark, cb, ms, out)
+        return qs
+
+    run_in_two_halves(f, start)
+    common.await_all(s_metrics.start_event_rates(spark, cb, ms, ib, out, out))
+    got = s_metrics.published_rates(spark, out)
+    want = metrics.event_rates(*[load_table(spark, sf001, t) for t in ("callbacks", "messages", "inbound")])
+    same(got, want.select("stage", "bucket_start", "count", "rate"))
