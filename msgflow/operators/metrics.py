@@ -39,8 +39,9 @@ def event_rates(stage_rows: DataFrame) -> DataFrame:
     """Rows per stage and 10-second bucket, per-second rate and running mean rate.
 
     The running mean divides the rows up to the bucket's end by the seconds
-    since the stage's first bucket began.  Its window runs over the bucket
-    counts, whose number is bounded by the time span, not by the rows.
+    since the stage's first bucket began.  Its window runs over a stage's
+    bucket counts, one row per busy 10-second bucket: bounded by the time
+    span (8,640 a day), not by the number of rows.
     """
     c = bucket_counts(stage_rows)
     upto = Window.partitionBy("stage").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)

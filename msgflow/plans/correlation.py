@@ -18,6 +18,7 @@ from msgflow.functions.days import zoned_day
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER, count_per_minute
 from msgflow.operators.joins import FIVE_HOURS_MS, interval_join
+from msgflow.operators.running import running_aggregate
 from msgflow.plans.common import delivered, records, submitted
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 
@@ -170,17 +171,19 @@ def latency_summary(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
 
     Percentiles are exact nearest-rank values: the smallest latency whose
     cumulative count reaches q * n, compared in integers.  They come from
-    counts per distinct (country, latency) value, so the ordered scan per
-    country runs over distinct latencies, not over rows.
+    counts per distinct (country, latency) value; the cumulative count is a
+    chunked running sum (one chunk per second of latency), so even a
+    country with most of the traffic is spread over many tasks.
     """
     lat = _latencies(callbacks, messages)
     stats = lat.groupBy("country").agg(
         F.count(F.lit(1)).alias("n"), F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
         F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms"))
     counts = lat.groupBy("country", "latency_ms").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy("country").orderBy("latency_ms").rowsBetween(Window.unboundedPreceding, 0)
-    cum = counts.withColumn("_cum", F.sum("_c").over(w)).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy("country")))
+    cum = running_aggregate(counts, ["country"], ["latency_ms"], F.col("_c"),
+                            F.floor(F.col("latency_ms") / F.lit(1000)), how="sum", out="_cum")
+    n = stats.select(F.col("country").alias("_k"), F.col("n").alias("_n"))
+    cum = cum.join(n, cum["country"].eqNullSafe(n["_k"]))
     pcts = cum.groupBy("country").agg(*[
         F.min(F.when(F.col("_cum") * 1000 >= F.col("_n") * q, F.col("latency_ms"))).alias(name)
         for name, q in LATENCY_PERMILLE.items()])
