@@ -33,10 +33,14 @@ def _within(a: str, b: str):
     return (F.col(a) >= F.col(b) - F.expr(WIDTH)) & (F.col(a) <= F.col(b) + F.expr(WIDTH))
 
 
-def correlated_stream(spark: SparkSession, callbacks: StreamInput, messages: StreamInput,
+def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
                       grace_ms: int = DEFAULT_JOIN_GRACE_MS) -> DataFrame:
-    """Submission receipts joined to messages within five hours, as a stream."""
-    c = records_within(filter_status(callbacks.read(spark, "callbacks"), SUBMITTED), grace_ms).select(
+    """Submission receipts joined to messages within five hours, as a stream.
+
+    ``callbacks`` is a ``StreamInput`` or an already opened callbacks stream.
+    """
+    cb = callbacks.read(spark, "callbacks") if isinstance(callbacks, StreamInput) else callbacks
+    c = records_within(filter_status(cb, SUBMITTED), grace_ms).select(
         F.col("key").alias("c_key"), F.col("ts").alias("c_ts"), F.col("partition").alias("c_partition"),
         F.col("offset").alias("c_offset"), F.struct(*[F.col(f) for f in CALLBACK_FIELDS]).alias("submitted"))
     m = records_within(messages.read(spark, "messages"), grace_ms).select(
@@ -60,11 +64,16 @@ def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
                             trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS):
-    """First stage: append each delivered receipt joined to its correlated submission."""
-    s = correlated_stream(spark, callbacks, messages, join_grace_ms).select(
+    """First stage: append each delivered receipt joined to its correlated submission.
+
+    The callbacks stream is opened once and feeds both the submission and
+    the delivery side.
+    """
+    cb = callbacks.read(spark, "callbacks")
+    s = correlated_stream(spark, cb, messages, join_grace_ms).select(
         F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), "c_partition", "c_offset", "m_partition",
         "m_offset", F.col("message.from").alias("from"), F.col("message.country").alias("country"))
-    d = records_within(filter_status(callbacks.read(spark, "callbacks"), DELIVERED), join_grace_ms).select(
+    d = records_within(filter_status(cb, DELIVERED), join_grace_ms).select(
         F.col("key").alias("d_key"), F.col("ts").alias("d_ts"), F.col("partition").alias("d_partition"),
         F.col("offset").alias("d_offset"))
     j = d.join(s, (F.col("d_key") == F.col("s_key")) & _within("d_ts", "s_ts"))
