@@ -93,10 +93,15 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
 
     ``updates`` must hold one row per key.  The new version is the old rows
     whose key is not updated plus the updates, so replaying the same
-    updates leaves the table equal.
+    updates leaves the table equal.  Keys match null-safely: a null key
+    part is a value like any other.
     """
     cur = read_versioned(spark, path)
-    merged = updates if cur is None else cur.join(updates.select(*keys), keys, "left_anti").unionByName(updates)
+    if cur is None:
+        return write_versioned(spark, updates, path)
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
+    cond = [cur[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
+    merged = cur.join(upd_keys, cond, "left_anti").unionByName(updates)
     return write_versioned(spark, merged, path)
 
 
