@@ -58,9 +58,11 @@ def write_topic_stream(df: DataFrame, path: str, topic: str, checkpoint: str, va
     """Start a streaming query writing keyed records to an output log folder, checkpointed."""
     cols = value_cols or [c for c in df.columns if c != "key"]
     recs = keyed_records(df, TOPIC_KEYS[topic](df), cols)
+    from msgflow.streaming.common import state_partitions
     w = (recs.writeStream.format("parquet").option("path", os.path.join(path, topic))
          .option("checkpointLocation", checkpoint).outputMode(output_mode))
-    return w.trigger(**(trigger or {"availableNow": True})).start()
+    with state_partitions(df.sparkSession):
+        return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def _current_version(spark: SparkSession, path: str) -> str | None:

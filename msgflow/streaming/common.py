@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,24 @@ def records_within(df: DataFrame, delay_ms: int, ts: str = "ts", ids=("partition
     return df.withWatermark(ts, interval(delay_ms)).dropDuplicatesWithinWatermark(list(ids))
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start streaming queries with ``n`` state partitions (default: the cluster's cores).
+
+    A stateful query keeps the shuffle partition count it started with in
+    its checkpoint for good, so it is chosen here on purpose instead of
+    inheriting whatever the batch jobs of the session use.  A restarted
+    query keeps its original count.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield n
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def sink_paths(out_dir: str, name: str) -> tuple[str, str]:
     """(data folder, checkpoint folder) of one output of a streaming job."""
     return os.path.join(out_dir, name), os.path.join(out_dir, "_checkpoints", name)
@@ -61,15 +80,18 @@ def start_file_sink(df: DataFrame, out_dir: str, name: str, trigger: dict | None
          .option("checkpointLocation", ck))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    return w.trigger(**(trigger or AVAILABLE_NOW)).start()
+    with state_partitions(df.sparkSession):
+        return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
 def start_batch_table(df: DataFrame, out_dir: str, name: str, publish, trigger: dict | None = None,
                       output_mode: str = "update"):
     """Run ``publish(batch_df, batch_id)`` for each micro-batch of ``df``."""
     _, ck = sink_paths(out_dir, name)
-    return (df.writeStream.outputMode(output_mode).foreachBatch(publish).option("checkpointLocation", ck)
-            .trigger(**(trigger or AVAILABLE_NOW)).start())
+    w = (df.writeStream.outputMode(output_mode).foreachBatch(publish).option("checkpointLocation", ck)
+         .trigger(**(trigger or AVAILABLE_NOW)))
+    with state_partitions(df.sparkSession):
+        return w.start()
 
 
 def await_all(queries) -> None:
