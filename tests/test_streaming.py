@@ -194,3 +194,33 @@ def test_event_rates_stream_equals_batch_counts(spark, sf001, feeds, tmp_path):
     got = s_metrics.published_rates(spark, out)
     want = metrics.event_rates(*[load_table(spark, sf001, t) for t in ("callbacks", "messages", "inbound")])
     same(got, want.select("stage", "bucket_start", "count", "rate"))
+
+
+def test_streaming_landing_equals_batch_decoding(spark, sf001, tmp_path):
+    from msgflow.sources import codec
+    from msgflow.streaming import landing
+    folder = str(tmp_path / "raw")
+    paths = split(sf001, "raw_records", folder)
+    arrive(paths, len(paths))
+    raw = common.StreamInput(folder, "*.parquet", 1).read(spark, "raw_records")
+    out = str(tmp_path / "out")
+    common.await_all(landing.start_land_raw_records(spark, raw, out))
+    raw_batch = load_table(spark, sf001, "raw_records")
+    same(landing.landed(spark, out, "callbacks"), codec.decode_callbacks(raw_batch))
+    same(landing.landed(spark, out, "inbound"), codec.decode_inbound(raw_batch))
+    same(landing.landed(spark, out, "rejects"), codec.reject_records(raw_batch))
+
+
+def test_kafka_shaped_rows_decode_like_landed_ones(spark):
+    from msgflow.sources import codec, kafka
+    # Made-up Kafka rows: binary key and value, as the Kafka source delivers them.
+    rows = [(b"e-1", b'{"messageid":null,"externalId":"e-1","type":"delivered","from":"S","to":"+1",'
+             b'"receivedAt":"2024-03-01T10:00:00.5Z"}', "callbacks", 0, 7, dt.datetime(2024, 3, 1, 10, 0, 1), 0),
+            (None, b"{bad", "callbacks", 0, 8, dt.datetime(2024, 3, 1, 10, 0, 2), 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, "
+                                     "timestamp timestamp, timestampType int")
+    raw = kafka.kafka_records(df)
+    good, bad = codec.decode_topic(raw, "callbacks")
+    g = good.collect()
+    assert [(r["offset"], r["externalId"], r["type"]) for r in g] == [(7, "e-1", "delivered")]
+    assert [r["reason"] for r in bad.collect()] == ["malformed"]
