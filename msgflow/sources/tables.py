@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import MapType
 
 from msgflow.schemas import TABLES
 
@@ -31,12 +32,22 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def distinct_records(df: DataFrame, ids=RECORD_ID) -> DataFrame:
     """One row per log record.
 
-    Copies of a record are verbatim, so keeping any one is exact.  The
-    shuffle is keyed on the record id, which is unique per record and so
-    never skewed; filter and project before calling it so that only the
-    needed columns cross the shuffle.
+    Copies of a record are verbatim in every column, so collapsing equal
+    rows is the same as keeping one row per record id.  That is done as a
+    plain ``distinct``: a hash aggregation that combines copies map-side,
+    where ``dropDuplicates(ids)`` keeps the other columns with ``first``
+    and so sorts every row before and after the shuffle.  The shuffle key
+    includes the record id, which is unique per record and so never skewed;
+    filter and project before calling it so that only the needed columns
+    cross the shuffle.  Map columns cannot be hashed as grouping keys, so a
+    frame holding one falls back to ``dropDuplicates``.
     """
-    return df.dropDuplicates(list(ids))
+    missing = [c for c in ids if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    if any(isinstance(f.dataType, MapType) for f in df.schema.fields):
+        return df.dropDuplicates(list(ids))
+    return df.distinct()
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str = "callbacks") -> DataFrame:
