@@ -46,3 +46,23 @@ def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key
     )
     out = l.join(r, cond, how)
     return out.drop("_jb", "_rb")
+
+
+# Largest row count a side may have to be broadcast to every executor.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def within_rows(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` holds at most ``max_rows`` rows; reads no more than ``max_rows + 1``."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it provably holds at most ``max_rows`` rows.
+
+    A reference table such as the country list is tiny, but it is still
+    data: if it ever grows past the bound the join stays an ordinary
+    shuffled join (with adaptive skew handling) instead of shipping an
+    unbounded table to every executor.
+    """
+    return F.broadcast(df) if within_rows(df, max_rows) else df

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.days import zoned_day
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER, count_per_minute
-from msgflow.operators.joins import FIVE_HOURS_MS, interval_join
+from msgflow.operators.joins import FIVE_HOURS_MS, broadcast_if_bounded, interval_join
 from msgflow.operators.running import running_aggregate
 from msgflow.plans.common import delivered, records, submitted
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
@@ -218,11 +218,11 @@ def minute_peaks(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
 def sender_country_local_daily(callbacks: DataFrame, messages: DataFrame, countries: DataFrame) -> DataFrame:
     """Delivered counts per sender and destination country over the country's local business day.
 
-    The countries list is a fixed reference table of a few dozen rows, so it
-    is broadcast.
+    The countries list is a reference table of a few hundred rows at most,
+    so it is broadcast once its row count is checked.
     """
     j = joined_deliveries(callbacks, messages).select("from", "country", "d_ts")
-    c = F.broadcast(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
+    c = broadcast_if_bounded(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
     w = zoned_day("d_ts", F.col("zone"), F.col("day_start_hour"))
     return (j.join(c, "country")
             .groupBy("from", "country", w.alias("w")).count()
@@ -233,7 +233,7 @@ def sender_country_local_daily(callbacks: DataFrame, messages: DataFrame, countr
 def zoned_day_window(messages: DataFrame, countries: DataFrame) -> DataFrame:
     """Each message's local business day in its destination country's zone."""
     m = records(messages, "partition", "offset", "ts", "country")
-    c = F.broadcast(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
+    c = broadcast_if_bounded(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
     w = zoned_day("ts", F.col("zone"), F.col("day_start_hour"))
     return (m.join(c, "country")
             .select("partition", "offset", "country", "zone", w.alias("w"))

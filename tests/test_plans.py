@@ -4,6 +4,7 @@ the hot path, filters pushed into the scans."""
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from msgflow import jobs
 
@@ -37,3 +38,23 @@ def test_status_filter_reaches_scan(spark, sf001):
     assert "PushedFilters: [IsNotNull(type), EqualTo(type,delivered)]" in plan
     assert re.search(r"ReadSchema: struct<ts:timestamp,partition:int,offset:bigint,type:string,from:string,to:string>",
                      plan)
+
+
+def test_broadcast_only_within_row_bound(spark, sf001):
+    from msgflow.operators.joins import broadcast_if_bounded, within_rows
+    from msgflow.sources.tables import load_table
+
+    countries = load_table(spark, sf001, "countries")
+    n = countries.count()
+    assert within_rows(countries, n) and not within_rows(countries, n - 1)
+    msgs = load_table(spark, sf001, "messages").select("country")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        small = msgs.join(broadcast_if_bounded(countries.select(F.col("name").alias("country")), n), "country")
+        large = msgs.join(broadcast_if_bounded(countries.select(F.col("name").alias("country")), n - 1), "country")
+        assert "BroadcastHashJoin" in plan_of(small)
+        assert "BroadcastHashJoin" not in plan_of(large)
+        assert small.count() == large.count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
