@@ -174,12 +174,23 @@ def latency_summary(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     counts per distinct (country, latency) value; the cumulative count is a
     chunked running sum (one chunk per second of latency), so even a
     country with most of the traffic is spread over many tasks.
+
+    The joined rows are read once: a rollup gives, in one aggregation, the
+    count per (country, latency) and the summary per country.  That result
+    holds one row per distinct latency value, so it is checkpointed to the
+    shared folder and the percentile steps read it instead of running the
+    two joins again.
     """
     lat = _latencies(callbacks, messages)
-    stats = lat.groupBy("country").agg(
-        F.count(F.lit(1)).alias("n"), F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-        F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms"))
-    counts = lat.groupBy("country", "latency_ms").agg(F.count(F.lit(1)).alias("_c"))
+    rolled = (lat.rollup("country", "latency_ms")
+              .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_c"),
+                   F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
+                   F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms"))
+              .where(F.col("_gid") < 3)
+              .checkpoint())
+    stats = rolled.where(F.col("_gid") == 1).select(
+        "country", F.col("_c").alias("n"), "min_ms", "max_ms", "mean_ms", "stddev_ms")
+    counts = rolled.where(F.col("_gid") == 0).select("country", "latency_ms", "_c")
     cum = running_aggregate(counts, ["country"], ["latency_ms"], F.col("_c"),
                             F.floor(F.col("latency_ms") / F.lit(1000)), how="sum", out="_cum")
     n = stats.select(F.col("country").alias("_k"), F.col("n").alias("_n"))
