@@ -28,12 +28,14 @@ def interval_join(left: DataFrame, right: DataFrame, *, left_key: str, right_key
 
     ``left_ms`` and ``right_ms`` are epoch-millisecond columns.  The output
     has every column of both sides plus nothing else; column names must not
-    clash.  ``how`` may be 'inner', 'left_semi' or 'left_anti'.
+    clash.  ``how`` may be 'inner', 'left', 'left_semi' or 'left_anti'; the
+    outer and anti forms are exact too, because each left row lives in one
+    bucket together with every right row it can match.
     """
     size = width_ms * bucket_factor
     lb = F.floor(F.col(left_ms) / F.lit(size))
-    # Null keys never match; an anti join must still return those rows.
-    l = left if how == "left_anti" else left.where(F.col(left_key).isNotNull())
+    # Null keys never match; outer and anti joins must still return those rows.
+    l = left if how in ("left", "left_anti") else left.where(F.col(left_key).isNotNull())
     l = l.withColumn("_jb", lb.cast("long"))
     lo = F.floor((F.col(right_ms) - F.lit(width_ms)) / F.lit(size)).cast("long")
     hi = F.floor((F.col(right_ms) + F.lit(width_ms)) / F.lit(size)).cast("long")

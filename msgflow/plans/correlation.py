@@ -126,14 +126,15 @@ def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame
 
 
 def _lifecycle(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    # Each correlated submission, left-joined to the deliveries that match it,
+    # gives both times of its message in one pass over the two joins.
     m = records(messages, "partition", "offset", "ts", "id", "from", "to", "country")
-    subs = (correlate_submissions(callbacks, messages)
-            .groupBy(F.col("m_partition").alias("partition"), F.col("m_offset").alias("offset"))
-            .agg(F.min("ts").alias("submitted_at")))
-    dels = (joined_deliveries(callbacks, messages)
-            .groupBy(F.col("m_partition").alias("partition"), F.col("m_offset").alias("offset"))
-            .agg(F.min("d_ts").alias("delivered_at")))
-    out = m.join(subs, ["partition", "offset"], "left").join(dels, ["partition", "offset"], "left")
+    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ts", "s_ms", "m_partition", "m_offset")
+    d = _delivery_side(callbacks).select("d_key", "d_ts", "d_ms")
+    times = (interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms", how="left")
+             .groupBy(F.col("m_partition").alias("partition"), F.col("m_offset").alias("offset"))
+             .agg(F.min("s_ts").alias("submitted_at"), F.min("d_ts").alias("delivered_at")))
+    out = m.join(times, ["partition", "offset"], "left")
     status = (F.when(F.col("delivered_at").isNotNull(), F.lit("delivered"))
               .when(F.col("submitted_at").isNotNull(), F.lit("submitted")).otherwise(F.lit("pending")))
     latency = F.when(F.col("delivered_at").isNotNull() & F.col("submitted_at").isNotNull(),
@@ -146,7 +147,7 @@ def message_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Lifecycle of every message record: submitted and delivered times, status, latency.
 
     Submission and delivery times are aggregated per message record id, so
-    the joins back to the messages are keyed on (partition, offset).
+    the join back to the messages is keyed on (partition, offset).
     """
     return _lifecycle(callbacks, messages).drop("ts")
 

@@ -65,3 +65,26 @@ def test_interval_join_on_hot_key_matches_brute_force(spark):
                                                  right_ms="rms", width_ms=width, how="left_anti").collect())
     matched = {a for a, _ in want}
     assert anti == sorted(i for _, _, i in left if i not in matched)
+
+
+def test_left_interval_join_keeps_every_left_row_once_or_per_match(spark):
+    rnd = random.Random(12)
+    width = 5 * 3600 * 1000
+    keys = ["K", "K", "K", "k1", "k2", None]
+    left = [(rnd.choice(keys), BASE + rnd.randrange(3 * 86_400_000), i) for i in range(600)]
+    right = [(rnd.choice(keys), BASE + rnd.randrange(3 * 86_400_000), i) for i in range(600)]
+    # Rows exactly on the window's edges, on both sides of a left row.
+    left.append(("k1", BASE + 86_400_000, 600))
+    right += [("k1", BASE + 86_400_000 - width, 600), ("k1", BASE + 86_400_000 + width, 601),
+              ("k1", BASE + 86_400_000 + width + 1, 602)]
+    ldf = spark.createDataFrame(left, "lk string, lms long, li int")
+    rdf = spark.createDataFrame(right, "rk string, rms long, ri int")
+    got = sorted((r["li"], r["ri"] if r["ri"] is not None else -1)
+                 for r in interval_join(ldf, rdf, left_key="lk", right_key="rk", left_ms="lms", right_ms="rms",
+                                        width_ms=width, how="left").collect())
+    want = []
+    for a in left:
+        hits = [b[2] for b in right if a[0] is not None and a[0] == b[0] and abs(a[1] - b[1]) <= width]
+        want += [(a[2], h) for h in hits] or [(a[2], -1)]
+    assert got == sorted(want)
+    assert (600, 600) in got and (600, 601) in got and (600, 602) not in got
