@@ -99,9 +99,14 @@ def decaying_rates(stage_rows: DataFrame) -> DataFrame:
     per_bucket = (stage_rows.groupBy("stage", (end_us / F.lit(1000)).cast("long").alias("t_ms"))
                   .agg(*[F.sum(F.exp(-age_s / F.lit(tau))).alias(name) for name, tau in DECAY_TAUS.items()])
                   .withColumn("seg", F.floor(F.col("t_ms") / F.lit(SEGMENT_MS)).cast("long")))
-    own = per_bucket.withColumn("own", F.lit(True))
-    lead_in = (per_bucket.where(F.col("t_ms") >= (F.col("seg") + 1) * F.lit(SEGMENT_MS) - F.lit(LEAD_IN_MS))
-               .withColumn("seg", F.col("seg") + 1).withColumn("own", F.lit(False)))
+    # Each bucket row serves its own week and, when it lies in the week's
+    # last day, also leads in the next week: one pass emits both copies.
+    in_last_day = F.col("t_ms") >= (F.col("seg") + 1) * F.lit(SEGMENT_MS) - F.lit(LEAD_IN_MS)
+    copies = F.array_compact(F.array(
+        F.struct(F.col("seg").alias("seg"), F.lit(True).alias("own")),
+        F.when(in_last_day, F.struct((F.col("seg") + 1).alias("seg"), F.lit(False).alias("own")))))
+    placed = (per_bucket.withColumn("_copy", F.explode(copies))
+              .select("stage", "t_ms", *DECAY_TAUS, "_copy.seg", "_copy.own"))
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t_ms").reset_index(drop=True)
@@ -112,5 +117,5 @@ def decaying_rates(stage_rows: DataFrame) -> DataFrame:
         return pd.DataFrame(out)
 
     schema = "stage string, t_ms long, own boolean, " + ", ".join(f"{n} double" for n in DECAY_TAUS)
-    rates = own.unionByName(lead_in).groupBy("stage", "seg").applyInPandas(fold, schema)
+    rates = placed.groupBy("stage", "seg").applyInPandas(fold, schema)
     return rates.where("own").select("stage", F.timestamp_millis("t_ms").alias("t"), *DECAY_TAUS)

@@ -77,6 +77,20 @@ def joined_deliveries(callbacks: DataFrame, messages: DataFrame, width_ms: int =
                          left_key="d_key", right_key="s_key", left_ms="d_ms", right_ms="s_ms", width_ms=width_ms)
 
 
+def join_stages(callbacks: DataFrame, messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows leaving both joins, narrowed to keys and times, with the first join run once.
+
+    Returns (submissions: s_key, s_ts, s_ms; deliveries: d_ts, s_ts).  The
+    correlated submissions feed the second join as well, so they are
+    checkpointed to the shared folder rather than joined again; three
+    narrow columns per row is what is written.
+    """
+    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ts", "s_ms").checkpoint()
+    d = interval_join(_delivery_side(callbacks), s, left_key="d_key", right_key="s_key", left_ms="d_ms",
+                      right_ms="s_ms", width_ms=FIVE_HOURS_MS)
+    return s, d.select("d_ts", "s_ts")
+
+
 def minute_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Delivered receipts per message sender, message country and epoch minute."""
     j = joined_deliveries(callbacks, messages).select("from", "country", "d_ts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from msgflow.operators import metrics as meters
 from msgflow.plans.common import records
-from msgflow.plans.correlation import correlate_submissions, joined_deliveries
+from msgflow.plans.correlation import join_stages
 from msgflow.plans.inbound import accepted_inbound
 from msgflow.plans.volume import daily_volume_final
 
@@ -19,11 +19,12 @@ def stage_rows(callbacks: DataFrame, messages: DataFrame, inbound: DataFrame) ->
     def at(df, stage, ts="ts"):
         return df.select(F.lit(stage).alias("stage"), F.col(ts).alias("ts"))
 
+    subs, dels = join_stages(callbacks, messages)
     return (at(records(messages, "partition", "offset", "ts"), "messages")
             .unionByName(at(records(callbacks, "partition", "offset", "ts"), "callbacks"))
             .unionByName(at(records(inbound, "partition", "offset", "ts"), "messages-mo"))
-            .unionByName(at(correlate_submissions(callbacks, messages), "submitted-join"))
-            .unionByName(at(joined_deliveries(callbacks, messages), "delivered-join", "d_ts")))
+            .unionByName(at(subs, "submitted-join", "s_ts"))
+            .unionByName(at(dels, "delivered-join", "d_ts")))
 
 
 def stage_counts(callbacks: DataFrame, messages: DataFrame, inbound: DataFrame) -> DataFrame:
@@ -32,8 +33,9 @@ def stage_counts(callbacks: DataFrame, messages: DataFrame, inbound: DataFrame)
         return df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(stage).alias("stage"), "rows")
 
     mo_updates = records(accepted_inbound(inbound), "partition", "offset")
-    return (n(correlate_submissions(callbacks, messages), "submitted-join")
-            .unionByName(n(joined_deliveries(callbacks, messages), "delivered-join"))
+    subs, dels = join_stages(callbacks, messages)
+    return (n(subs, "submitted-join")
+            .unionByName(n(dels, "delivered-join"))
             .unionByName(n(daily_volume_final(callbacks), "aggregatedBySender"))
             .unionByName(n(mo_updates, "aggregatedByLastMo"))
             .unionByName(n(mo_updates, "upsert-lastMo")))
