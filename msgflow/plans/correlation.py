@@ -99,10 +99,14 @@ def minute_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
 
 
 def orphan_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
-    """Delivered receipts with no correlated submission within five hours."""
+    """Delivered receipts with no correlated submission within five hours.
+
+    The correlated submissions, narrowed to key and time, serve both the
+    window test and the key test, so they are checkpointed once.
+    """
     d = delivered(callbacks, ("key", "ts", "partition", "offset", "from", "to")).withColumn(
         "d_ms", F.unix_millis("ts"))
-    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ms")
+    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ms").checkpoint()
     orphans = interval_join(d, s, left_key="key", right_key="s_key", left_ms="d_ms", right_ms="s_ms", how="left_anti")
     keys = s.select(F.col("s_key").alias("key")).distinct().withColumn("_seen", F.lit(True))
     return (orphans.join(keys, "key", "left")
@@ -123,8 +127,8 @@ def unmatched_submissions(callbacks: DataFrame, messages: DataFrame) -> DataFram
                     F.when(F.col("_seen"), F.lit("outside_window")).otherwise(F.lit("no_message")).alias("reason")))
 
 
-def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
-    """Correlated submissions with no matching delivery, and the last other status reported."""
+def _undelivered(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Correlated submissions with no delivery within five hours, with the last other status."""
     s = _submission_side(callbacks, messages, FIVE_HOURS_MS)
     d = _delivery_side(callbacks).select("d_key", "d_ms")
     waiting = interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms",
@@ -134,9 +138,14 @@ def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame
         F.col("type").isNotNull() & ~F.col("type").isin("submitted", "delivered") & F.col("key").isNotNull())
     last = (other.groupBy(F.col("key").alias("s_key"))
             .agg(F.max_by("type", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("final_status")))
-    return (waiting.join(last, "s_key", "left")
-            .select("c_partition", "c_offset", "m_partition", "m_offset", F.col("s_key").alias("external_id"),
-                    "message_id", "from", "to", "country", "final_status"))
+    return waiting.join(last, "s_key", "left")
+
+
+def undelivered_messages(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
+    """Correlated submissions with no matching delivery, and the last other status reported."""
+    return _undelivered(callbacks, messages).select(
+        "c_partition", "c_offset", "m_partition", "m_offset", F.col("s_key").alias("external_id"),
+        "message_id", "from", "to", "country", "final_status")
 
 
 def _lifecycle(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
@@ -267,7 +276,6 @@ def zoned_day_window(messages: DataFrame, countries: DataFrame) -> DataFrame:
                     F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")))
 
 
-
 def undelivered_by_status(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Undelivered correlated submissions per destination country, UTC day and last reported status.
 
@@ -275,15 +283,7 @@ def undelivered_by_status(callbacks: DataFrame, messages: DataFrame) -> DataFram
     (or none at all) leave messages undelivered, country by country.  The
     day is that of the submission receipt.
     """
-    s = _submission_side(callbacks, messages, FIVE_HOURS_MS)
-    d = _delivery_side(callbacks).select("d_key", "d_ms")
-    waiting = interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms",
-                            how="left_anti")
-    other = callbacks.where(
-        F.col("type").isNotNull() & ~F.col("type").isin("submitted", "delivered") & F.col("key").isNotNull())
-    last = (other.groupBy(F.col("key").alias("s_key"))
-            .agg(F.max_by("type", F.struct(*[F.col(c) for c in ARRIVAL_ORDER])).alias("final_status")))
-    return (waiting.join(last, "s_key", "left")
+    return (_undelivered(callbacks, messages)
             .groupBy("country", F.to_date("s_ts").alias("day"), "final_status")
             .agg(F.count(F.lit(1)).alias("messages")))
 
