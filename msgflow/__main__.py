@@ -33,7 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     ap = argparse.ArgumentParser(prog="msgflow", description="Run a msgflow job and write its result as Parquet.")
     ap.add_argument("job", nargs="?", help="job name")
     ap.add_argument("tables_dir", nargs="?", help="folder of landed tables")
-    ap.add_argument("out", nargs="?", help="output folder for the result")
+    ap.add_argument("out", nargs="?", help="output folder for the result; must not exist yet")
     ap.add_argument("--master", default=None, help="Spark master (default: from spark-submit or local[*])")
     ap.add_argument("--param", action="append", default=[], help="job parameter name=value")
     ap.add_argument("--list", action="store_true", help="list the job names")
@@ -55,7 +55,8 @@ def main(argv: list[str] | None = None) -> int:
         spark = builder.getOrCreate()
     params = dict(p.split("=", 1) for p in args.param)
     df = getattr(jobs, args.job)(spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
-    df.write.mode("overwrite").parquet(args.out)
+    # The output folder must be new: a job never replaces what is there.
+    df.write.parquet(args.out)
     return 0
 
 

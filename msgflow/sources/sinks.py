@@ -4,17 +4,23 @@ There is no transactional table format on the classpath, so keyed tables are
 kept as plain Parquet with two idempotent layouts:
 
 * a *versioned* table: each write produces a complete new version folder
-  and a small pointer names the current one; rewriting the same input
-  produces an equal version;
+  and then a marker naming it; the newest marked version is current, and
+  rewriting the same input produces an equal version;
 * a *batch-keyed* table: a streaming micro-batch writes its changed rows
-  under ``batch_id=<n>``, overwriting that folder if the batch is replayed
-  after a restart; readers take the newest row per key.
+  under ``batch_id=<n>`` and marks the batch done, so a batch replayed after
+  a restart is not written twice; readers take the newest row per key.
+
+Both layouts only ever add files: nothing a previous run wrote is
+overwritten or removed.
 """
 
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,28 +71,46 @@ def write_topic_stream(df: DataFrame, path: str, topic: str, checkpoint: str, va
         return w.trigger(**(trigger or {"availableNow": True})).start()
 
 
-def _current_version(spark: SparkSession, path: str) -> str | None:
-    pointer = os.path.join(path, "_current")
+def new_version_name() -> str:
+    """A version folder name no other write uses: the time, then a random tag."""
+    return f"v{time.time_ns() // 1_000_000:013d}-{uuid.uuid4().hex[:8]}"
+
+
+def _commits(path: str) -> str:
+    return os.path.join(path, "commits")
+
+
+def _committed(spark: SparkSession, marker_glob: str) -> list[str]:
     try:
-        rows = spark.read.text(pointer).collect()
-    except Exception:
-        return None
-    return rows[0][0] if rows else None
+        return [r[0] for r in spark.read.text(marker_glob).collect()]
+    except AnalysisException:
+        return []
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the newest version folder under ``path`` whose write completed."""
+    names = _committed(spark, os.path.join(_commits(path), "*"))
+    return max(names) if names else None
 
 
 def read_versioned(spark: SparkSession, path: str) -> DataFrame | None:
     """The current version of a versioned table, or None before the first write."""
-    v = _current_version(spark, path)
+    v = current_version(spark, path)
     return spark.read.parquet(os.path.join(path, v)) if v else None
 
 
 def write_versioned(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the next version of the table at ``path`` and return it read back."""
-    cur = _current_version(spark, path)
-    nxt = f"v{int(cur[1:]) + 1 if cur else 1:08d}"
-    df.write.mode("overwrite").parquet(os.path.join(path, nxt))
-    spark.createDataFrame([(nxt,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(path, "_current"))
+    """Write ``df`` as a new version of the table at ``path`` and return it read back.
+
+    Every version goes to a folder of its own, and a one-line marker named
+    after it, written only once the data is in place, makes it current.
+    Nothing is ever overwritten or removed: a failed write leaves an
+    unmarked folder that readers ignore, and older versions stay readable
+    until the owner of the folder clears them.
+    """
+    nxt = new_version_name()
+    df.write.parquet(os.path.join(path, nxt))
+    spark.createDataFrame([(nxt,)], "value string").coalesce(1).write.text(os.path.join(_commits(path), nxt))
     return spark.read.parquet(os.path.join(path, nxt))
 
 
@@ -108,9 +132,22 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows under its batch id; a replay overwrites it."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+    """Write one micro-batch's rows under its batch id, once.
+
+    Structured Streaming replays an unfinished batch with the same rows, so
+    a batch id whose write is marked as committed is skipped.  A replay of
+    a batch that failed part-way appends beside whatever the failed attempt
+    left; readers take the newest row per key (``read_newest``) or collapse
+    verbatim copies, so such leftovers never change a result, and nothing
+    is deleted.
+    """
+    spark = df.sparkSession
+    marker = os.path.join(f"{path}-commits", f"batch_id={batch_id}")
+    if _committed(spark, marker):
+        return
+    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
         os.path.join(path, f"batch_id={batch_id}"))
+    spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("append").text(marker)
 
 
 def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from msgflow.plans.landing import TOPIC_TABLES
 from msgflow.sources import codec
 from msgflow.sources.sinks import write_batch
+from msgflow.sources.tables import RAW_RECORD_ID, RECORD_ID, distinct_records
 from msgflow.streaming.common import records_within, start_batch_table
 
 REJECTS = "rejects"
@@ -23,7 +24,7 @@ def start_land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, tr
     ``raw`` has the raw-record shape (a landed folder read as a stream, or
     ``sources.kafka.read_kafka``).  Replayed copies of a record are dropped
     within ``dedup_ms``; every micro-batch writes under its batch id in each
-    table, so a replayed batch replaces its own rows.
+    table once (``write_batch``), so a replayed batch adds no rows.
     """
     topics = list(TOPIC_TABLES)
     recs = records_within(raw.where(F.col("topic").isin(*topics)), dedup_ms, ids=("topic", "partition", "offset"))
@@ -45,4 +46,6 @@ def start_land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, tr
 
 
 def landed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, table)).drop("batch_id")
+    """A landed table, one row per record (copies left by a failed batch attempt collapse)."""
+    ids = RAW_RECORD_ID if table == REJECTS else RECORD_ID
+    return distinct_records(spark.read.parquet(os.path.join(out_dir, table)).drop("batch_id"), ids)

@@ -3,6 +3,7 @@
 import datetime as dt
 import decimal
 import json
+import os
 import re
 
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from msgflow import jobs
+from msgflow.plans import landing
 from msgflow.sources import codec
 from tests.compare import norm
 
@@ -129,8 +131,16 @@ def test_landing_counts_add_up(spark, odd_dir, scratch):
     out = {r["topic"]: r for r in jobs.land_raw_records(spark, odd_dir, out_dir=scratch).collect()}
     for topic, r in out.items():
         assert r["landed"] + r["rejected"] == r["total"]
+    first = landing.landed_dir(spark, scratch)
     again = {r["topic"]: r.asDict() for r in jobs.land_raw_records(spark, odd_dir, out_dir=scratch).collect()}
     assert again == {k: v.asDict() for k, v in out.items()}
+    # The rerun lands beside the first run, which stays readable and equal.
+    second = landing.landed_dir(spark, scratch)
+    assert second != first and second > first
+    for table in ("callbacks", "messages", "inbound", "rejects"):
+        a = spark.read.parquet(os.path.join(first, table))
+        b = spark.read.parquet(os.path.join(second, table))
+        assert a.count() == b.count() and a.exceptAll(b).count() == 0
 
 
 def test_strict_decoding_fails_on_reject(spark, odd_dir):

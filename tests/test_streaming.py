@@ -132,7 +132,7 @@ def test_expand_lifecycle_stream_equals_batch(spark, sf001, feeds, tmp_path):
     same(s_life.expanded(spark, out), lifecycle.expand_lifecycle(load_table(spark, sf001, "messages")))
 
 
-def test_replayed_batch_replaces_its_rows(spark, tmp_path):
+def test_replayed_batch_is_written_once(spark, tmp_path):
     path = str(tmp_path / "t")
     a = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
     write_batch(a, path, 0)
@@ -140,6 +140,7 @@ def test_replayed_batch_replaces_its_rows(spark, tmp_path):
     write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), path, 1)
     got = {r["k"]: r["v"] for r in read_newest(spark, path, ["k"]).collect()}
     assert got == {"a": 5, "b": 2}
+    assert spark.read.parquet(path).count() == 3
 
 
 def test_write_topic_records(spark, sf001, tmp_path):
