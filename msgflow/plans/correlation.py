@@ -21,6 +21,7 @@ from msgflow.operators.joins import FIVE_HOURS_MS, broadcast_if_bounded, interva
 from msgflow.operators.running import running_aggregate
 from msgflow.plans.common import delivered, records, submitted
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
+from msgflow.session import materialize
 
 # Percentiles the source's latency timer reports, in thousandths.
 LATENCY_PERMILLE = {"p50_ms": 500, "p75_ms": 750, "p95_ms": 950, "p98_ms": 980,
@@ -82,10 +83,11 @@ def join_stages(callbacks: DataFrame, messages: DataFrame) -> tuple[DataFrame, D
 
     Returns (submissions: s_key, s_ts, s_ms; deliveries: d_ts, s_ts).  The
     correlated submissions feed the second join as well, so they are
-    checkpointed to the shared folder rather than joined again; three
-    narrow columns per row is what is written.
+    written to the shared folder rather than joined again; three narrow
+    columns per row is what is written.
     """
-    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ts", "s_ms").checkpoint()
+    s = materialize(_submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ts", "s_ms"),
+                    "correlated_submissions")
     d = interval_join(_delivery_side(callbacks), s, left_key="d_key", right_key="s_key", left_ms="d_ms",
                       right_ms="s_ms", width_ms=FIVE_HOURS_MS)
     return s, d.select("d_ts", "s_ts")
@@ -102,11 +104,13 @@ def orphan_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Delivered receipts with no correlated submission within five hours.
 
     The correlated submissions, narrowed to key and time, serve both the
-    window test and the key test, so they are checkpointed once.
+    window test and the key test, so they are written to the shared folder
+    once.
     """
     d = delivered(callbacks, ("key", "ts", "partition", "offset", "from", "to")).withColumn(
         "d_ms", F.unix_millis("ts"))
-    s = _submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ms").checkpoint()
+    s = materialize(_submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ms"),
+                    "correlated_submissions")
     orphans = interval_join(d, s, left_key="key", right_key="s_key", left_ms="d_ms", right_ms="s_ms", how="left_anti")
     keys = s.select(F.col("s_key").alias("key")).distinct().withColumn("_seen", F.lit(True))
     return (orphans.join(keys, "key", "left")
@@ -201,17 +205,17 @@ def latency_summary(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
 
     The joined rows are read once: a rollup gives, in one aggregation, the
     count per (country, latency) and the summary per country.  That result
-    holds one row per distinct latency value, so it is checkpointed to the
-    shared folder and the percentile steps read it instead of running the
-    two joins again.
+    holds one row per distinct latency value, so it is written to the shared
+    folder and the percentile steps read it instead of running the two
+    joins again.
     """
     lat = _latencies(callbacks, messages)
     rolled = (lat.rollup("country", "latency_ms")
               .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_c"),
                    F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
                    F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms"))
-              .where(F.col("_gid") < 3)
-              .checkpoint())
+              .where(F.col("_gid") < 3))
+    rolled = materialize(rolled, "latency_rollup")
     stats = rolled.where(F.col("_gid") == 1).select(
         "country", F.col("_c").alias("n"), "min_ms", "max_ms", "mean_ms", "stddev_ms")
     counts = rolled.where(F.col("_gid") == 0).select("country", "latency_ms", "_c")

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC session clock (all day windows are
 # computed from UTC instants unless a zone is passed explicitly), AQE for
@@ -61,3 +62,18 @@ def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
         spark.sparkContext.setCheckpointDir(fallback)
         path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new folder under the shared folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    the branches then read compact columnar files instead of recomputing
+    joins, and the lineage is cut, so a lost executor does not send the
+    recovery back through those joins.  Each call writes a folder of its
+    own and never replaces one.
+    """
+    spark = df.sparkSession
+    path = os.path.join(shared_dir(spark), "msgflow", "materialized", name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
