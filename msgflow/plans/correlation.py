@@ -17,44 +17,53 @@ from pyspark.sql import functions as F
 from msgflow.functions.days import zoned_day
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER, count_per_minute
+from msgflow.operators.filters import SUBMITTED, filter_status
 from msgflow.operators.joins import FIVE_HOURS_MS, broadcast_if_bounded, interval_join
 from msgflow.operators.running import running_aggregate
-from msgflow.plans.common import delivered, records, submitted
+from msgflow.plans.common import delivered, records
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 from msgflow.session import materialize
+from msgflow.sources.tables import distinct_records
 
 # Percentiles the source's latency timer reports, in thousandths.
 LATENCY_PERMILLE = {"p50_ms": 500, "p75_ms": 750, "p95_ms": 950, "p98_ms": 980,
                     "p99_ms": 990, "p999_ms": 999}
 
 
-def _callback_side(callbacks: DataFrame) -> DataFrame:
-    c = submitted(callbacks)
+def _callback_side(callbacks: DataFrame, fields=CALLBACK_FIELDS) -> DataFrame:
+    # Projected before de-duplication: copies are verbatim, and a distinct
+    # over fewer columns moves less data.
+    c = distinct_records(filter_status(callbacks, SUBMITTED).select("key", "ts", "partition", "offset", *fields))
     return c.select(
         F.col("key").alias("c_key"), F.col("ts").alias("c_ts"), F.unix_millis("ts").alias("c_ms"),
         F.col("partition").alias("c_partition"), F.col("offset").alias("c_offset"),
-        F.struct(*[F.col(f) for f in CALLBACK_FIELDS]).alias("submitted"))
+        F.struct(*[F.col(f) for f in fields]).alias("submitted"))
 
 
-def _message_side(messages: DataFrame) -> DataFrame:
-    m = records(messages)
+def _message_side(messages: DataFrame, fields=MESSAGE_FIELDS) -> DataFrame:
+    m = records(messages, "key", "ts", "partition", "offset", *fields)
     return m.select(
         F.col("key").alias("m_key"), F.col("ts").alias("m_ts"), F.unix_millis("ts").alias("m_ms"),
         F.col("partition").alias("m_partition"), F.col("offset").alias("m_offset"),
-        F.struct(*[F.col(f) for f in MESSAGE_FIELDS]).alias("message"))
+        F.struct(*[F.col(f) for f in fields]).alias("message"))
 
 
-def correlate_submissions(callbacks: DataFrame, messages: DataFrame,
-                          width_ms: int = FIVE_HOURS_MS) -> DataFrame:
-    """Submission receipts joined to their messages, keyed by external id."""
-    j = interval_join(_callback_side(callbacks), _message_side(messages), left_key="c_key", right_key="m_key",
-                      left_ms="c_ms", right_ms="m_ms", width_ms=width_ms)
+def correlate_submissions(callbacks: DataFrame, messages: DataFrame, width_ms: int = FIVE_HOURS_MS,
+                          callback_fields=CALLBACK_FIELDS, message_fields=MESSAGE_FIELDS) -> DataFrame:
+    """Submission receipts joined to their messages, keyed by external id.
+
+    ``callback_fields`` and ``message_fields`` choose the payload carried in
+    the ``submitted`` and ``message`` structs; ``externalId`` must be among
+    the callback fields.
+    """
+    j = interval_join(_callback_side(callbacks, callback_fields), _message_side(messages, message_fields),
+                      left_key="c_key", right_key="m_key", left_ms="c_ms", right_ms="m_ms", width_ms=width_ms)
     return j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
                     "c_partition", "c_offset", "m_partition", "m_offset")
 
 
 def _submission_side(callbacks: DataFrame, messages: DataFrame, width_ms: int) -> DataFrame:
-    s = correlate_submissions(callbacks, messages, width_ms)
+    s = correlate_submissions(callbacks, messages, width_ms, ["externalId"], ["id", "from", "to", "country"])
     return s.select(F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), F.unix_millis("ts").alias("s_ms"),
                     "c_partition", "c_offset", "m_partition", "m_offset",
                     F.col("message.from").alias("from"), F.col("message.country").alias("country"),
@@ -120,8 +129,8 @@ def orphan_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
 
 def unmatched_submissions(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Submission receipts with no message of the same key within five hours."""
-    c = submitted(callbacks).select("key", "ts", "partition", "offset", "externalId").withColumn(
-        "c_ms", F.unix_millis("ts"))
+    c = distinct_records(filter_status(callbacks, SUBMITTED).select("key", "ts", "partition", "offset", "externalId"))
+    c = c.withColumn("c_ms", F.unix_millis("ts"))
     m = records(messages, "key", "ts", "partition", "offset").select(
         F.col("key").alias("m_key"), F.unix_millis("ts").alias("m_ms"))
     lost = interval_join(c, m, left_key="key", right_key="m_key", left_ms="c_ms", right_ms="m_ms", how="left_anti")
