@@ -86,3 +86,29 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     out2 = str(tmp_path / "zoned")
     assert main(["daily_volume_zoned", sf0001, out2, "--param", "zone=Asia/Kolkata", "--param", "start_hour=6"]) == 0
     assert spark.read.parquet(out2).count() > 0
+
+
+def test_versions_only_add_files(spark, tmp_path):
+    path = str(tmp_path / "docs")
+    a = spark.createDataFrame([("a", 1)], "k string, v long")
+    b = spark.createDataFrame([("a", 2), ("b", 3)], "k string, v long")
+    sinks.write_versioned(spark, a, path)
+    first = sinks.current_version(spark, path)
+    sinks.write_versioned(spark, b, path)
+    second = sinks.current_version(spark, path)
+    assert second > first
+    # The earlier version is still there, unchanged; the newest one is current.
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(path, first)).collect()] == [("a", 1)]
+    assert sorted(map(tuple, sinks.read_versioned(spark, path).collect())) == [("a", 2), ("b", 3)]
+    # A version folder without its commit marker (a failed write) is never current.
+    a.write.parquet(os.path.join(path, "v9999999999999-unmarked"))
+    assert sinks.current_version(spark, path) == second
+
+
+def test_materialize_writes_a_new_folder_each_time(spark):
+    from msgflow.session import materialize
+
+    df = spark.range(5).withColumn("sq", F.col("id") * F.col("id"))
+    one, two = materialize(df, "squares"), materialize(df, "squares")
+    assert one.inputFiles() and set(one.inputFiles()).isdisjoint(two.inputFiles())
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect())) == [(i, i * i) for i in range(5)]
