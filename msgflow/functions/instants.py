@@ -63,13 +63,17 @@ def parse_iso_instant(text) -> Column:
     """Parse ISO-8601 UTC text, truncating the fraction to microseconds.
 
     Returns null for text in any other form or for an invalid date or time.
+    The pattern is matched once; since it fixes where the date, clock and
+    fraction digits sit, they are then cut out by position rather than by
+    matching again.
     """
     t = _c(text)
     ok = t.rlike(ISO_UTC_PATTERN)
-    day = F.regexp_extract(t, ISO_UTC_PATTERN, 1)
-    clock = F.regexp_extract(t, ISO_UTC_PATTERN, 2)
-    frac = F.rpad(F.substring(F.regexp_extract(t, ISO_UTC_PATTERN, 3), 1, 6), 6, "0")
-    whole = F.try_to_timestamp(F.concat(day, F.lit(" "), clock), F.lit("yyyy-MM-dd HH:mm:ss"))
+    # 'yyyy-MM-ddTHH:mm:ss' is 19 characters; fraction digits, if any,
+    # follow the '.' at 20 and end before the closing 'Z'.
+    whole = F.try_to_timestamp(F.substring(t, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
+    digits = t.substr(F.lit(21), F.length(t) - F.lit(21))
+    frac = F.rpad(F.substring(digits, 1, 6), 6, "0")
     micros = F.unix_micros(whole) + frac.cast("long")
     return F.when(ok & whole.isNotNull(), F.timestamp_micros(micros))
 

@@ -35,7 +35,8 @@ TOPIC_RULES = {
     "messages-mo": {"fields": INBOUND_FIELDS, "time": "receivedAt", "require": "receivedAt"},
 }
 
-_WS = r"^[ \t\r\n]+|[ \t\r\n]+$"
+# JSON white space, trimmed from both ends of a value before it is judged.
+_WS = " \t\r\n"
 
 
 class RejectedRecordError(RuntimeError):
@@ -95,7 +96,7 @@ def classify(df: DataFrame, topics: list[str]) -> DataFrame:
     all_fields = []
     for t in topics:
         all_fields += [f for f in TOPIC_RULES[t]["fields"] if f not in all_fields]
-    text = F.regexp_replace(F.col("value"), _WS, "")
+    text = F.btrim(F.col("value"), F.lit(_WS))
     d = df.withColumn("_text", text)
     d = d.withColumn("_v", F.try_parse_json(F.col("_text"))).withColumn(
         "_keys", F.json_object_keys(F.col("_text")))
@@ -204,7 +205,7 @@ def reject_records(raw: DataFrame) -> DataFrame:
 def parse_received_at(raw: DataFrame) -> DataFrame:
     """receivedAt of every callback or inbound record that is a JSON object with that field."""
     recs = distinct_records(raw.where(F.col("topic").isin("callbacks", "messages-mo")), RAW_RECORD_ID)
-    text = F.regexp_replace(F.col("value"), _WS, "")
+    text = F.btrim(F.col("value"), F.lit(_WS))
     v = F.try_parse_json(text)
     sub = _field(v, "receivedAt")
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & text.startswith("{") & text.endswith("}")
