@@ -193,13 +193,15 @@ def decode_inbound(raw: DataFrame, strict: bool = False) -> DataFrame:
 def reject_records(raw: DataFrame) -> DataFrame:
     """Every raw record of a known topic that fails decoding, with its reason.
 
-    All topics are classified in one pass over the de-duplicated records.
+    Each topic is classified by its own fields only (a union of per-topic
+    passes, each reading just its topic's records), which costs less than
+    judging every record against the fields of all topics.
     """
-    topics = list(TOPIC_RULES)
-    recs = distinct_records(raw.where(F.col("topic").isin(*topics)), RAW_RECORD_ID)
-    c = classify(recs, topics)
-    return c.where(F.col("_reason").isNotNull()).select(
-        "topic", "partition", "offset", "key", "value", F.col("_reason").alias("reason"))
+    out = None
+    for topic in TOPIC_RULES:
+        bad = decode_topic(raw, topic)[1]
+        out = bad if out is None else out.unionByName(bad)
+    return out
 
 
 def parse_received_at(raw: DataFrame) -> DataFrame:
