@@ -28,7 +28,12 @@ def land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, strict:
     """
     topics = list(TOPIC_TABLES)
     recs = distinct_records(raw.where(F.col("topic").isin(*topics)), RAW_RECORD_ID)
-    classified = codec.classify(recs, topics)
+    # Each topic is judged by its own fields only; the union carries every
+    # topic's typed columns, null where a row belongs to another topic.
+    classified = None
+    for topic in topics:
+        c = codec.classify(recs.where(F.col("topic") == topic), [topic])
+        classified = c if classified is None else classified.unionByName(c, allowMissingColumns=True)
     if strict:
         codec.raise_first_reject(classified)
     version = new_version_name()

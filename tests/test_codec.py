@@ -134,6 +134,12 @@ def test_landing_counts_add_up(spark, odd_dir, scratch):
     first = landing.landed_dir(spark, scratch)
     again = {r["topic"]: r.asDict() for r in jobs.land_raw_records(spark, odd_dir, out_dir=scratch).collect()}
     assert again == {k: v.asDict() for k, v in out.items()}
+    # Each landed table holds exactly what its decoder returns.
+    for table, decoded in (("callbacks", jobs.decode_callbacks), ("messages", jobs.decode_messages),
+                           ("inbound", jobs.decode_inbound), ("rejects", jobs.reject_records)):
+        got, want = spark.read.parquet(os.path.join(first, table)), decoded(spark, odd_dir)
+        assert got.columns == want.columns
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     # The rerun lands beside the first run, which stays readable and equal.
     second = landing.landed_dir(spark, scratch)
     assert second != first and second > first
