@@ -6,6 +6,8 @@ import os
 from zoneinfo import ZoneInfo
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from msgflow import jobs
@@ -86,6 +88,11 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
     out2 = str(tmp_path / "zoned")
     assert main(["daily_volume_zoned", sf0001, out2, "--param", "zone=Asia/Kolkata", "--param", "start_hour=6"]) == 0
     assert spark.read.parquet(out2).count() > 0
+    # An existing output folder is refused, and what it holds is left as it was.
+    before = sorted(spark.read.parquet(out).inputFiles())
+    with pytest.raises(AnalysisException):
+        main(["daily_volume_zoned", sf0001, out])
+    assert sorted(spark.read.parquet(out).inputFiles()) == before
 
 
 def test_versions_only_add_files(spark, tmp_path):
