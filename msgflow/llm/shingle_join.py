@@ -10,8 +10,8 @@ Around that search the work is cut down without losing a link:
 1. Documents with equal sets form one class, searched once.
 2. Only shingles found in two classes or more can be shared.  A class of which fewer than T
    shingles are shared links with nothing and is dropped.
-3. Linked classes share one of the first ``n - T + 1`` shingles in any fixed order, so classes
-   are searched only within groups connected through these.
+3. Linked classes share one of their first ``n - T + 1`` shingles in any fixed order, here the
+   rarest first, so classes are searched only within groups connected through these.
 4. A group too large for one task is cut into chunks.  Each chunk is searched in itself, then
    by one class of each part found so far, and last by every class outside the group's
    largest part.  Any link between two parts has an end outside the largest one.
@@ -102,12 +102,19 @@ def _shared_sets(docs: DataFrame, text_column: str, size: int, percent: int, bit
 
 
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Classes connected through shared shingles among their first ones: ``node`` and ``component``."""
-    first = F.slice("shingles", 1, F.size("shingles") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    posted = sets.select("key", F.explode(first).alias("shingle"))
-    least = posted.groupBy("shingle").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
-    return connected_components(posted.join(least, "shingle").where("key > low").select(
-        F.col("key").alias("a"), F.col("low").alias("b")))
+    """Classes connected through shared shingles among their first ones: ``node`` and ``component``.
+
+    Rare shingles come first, so that a passage that many documents quote connects none of them
+    unless it makes up most of their text.
+    """
+    posted = sets.select("key", "n", F.size("shingles").alias("held"), F.explode("shingles").alias("shingle"))
+    counts = posted.groupBy("shingle").agg(F.count("*").alias("c"), F.min("key").alias("low"))
+    ranked = posted.join(counts, "shingle").groupBy("key").agg(
+        F.first("n").alias("n"), F.first("held").alias("held"),
+        F.sort_array(F.collect_list(F.struct("c", "shingle", "low"))).alias("ranked"))
+    first = F.slice("ranked", 1, F.col("held") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
+    low = F.explode(F.array_distinct(F.transform(first, lambda x: x["low"])))
+    return connected_components(ranked.select(F.col("key").alias("a"), low.alias("b")))
 
 
 class Index:
