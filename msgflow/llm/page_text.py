@@ -141,9 +141,10 @@ def main_text(lines: list[Line], near: list[list[Line]]) -> str:
     """The page's lines without those shared with its near pages, joined by a space."""
     marked = any(line.article for line in lines)
     lines = [line for line in lines if line.article or not marked]
-    half = sum(len(line.text) for line in lines) / 2
+    # An unmarked page holds its template too, which may outweigh a short text.
+    most = sum(len(line.text) for line in lines) * (0.5 if marked else 0.9)
     shared = [shared_lines(lines, others) for others in near]
-    shared = [found for found in shared if sum(len(lines[i].text) for i in found) <= half]
+    shared = [found for found in shared if sum(len(lines[i].text) for i in found) <= most]
     if marked:
         template = set.intersection(*shared) if len(shared) == NEAR else set()
     else:

@@ -129,35 +129,43 @@ def _post(found: Occurrences, bits: int, by_place: bool, gram_bytes: int) -> Ite
     for low, high in zip(cuts[:-1], cuts[1:], strict=True):
         at = sent[low:high]
         have, counts = np.unique(index[at], return_counts=True)
-        steps = np.diff(found.places[at], prepend=0).astype(np.int32)
         rows["block"].append(int(block[low]))
-        rows["owners"].append(found.owners[have].astype(np.int64).tobytes())
-        rows["sizes"].append(found.sizes[have].astype(np.int32).tobytes())
-        rows["counts"].append(counts.astype(np.int32).tobytes())
+        rows["owners"].append(_packed(found.owners[have], np.int64))
+        rows["sizes"].append(_packed(found.sizes[have]))
+        rows["counts"].append(_packed(counts))
         rows["grams"].append(token[at].view(np.uint8).reshape(-1, 8)[:, :gram_bytes].tobytes())
-        # The high bytes of the steps are nearly all zero; side by side they compress away.
-        rows["places"].append(steps.view(np.uint8).reshape(-1, 4).T.tobytes() if by_place else b"")
+        rows["places"].append(_packed(found.places[at]) if by_place else b"")
     batch = pa.RecordBatch.from_pydict(rows, schema=_SENT_SCHEMA)
     yield pa.RecordBatch.from_arrays(
         [*batch.columns, *[pa.nulls(len(batch), f.type) for f in FOUND_SCHEMA]],
         names=_SENT_SCHEMA.names + FOUND_SCHEMA.names)
 
 
+def _packed(values: np.ndarray, kind: type = np.int32) -> bytes:
+    """The steps from value to value, all first bytes before all second ones and so on.
+
+    The high bytes of small steps are zero; side by side they compress away in the shuffle.
+    """
+    steps = np.diff(values.astype(kind), prepend=kind(0))
+    return steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type = np.int32) -> np.ndarray:
+    steps = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(kind).ravel(), dtype=np.int64)
+
+
 def _unpack(sent: pa.Table, gram_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Owner, size, n-gram and place of everything sent to a block."""
     parts = []
     for row in sent.select(["owners", "sizes", "counts", "grams", "places"]).to_pylist():
-        counts = np.frombuffer(row["counts"], np.int32)
+        counts = _unpacked(row["counts"])
         grams = np.zeros((len(row["grams"]) // gram_bytes, 8), np.uint8)
         grams[:, :gram_bytes] = np.frombuffer(row["grams"], np.uint8).reshape(-1, gram_bytes)
         grams = grams.view(np.uint64).ravel()
-        if row["places"]:
-            steps = np.ascontiguousarray(np.frombuffer(row["places"], np.uint8).reshape(4, -1).T).view(np.int32)
-            places = np.cumsum(steps.ravel(), dtype=np.int64)
-        else:
-            places = np.zeros(len(grams), np.int64)
-        parts.append((np.repeat(np.frombuffer(row["owners"], np.int64), counts),
-                      np.repeat(np.frombuffer(row["sizes"], np.int32), counts), grams, places))
+        places = _unpacked(row["places"]) if row["places"] else np.zeros(len(grams), np.int64)
+        parts.append((np.repeat(_unpacked(row["owners"], np.int64), counts), np.repeat(_unpacked(row["sizes"]), counts),
+                      grams, places))
     return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
 
 
