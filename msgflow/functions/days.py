@@ -33,15 +33,6 @@ def utc_day_start_ms(ts) -> Column:
     return floor_ms(F.unix_millis(_c(ts)), MS_PER_DAY)
 
 
-def utc_day(ts) -> Column:
-    """UTC calendar date of an instant (the session clock is UTC)."""
-    return F.to_date(_c(ts))
-
-
-def minute_start_ms(ts) -> Column:
-    return floor_ms(F.unix_millis(_c(ts)), MS_PER_MINUTE)
-
-
 def _lit_or_col(x) -> Column:
     return x if isinstance(x, Column) else F.lit(x)
 

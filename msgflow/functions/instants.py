@@ -54,9 +54,7 @@ def format_millis(ms) -> Column:
 
 # ISO-8601 UTC text accepted in JSON records: date, 'T', time, optional
 # fraction of 1 to 9 digits, 'Z'.
-ISO_UTC_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z$"
-# Decimal epoch seconds with up to 9 fraction digits.
-EPOCH_SECONDS_PATTERN = r"^(-?\d+)(?:\.(\d{1,9}))?$"
+ISO_UTC_PATTERN = r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z\z"
 
 
 def parse_iso_instant(text) -> Column:
@@ -74,18 +72,6 @@ def parse_iso_instant(text) -> Column:
     whole = F.try_to_timestamp(F.substring(t, 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     digits = t.substr(F.lit(21), F.length(t) - F.lit(21))
     frac = F.rpad(F.substring(digits, 1, 6), 6, "0")
-    micros = F.unix_micros(whole) + frac.cast("long")
+    micros = F.unix_micros(whole) + frac.try_cast("long")
     return F.when(ok & whole.isNotNull(), F.timestamp_micros(micros))
 
-
-def parse_epoch_seconds(text) -> Column:
-    """Parse decimal epoch seconds (up to 9 fraction digits), truncating to microseconds."""
-    t = _c(text)
-    ok = t.rlike(EPOCH_SECONDS_PATTERN)
-    secs = F.regexp_extract(t, EPOCH_SECONDS_PATTERN, 1)
-    frac = F.rpad(F.substring(F.regexp_extract(t, EPOCH_SECONDS_PATTERN, 2), 1, 6), 6, "0")
-    neg = secs.startswith("-")
-    s = secs.try_cast("long")
-    f = frac.cast("long")
-    micros = F.when(neg, s * 1_000_000 - f).otherwise(s * 1_000_000 + f)
-    return F.when(ok & s.isNotNull(), F.timestamp_micros(micros))

@@ -32,7 +32,7 @@ def split_key(key) -> Column:
     '#B' gives ['', 'B'], '#' gives [] and a key without '#' is one part.
     """
     k = _c(key)
-    stripped = F.regexp_replace(k, "#+$", "")
+    stripped = F.regexp_replace(k, r"#+\z", "")
     return (
         F.when(k.isNull(), F.lit(None))
         .when(~k.contains(SEPARATOR), F.array(k))

@@ -38,14 +38,29 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "msgflow", name, uuid.uuid4().hex)
 
 
+def _publish(spark: SparkSession, result: DataFrame, log: str, out_dir: str | None,
+             value_cols: list[str] | None = None) -> DataFrame:
+    """Write a job's result as a table and as keyed records of its output log; return the table.
+
+    Both go to ``out_dir`` (a fresh folder under the shared folder when not
+    given): ``table`` for lookups, and a folder named after the log.
+    """
+    out = out_dir or _scratch(spark, log)
+    result.write.parquet(os.path.join(out, "table"))
+    table = spark.read.parquet(os.path.join(out, "table"))
+    sinks.write_topic(table, out, log, value_cols)
+    return table
+
+
 # --- delivered volume -------------------------------------------------------
 
 def daily_volume(spark, tables_dir):
     return volume.daily_volume(_t(spark, tables_dir, "callbacks"))
 
 
-def daily_volume_final(spark, tables_dir, grace_ms: int = volume.DEFAULT_GRACE_MS):
-    return volume.daily_volume_final(_t(spark, tables_dir, "callbacks"), grace_ms)
+def daily_volume_final(spark, tables_dir, grace_ms: int = volume.DEFAULT_GRACE_MS, out_dir: str | None = None):
+    """Final daily counts, also written to the mt-country log."""
+    return _publish(spark, volume.daily_volume_final(_t(spark, tables_dir, "callbacks"), grace_ms), "mt-country", out_dir)
 
 
 def daily_volume_zoned(spark, tables_dir, zone: str = "UTC", start_hour: int = 0):
@@ -82,8 +97,12 @@ def list_volumes(spark, tables_dir, lo: int | None = None, hi: int | None = None
 
 # --- inbound ----------------------------------------------------------------
 
-def latest_inbound(spark, tables_dir):
-    return mo.latest_inbound(_t(spark, tables_dir, "inbound"))
+def latest_inbound(spark, tables_dir, out_dir: str | None = None):
+    """The latest-inbound table, also written to the molatest log, with the rejected records beside it."""
+    out = out_dir or _scratch(spark, "latest_inbound")
+    ib = _t(spark, tables_dir, "inbound")
+    mo.rejected_inbound(ib).write.parquet(os.path.join(out, "rejects"))
+    return _publish(spark, mo.latest_inbound(ib), "molatest", out, ["value"])
 
 
 def list_latest(spark, tables_dir):
@@ -107,7 +126,7 @@ def latest_inbound_ttl_upsert(spark, tables_dir, as_of=None, table_path: str | N
     """
     ib = _t(spark, tables_dir, "inbound")
     path = table_path or _scratch(spark, "inbound_docs")
-    docs = sinks.upsert_by_key(spark, mo.inbound_documents(ib), path, ["from", "to"])
+    docs = sinks.upsert_by_key(spark, mo.inbound_documents(ib), path, ["from", "to"], "arrival").drop("arrival")
     cut = ib.select(F.max("ts")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
     return mo.live_documents(docs, cut)
 
@@ -126,12 +145,22 @@ def inbound_daily_volume(spark, tables_dir):
 
 # --- correlation ------------------------------------------------------------
 
-def correlate_submissions(spark, tables_dir):
-    return correlation.correlate_submissions(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+def correlate_submissions(spark, tables_dir, out_dir: str | None = None):
+    """Submissions joined to their messages, also written to the submitted log."""
+    joined = correlation.correlate_submissions(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+    return _publish(spark, joined, "submitted", out_dir)
+
+
+def minute_deliveries(spark, tables_dir, out_dir: str | None = None):
+    """Delivered counts per minute, also written to the agg-recipient-country log."""
+    counts = correlation.minute_deliveries(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+    return _publish(spark, counts, "agg-recipient-country", out_dir)
 
 
-def minute_deliveries(spark, tables_dir):
-    return correlation.minute_deliveries(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+def minute_delivery_updates(spark, tables_dir, out_dir: str | None = None):
+    """The running count after every joined delivery, also written to the agg-recipient-country log."""
+    updates = correlation.minute_delivery_updates(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+    return _publish(spark, updates, "agg-recipient-country", out_dir, ["start", "end", "country", "from", "count"])
 
 
 def orphan_deliveries(spark, tables_dir):
@@ -252,16 +281,27 @@ def filter_status(spark, tables_dir, status: str = "delivered"):
     return _filter_status(records(_t(spark, tables_dir, "callbacks")), status)
 
 
-def decode_callbacks(spark, tables_dir, strict: bool = False):
-    return codec.decode_callbacks(_t(spark, tables_dir, "raw_records"), strict)
+def _decode(spark, tables_dir, topic: str, strict: bool, out_dir: str | None) -> DataFrame:
+    """The topic's records that decode; the others go to ``rejects`` with a reason."""
+    good, bad = codec.decode_topic(_t(spark, tables_dir, "raw_records"), topic, strict)
+    bad.write.parquet(os.path.join(out_dir or _scratch(spark, f"decode-{topic}"), "rejects"))
+    return good
 
 
-def decode_messages(spark, tables_dir, strict: bool = False):
-    return codec.decode_messages(_t(spark, tables_dir, "raw_records"), strict)
+def decode_callbacks(spark, tables_dir, strict: bool = False, out_dir: str | None = None):
+    return _decode(spark, tables_dir, "callbacks", strict, out_dir)
 
 
-def decode_inbound(spark, tables_dir, strict: bool = False):
-    return codec.decode_inbound(_t(spark, tables_dir, "raw_records"), strict)
+def decode_messages(spark, tables_dir, strict: bool = False, out_dir: str | None = None):
+    return _decode(spark, tables_dir, "messages", strict, out_dir)
+
+
+def decode_inbound(spark, tables_dir, strict: bool = False, out_dir: str | None = None):
+    return _decode(spark, tables_dir, "messages-mo", strict, out_dir)
+
+
+def rejects_by_reason(spark, tables_dir):
+    return codec.rejects_by_reason(_t(spark, tables_dir, "raw_records"))
 
 
 def reject_records(spark, tables_dir):
@@ -310,8 +350,9 @@ def upsert_message_docs(spark, tables_dir, table_path: str | None = None):
     return sinks.write_versioned(spark, merged, path)
 
 
-def expand_lifecycle(spark, tables_dir):
-    return lifecycle.expand_lifecycle(_t(spark, tables_dir, "messages"))
+def expand_lifecycle(spark, tables_dir, out_dir: str | None = None):
+    """Two receipts per message, also written to the callbacks log."""
+    return _publish(spark, lifecycle.expand_lifecycle(_t(spark, tables_dir, "messages")), "callbacks", out_dir)
 
 
 # --- streaming forms ---------------------------------------------------------
@@ -337,10 +378,12 @@ def daily_volume_stream(spark, tables_dir, out_dir: str | None = None, grace_ms:
     return s_volume.final_volumes(spark, out)
 
 
-def materialize_volumes(spark, tables_dir, out_dir: str | None = None):
+def materialize_volumes(spark, tables_dir, out_dir: str | None = None,
+                        grace_ms: int = s_volume.DEFAULT_PUBLISH_GRACE_MS):
     out = _stream_dir(spark, "materialize_volumes", out_dir)
     _t(spark, tables_dir, "callbacks")
-    common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
+    common.await_all(s_volume.start_materialize_volumes(
+        spark, common.table_input(tables_dir, "callbacks"), out, grace_ms=grace_ms))
     return s_volume.published_volumes(spark, out)
 
 
@@ -350,7 +393,7 @@ def enrich_with_volume_stream(spark, tables_dir, out_dir: str | None = None):
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_volume.start_materialize_volumes(spark, src, out))
     common.await_all(s_volume.start_enrich_with_volume(spark, src, out, out))
-    return spark.read.parquet(os.path.join(out, s_volume.ENRICHED)).drop("batch_id")
+    return sinks.read_batches(spark, os.path.join(out, s_volume.ENRICHED)).drop("batch_id")
 
 
 def volume_check_stream(spark, tables_dir, out_dir: str | None = None):
@@ -358,23 +401,28 @@ def volume_check_stream(spark, tables_dir, out_dir: str | None = None):
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_volume.start_materialize_volumes(spark, common.table_input(tables_dir, "callbacks"), out))
     common.await_all(s_volume.start_volume_check(spark, common.table_input(tables_dir, "lookup_requests"), out, out))
-    return spark.read.parquet(os.path.join(out, s_volume.ANSWERS)).drop("batch_id")
+    return sinks.read_batches(spark, os.path.join(out, s_volume.ANSWERS)).drop("batch_id")
 
 
-def correlate_submissions_stream(spark, tables_dir, out_dir: str | None = None):
+def correlate_submissions_stream(spark, tables_dir, out_dir: str | None = None,
+                                 grace_ms: int = s_corr.DEFAULT_JOIN_GRACE_MS, width_ms: int = s_corr.WIDTH_MS):
     out = _stream_dir(spark, "correlate_submissions_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_corr.start_correlate_submissions(
-        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out))
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out,
+        grace_ms=grace_ms, width_ms=width_ms))
     return s_corr.correlated(spark, out)
 
 
-def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None):
+def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None,
+                             join_grace_ms: int = s_corr.DEFAULT_JOIN_GRACE_MS,
+                             minute_grace_ms: int = s_corr.DEFAULT_MINUTE_GRACE_MS, width_ms: int = s_corr.WIDTH_MS):
     out = _stream_dir(spark, "minute_deliveries_stream", out_dir)
     _t(spark, tables_dir, "callbacks")
     common.await_all(s_corr.start_minute_deliveries(
-        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out))
-    common.await_all(s_corr.start_minute_counts(spark, out))
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out,
+        join_grace_ms=join_grace_ms, width_ms=width_ms))
+    common.await_all(s_corr.start_minute_counts(spark, out, grace_ms=minute_grace_ms))
     return s_corr.published_minutes(spark, out)
 
 
@@ -385,13 +433,13 @@ def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
     return s_life.expanded(spark, out)
 
 
-def event_rates_stream(spark, tables_dir, out_dir: str | None = None):
+def event_rates_stream(spark, tables_dir, out_dir: str | None = None, grace_ms: int = s_metrics.DEFAULT_GRACE_MS):
     out = _stream_dir(spark, "event_rates_stream", out_dir)
     cb, ms, ib = (common.table_input(tables_dir, n) for n in ("callbacks", "messages", "inbound"))
     _t(spark, tables_dir, "callbacks")
-    common.await_all(s_corr.start_correlate_submissions(spark, cb, ms, out))
-    common.await_all(s_corr.start_minute_deliveries(spark, cb, ms, out))
-    common.await_all(s_metrics.start_event_rates(spark, cb, ms, ib, out, out))
+    common.await_all(s_corr.start_correlate_submissions(spark, cb, ms, out, grace_ms=grace_ms))
+    common.await_all(s_corr.start_minute_deliveries(spark, cb, ms, out, join_grace_ms=grace_ms))
+    common.await_all(s_metrics.start_event_rates(spark, cb, ms, ib, out, out, grace_ms=grace_ms))
     return s_metrics.published_rates(spark, out)
 
 

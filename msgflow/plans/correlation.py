@@ -309,10 +309,12 @@ def minute_delivery_updates(callbacks: DataFrame, messages: DataFrame) -> DataFr
     chunking because a minute is already a small slice of one group.
     """
     j = joined_deliveries(callbacks, messages)
+    receipt = ["d_partition", "d_offset", "c_partition", "c_offset", "m_partition", "m_offset"]
     w = (Window.partitionBy("from", "country", "_start")
-         .orderBy("d_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition", "m_offset")
+         .orderBy("d_ts", *receipt)
          .rowsBetween(Window.unboundedPreceding, 0))
     return (j.withColumn("_start", F.col("d_ms") - F.pmod(F.col("d_ms"), F.lit(60_000)))
             .select(compose_key("from", "country").alias("key"), F.col("_start").alias("start"),
                     (F.col("_start") + F.lit(60_000)).alias("end"), "country", "from",
-                    F.count(F.lit(1)).over(w).alias("count"), "d_partition", "d_offset"))
+                    F.count(F.lit(1)).over(w).alias("count"), *receipt)
+            .select(*receipt, "key", "start", "end", "country", "from", "count"))

@@ -52,12 +52,13 @@ def list_latest(inbound: DataFrame) -> DataFrame:
 
 
 def inbound_documents(inbound: DataFrame) -> DataFrame:
-    """Expiring documents of the last inbound time per pair, keyed 'from#to'."""
-    last = latest_per_key(accepted_inbound(inbound), ["from", "to"], ["receivedAt"])
+    """Expiring documents of the last inbound time per pair, keyed 'from#to', and when it arrived."""
+    last = latest_per_key(accepted_inbound(inbound), ["from", "to"], ["receivedAt", *ARRIVAL_ORDER])
     return last.select(
         compose_key("from", "to").alias("id"), "from", "to",
         F.unix_millis("receivedAt").alias("received_at_ms"),
-        shift_instant("receivedAt", TTL_MS).alias("expires_at"))
+        shift_instant("receivedAt", TTL_MS).alias("expires_at"),
+        F.struct(*ARRIVAL_ORDER).alias("arrival"))
 
 
 def live_documents(docs: DataFrame, as_of) -> DataFrame:
@@ -75,7 +76,8 @@ def _with_requests(requests: DataFrame, inbound: DataFrame) -> DataFrame:
     req = requests.where(F.col("kind") == "last-mo-check").select("request_id", "from", "to", "as_of")
     askable = req.where(F.col("from").isNotNull() & F.col("to").isNotNull())
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("receivedAt"))
-    ib = accepted_inbound(inbound).select(
+    asked = askable.select("from", "to").distinct()
+    ib = accepted_inbound(inbound).join(asked, ["from", "to"], "left_semi").select(
         "from", "to", "ts", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("request_id"),
         "partition", "offset", arrival.alias("_arr"))
     rq = askable.select(

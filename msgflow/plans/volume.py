@@ -134,7 +134,10 @@ def volume_check(requests: DataFrame, callbacks: DataFrame) -> DataFrame:
     """
     req = requests.where(F.col("kind") == "volume-check").select("request_id", "from", "to", "as_of")
     askable = req.where(F.col("from").isNotNull() & F.col("to").isNotNull())
-    d = delivered(callbacks, ("ts", "partition", "offset", "from", "to"))
+    # Only the deliveries of requested pairs and days take part.
+    asked = askable.select("from", "to", utc_day_start_ms("as_of").alias("_day")).distinct()
+    wanted = callbacks.withColumn("_day", utc_day_start_ms("ts")).join(asked, ["from", "to", "_day"], "left_semi")
+    d = delivered(wanted, ("ts", "partition", "offset", "from", "to"))
     events = (
         d.select("from", "to", "ts", F.lit(0).alias("_kind"), F.lit(None).cast("string").alias("request_id"),
                  F.lit(1).alias("_w"))

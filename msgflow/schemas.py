@@ -78,10 +78,3 @@ TABLES = {
     "message_docs": MESSAGE_DOCS,
     "countries": COUNTRIES,
 }
-
-# Topic name on the log -> payload schema and field list.
-TOPIC_PAYLOADS = {
-    "callbacks": (CALLBACK, CALLBACK_FIELDS),
-    "messages": (MESSAGE, MESSAGE_FIELDS),
-    "messages-mo": (INBOUND, INBOUND_FIELDS),
-}

@@ -72,7 +72,7 @@ def epoch_seconds_to_instant(sub: Column) -> Column:
     dec = F.try_variant_get(sub, "$", "decimal(30,9)")
     scale = F.regexp_extract(s, r"^DECIMAL\(\d+,(\d+)\)$", 1)
     ok = ~s.startswith("DECIMAL") | (scale.cast("int") <= 9)
-    micros = (dec * F.lit(1_000_000)).cast("long")
+    micros = (dec * F.lit(1_000_000)).try_cast("long")
     return F.when(ok & dec.isNotNull(), F.timestamp_micros(micros))
 
 
@@ -85,6 +85,19 @@ def json_instant(sub: Column) -> Column:
     )
 
 
+def _one_object(text: Column, parsed: Column) -> Column:
+    """Whether trimmed text is one JSON object and nothing else.
+
+    The parser ignores what follows a value.  Inside brackets and inside an
+    object nothing can follow, so trailing text or a second value fails there.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return (parsed.isNotNull() & F.schema_of_variant(parsed).startswith("OBJECT") & text.startswith("{")
+            & text.endswith("}") & listed.isNotNull() & named.isNotNull()
+            & F.try_variant_get(listed, "$[1]", "variant").isNull())
+
+
 def classify(df: DataFrame, topics: list[str]) -> DataFrame:
     """Add ``_reason`` (null when the record decodes) and the typed payload fields.
 
@@ -104,8 +117,7 @@ def classify(df: DataFrame, topics: list[str]) -> DataFrame:
     # One variant lookup per field: its type name (null when missing).
     d = d.select(
         "*",
-        (v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-         & F.col("_text").startswith("{") & F.col("_text").endswith("}")).alias("_obj"),
+        _one_object(F.col("_text"), v).alias("_obj"),
         *[F.schema_of_variant(_field(v, f)).alias(f"_s_{f}") for f in all_fields],
     )
     d = d.select("*", *[_kind_of_type(F.col(f"_s_{f}")).alias(f"_k_{f}") for f in all_fields])
@@ -204,14 +216,23 @@ def reject_records(raw: DataFrame) -> DataFrame:
     return out
 
 
+def rejects_by_reason(raw: DataFrame) -> DataFrame:
+    """Records that fail decoding, per topic, UTC day of the record and reason."""
+    out = None
+    for topic in TOPIC_RULES:
+        bad = classify(_raw_topic(raw, topic), [topic]).where(F.col("_reason").isNotNull()).select(
+            "topic", F.to_date("ts").alias("day"), F.col("_reason").alias("reason"))
+        out = bad if out is None else out.unionByName(bad)
+    return out.groupBy("topic", "day", "reason").agg(F.count(F.lit(1)).alias("rejected"))
+
+
 def parse_received_at(raw: DataFrame) -> DataFrame:
     """receivedAt of every callback or inbound record that is a JSON object with that field."""
     recs = distinct_records(raw.where(F.col("topic").isin("callbacks", "messages-mo")), RAW_RECORD_ID)
     text = F.btrim(F.col("value"), F.lit(_WS))
     v = F.try_parse_json(text)
     sub = _field(v, "receivedAt")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & text.startswith("{") & text.endswith("}")
-    return (recs.select("topic", "partition", "offset", is_object.alias("_obj"), sub.alias("_sub"))
+    return (recs.select("topic", "partition", "offset", _one_object(text, v).alias("_obj"), sub.alias("_sub"))
             .where(F.col("_obj") & F.col("_sub").isNotNull())
             .select("topic", "partition", "offset", json_instant(F.col("_sub")).alias("received_at")))
 

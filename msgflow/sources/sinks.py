@@ -114,17 +114,25 @@ def write_versioned(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(os.path.join(path, nxt))
 
 
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str]) -> DataFrame:
+def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list[str],
+                  version: str | None = None) -> DataFrame:
     """Replace rows of the versioned table at ``path`` by key with ``updates``.
 
     ``updates`` must hold one row per key.  The new version is the old rows
     whose key is not updated plus the updates, so replaying the same
     updates leaves the table equal.  Keys match null-safely: a null key
-    part is a value like any other.
+    part is a value like any other.  With ``version``, a column that orders
+    the states of a key, the greater one stays, so an older batch that is
+    replayed later changes nothing.
     """
     cur = read_versioned(spark, path)
     if cur is None:
         return write_versioned(spark, updates, path)
+    if version:
+        rest = [c for c in updates.columns if c not in keys]
+        newest = F.max_by(F.struct(*rest), F.col(version)).alias("_r")
+        merged = cur.unionByName(updates).groupBy(*keys).agg(newest).select(*keys, "_r.*")
+        return write_versioned(spark, merged.select(*updates.columns), path)
     upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
     cond = [cur[k].eqNullSafe(upd_keys[f"_u_{k}"]) for k in keys]
     merged = cur.join(upd_keys, cond, "left_anti").unionByName(updates)
@@ -134,24 +142,29 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its batch id, once.
 
-    Structured Streaming replays an unfinished batch with the same rows, so
-    a batch id whose write is marked as committed is skipped.  A replay of
-    a batch that failed part-way appends beside whatever the failed attempt
-    left; readers take the newest row per key (``read_newest``) or collapse
-    verbatim copies, so such leftovers never change a result, and nothing
-    is deleted.
+    Every attempt writes a folder of its own, and a marker names the attempt
+    that is done.  Structured Streaming replays an unfinished batch with the
+    same rows; a batch that has its marker is skipped, and what an attempt
+    without one left behind is never read (``read_batches``).
     """
     spark = df.sparkSession
     marker = os.path.join(f"{path}-commits", f"batch_id={batch_id}")
     if _committed(spark, marker):
         return
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(
-        os.path.join(path, f"batch_id={batch_id}"))
-    spark.createDataFrame([(str(batch_id),)], "value string").coalesce(1).write.mode("append").text(marker)
+    attempt = uuid.uuid4().hex
+    df.write.parquet(os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}"))
+    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(marker)
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of all committed micro-batches, with ``batch_id``."""
+    done = spark.read.text(f"{path}-commits").select(F.col("value").alias("attempt"))
+    t = spark.read.parquet(path)
+    return t.join(done, "attempt", "left_semi").drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
 def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """View of a batch-keyed table: the row with the highest batch id per key."""
-    t = spark.read.parquet(path)
+    t = read_batches(spark, path)
     newest = F.max_by(F.struct(*[c for c in t.columns if c not in keys and c != "batch_id"]), F.col("batch_id"))
     return t.groupBy(*keys).agg(newest.alias("_r")).select(*keys, "_r.*")

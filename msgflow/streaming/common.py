@@ -28,8 +28,11 @@ class StreamInput:
 
 
 def table_input(tables_dir: str, table: str, max_files_per_trigger: int | None = None) -> StreamInput:
-    """A landed table file of a tables folder, read as a stream."""
-    return StreamInput(tables_dir, f"{table}.parquet", max_files_per_trigger)
+    """A landed table of a tables folder, one file or a folder of part files, read as a stream.
+
+    Streams take a pattern that matches a single file, but not its plain path.
+    """
+    return StreamInput(f"{tables_dir}/{table}.parque[t]", "*.parquet", max_files_per_trigger)
 
 
 # Default trigger: process what is there, then stop (a scheduled job).

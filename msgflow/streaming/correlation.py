@@ -24,18 +24,19 @@ from msgflow.streaming.common import StreamInput, metered, records_within, start
 SUBMITTED_OUT = "submitted"
 JOINED_OUT = "delivered_joined"
 MINUTES_OUT = "agg-recipient-country"
-WIDTH = "INTERVAL 5 HOURS"
+WIDTH_MS = 5 * 3_600_000
 DEFAULT_JOIN_GRACE_MS = 14 * 3_600_000
 DEFAULT_MINUTE_GRACE_MS = 23 * 3_600_000 + 59 * 60_000
 
 
-def _within(a: str, b: str):
-    return (F.col(a) >= F.col(b) - F.expr(WIDTH)) & (F.col(a) <= F.col(b) + F.expr(WIDTH))
+def _within(a: str, b: str, width_ms: int):
+    width = F.expr(f"INTERVAL '{width_ms // 1000}.{width_ms % 1000:03d}' SECOND")
+    return (F.col(a) >= F.col(b) - width) & (F.col(a) <= F.col(b) + width)
 
 
 def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
-                      grace_ms: int = DEFAULT_JOIN_GRACE_MS) -> DataFrame:
-    """Submission receipts joined to messages within five hours, as a stream.
+                      grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS) -> DataFrame:
+    """Submission receipts joined to messages at most ``width_ms`` apart, as a stream.
 
     ``callbacks`` is a ``StreamInput`` or an already opened callbacks stream.
     """
@@ -46,16 +47,18 @@ def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
     m = records_within(messages.read(spark, "messages"), grace_ms).select(
         F.col("key").alias("m_key"), F.col("ts").alias("m_ts"), F.col("partition").alias("m_partition"),
         F.col("offset").alias("m_offset"), F.struct(*[F.col(f) for f in MESSAGE_FIELDS]).alias("message"))
-    j = c.join(m, (F.col("c_key") == F.col("m_key")) & _within("c_ts", "m_ts"))
+    j = c.join(m, (F.col("c_key") == F.col("m_key")) & _within("c_ts", "m_ts", width_ms))
     out = j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
                    "c_partition", "c_offset", "m_partition", "m_offset")
     return metered(out, "submitted-join")
 
 
 def start_correlate_submissions(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
-                                trigger: dict | None = None, grace_ms: int = DEFAULT_JOIN_GRACE_MS):
+                                trigger: dict | None = None, grace_ms: int = DEFAULT_JOIN_GRACE_MS,
+                                width_ms: int = WIDTH_MS):
     """Append correlated submissions to the submitted output."""
-    return [start_file_sink(correlated_stream(spark, callbacks, messages, grace_ms), out_dir, SUBMITTED_OUT, trigger)]
+    joined = correlated_stream(spark, callbacks, messages, grace_ms, width_ms)
+    return [start_file_sink(joined, out_dir, SUBMITTED_OUT, trigger)]
 
 
 def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -63,20 +66,21 @@ def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
-                            trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS):
+                            trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS,
+                            width_ms: int = WIDTH_MS):
     """First stage: append each delivered receipt joined to its correlated submission.
 
     The callbacks stream is opened once and feeds both the submission and
     the delivery side.
     """
     cb = callbacks.read(spark, "callbacks")
-    s = correlated_stream(spark, cb, messages, join_grace_ms).select(
+    s = correlated_stream(spark, cb, messages, join_grace_ms, width_ms).select(
         F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), "c_partition", "c_offset", "m_partition",
         "m_offset", F.col("message.from").alias("from"), F.col("message.country").alias("country"))
     d = records_within(filter_status(cb, DELIVERED), join_grace_ms).select(
         F.col("key").alias("d_key"), F.col("ts").alias("d_ts"), F.col("partition").alias("d_partition"),
         F.col("offset").alias("d_offset"))
-    j = d.join(s, (F.col("d_key") == F.col("s_key")) & _within("d_ts", "s_ts"))
+    j = d.join(s, (F.col("d_key") == F.col("s_key")) & _within("d_ts", "s_ts", width_ms))
     out = metered(j.select("d_ts", "s_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition",
                            "m_offset", "from", "country"), "delivered-join")
     return [start_file_sink(out, out_dir, JOINED_OUT, trigger)]

@@ -11,16 +11,15 @@ from msgflow.functions.instants import format_instant
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER
 from msgflow.sources.sinks import keyed_records, read_newest, write_batch
-from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
+from msgflow.sources.tables import RECORD_ID, distinct_records
+from msgflow.streaming.common import StreamInput, metered, start_batch_table, start_file_sink
 
 LATEST = "latest_inbound"
 MOLATEST = "molatest"
 REJECTS = "inbound_rejects"
-DEFAULT_DEDUP_MS = 7 * 86_400_000
 
 
-def start_latest_inbound(spark: SparkSession, src: StreamInput, out_dir: str, trigger: dict | None = None,
-                         dedup_ms: int = DEFAULT_DEDUP_MS):
+def start_latest_inbound(spark: SparkSession, src: StreamInput, out_dir: str, trigger: dict | None = None):
     """Start the latest-inbound stream: keyed table updates, molatest records, and rejects.
 
     The aggregation state holds one row per pair.  Last arrival is a
@@ -43,12 +42,16 @@ def start_latest_inbound(spark: SparkSession, src: StreamInput, out_dir: str, tr
         rows.unpersist()
 
     q1 = start_batch_table(latest, out_dir, LATEST, publish, trigger)
-    rejects = (records_within(ib.where(F.col("receivedAt").isNull()), dedup_ms)
-               .withColumn("reason", F.lit("missing_received_at")))
+    rejects = ib.where(F.col("receivedAt").isNull()).withColumn("reason", F.lit("missing_received_at"))
     q2 = start_file_sink(rejects, out_dir, REJECTS, trigger)
     return [q1, q2]
 
 
+def rejected(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The inbound records without a receive time so far, each once."""
+    return distinct_records(spark.read.parquet(os.path.join(out_dir, REJECTS)), RECORD_ID)
+
+
 def published_latest(spark: SparkSession, out_dir: str) -> DataFrame:
     """The published latest-inbound table: newest row per (from, to)."""
     return read_newest(spark, os.path.join(out_dir, LATEST), ["from", "to"]).select(

@@ -9,26 +9,23 @@ from pyspark.sql import functions as F
 
 from msgflow.plans.landing import TOPIC_TABLES
 from msgflow.sources import codec
-from msgflow.sources.sinks import write_batch
+from msgflow.sources.sinks import read_batches, write_batch
 from msgflow.sources.tables import RAW_RECORD_ID, RECORD_ID, distinct_records
-from msgflow.streaming.common import records_within, start_batch_table
+from msgflow.streaming.common import start_batch_table
 
 REJECTS = "rejects"
-DEFAULT_DEDUP_MS = 7 * 86_400_000
 
 
-def start_land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, trigger: dict | None = None,
-                           dedup_ms: int = DEFAULT_DEDUP_MS):
+def start_land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, trigger: dict | None = None):
     """Decode a stream of raw records into one table per topic plus a rejects table.
 
     ``raw`` has the raw-record shape (a landed folder read as a stream, or
-    ``sources.kafka.read_kafka``).  Replayed copies of a record are dropped
-    within ``dedup_ms``; every micro-batch writes under its batch id in each
-    table once (``write_batch``), so a replayed batch adds no rows.
+    ``sources.kafka.read_kafka``).  Every micro-batch writes under its batch
+    id in each table once (``write_batch``), so a replayed batch adds no
+    rows.  No record is too late; replayed copies collapse in ``landed``.
     """
     topics = list(TOPIC_TABLES)
-    recs = records_within(raw.where(F.col("topic").isin(*topics)), dedup_ms, ids=("topic", "partition", "offset"))
-    classified = codec.classify(recs, topics)
+    classified = codec.classify(raw.where(F.col("topic").isin(*topics)), topics)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -46,6 +43,6 @@ def start_land_raw_records(spark: SparkSession, raw: DataFrame, out_dir: str, tr
 
 
 def landed(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """A landed table, one row per record (copies left by a failed batch attempt collapse)."""
+    """A landed table, one row per record (replayed copies collapse)."""
     ids = RAW_RECORD_ID if table == REJECTS else RECORD_ID
-    return distinct_records(spark.read.parquet(os.path.join(out_dir, table)).drop("batch_id"), ids)
+    return distinct_records(read_batches(spark, os.path.join(out_dir, table)).drop("batch_id"), ids)

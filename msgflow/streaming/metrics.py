@@ -12,9 +12,9 @@ from msgflow.streaming import correlation
 from msgflow.streaming.common import StreamInput, records_within, start_batch_table
 
 RATES = "event_rates"
-# Default grace: a year, so that a replay of a whole history is counted
-# exactly; shorten it to bound the state on a live stream.
-DEFAULT_GRACE_MS = 365 * 86_400_000
+# Default grace: a week; lengthen it to count a replay of a longer history
+# exactly, shorten it to keep less state on a live stream.
+DEFAULT_GRACE_MS = 7 * 86_400_000
 
 
 def _joined_rows(spark: SparkSession, joins_dir: str, name: str, ts: str) -> DataFrame:

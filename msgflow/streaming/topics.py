@@ -1,4 +1,4 @@
-"""Streaming read of a landed topic into a de-duplicated record table."""
+"""Streaming read of a landed topic into a record table."""
 
 from __future__ import annotations
 
@@ -6,22 +6,23 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from msgflow.streaming.common import StreamInput, records_within, start_file_sink
-
-DEFAULT_DEDUP_MS = 7 * 86_400_000
+from msgflow.sources.tables import RECORD_ID, distinct_records
+from msgflow.streaming.common import StreamInput, start_file_sink
 
 
 def start_read_topic(spark: SparkSession, src: StreamInput, out_dir: str, table: str = "callbacks",
-                     trigger: dict | None = None, dedup_ms: int = DEFAULT_DEDUP_MS):
-    """Copy a topic's landed files into ``out_dir/<table>``, one row per log record.
+                     trigger: dict | None = None):
+    """Append a topic's landed records to ``out_dir/<table>``, however late they come.
 
-    The declared schema is enforced at the source; replayed copies are
-    dropped within ``dedup_ms`` of the newest record; the checkpoint records
+    The declared schema is enforced at the source; the checkpoint records
     which files were read, so a restart neither skips nor repeats a file.
+    Replayed copies are appended too: telling them apart while streaming
+    would take state for all history, or a cut that loses late records.
+    ``read_records`` collapses them.
     """
-    recs = records_within(src.read(spark, table), dedup_ms)
-    return [start_file_sink(recs, out_dir, table, trigger)]
+    return [start_file_sink(src.read(spark, table), out_dir, table, trigger)]
 
 
 def read_records(spark: SparkSession, out_dir: str, table: str = "callbacks") -> DataFrame:
-    return spark.read.parquet(os.path.join(out_dir, table))
+    """One row per log record of what has been copied so far."""
+    return distinct_records(spark.read.parquet(os.path.join(out_dir, table)), RECORD_ID)

@@ -11,7 +11,7 @@ from msgflow.functions.days import utc_day_start_ms
 from msgflow.functions.keys import compose_key
 from msgflow.operators.filters import DELIVERED, filter_status
 from msgflow.sources.sinks import read_newest, write_batch
-from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
+from msgflow.streaming.common import StreamInput, interval, metered, start_batch_table, start_file_sink
 
 FINAL = "mt-country"
 VOLUMES = "volumes"
@@ -23,8 +23,15 @@ DEFAULT_GRACE_MS = 100
 DEFAULT_PUBLISH_GRACE_MS = 7 * 86_400_000
 
 
-def _daily(df: DataFrame) -> DataFrame:
-    return (df.groupBy(F.window("ts", "1 day"), "from", "to").count()
+def _daily(deliveries: DataFrame, grace_ms: int) -> DataFrame:
+    """Deliveries per day and pair, each log record once.
+
+    Records are told apart within their day, so both the records seen and the
+    counts are kept until the watermark passes the day's end, and a delivery
+    counts for as long as its day is open.
+    """
+    d = deliveries.withWatermark("ts", interval(grace_ms)).withColumn("window", F.window("ts", "1 day"))
+    return (d.dropDuplicates(["partition", "offset", "window"]).groupBy("window", "from", "to").count()
             .select(F.unix_millis("window.start").alias("start"), F.unix_millis("window.end").alias("end"),
                     "from", "to", "count"))
 
@@ -37,8 +44,8 @@ def start_daily_volume_final(spark: SparkSession, src: StreamInput, out_dir: str
     emitted when the watermark passes its end, and later rows for it are
     dropped as late.
     """
-    d = records_within(filter_status(src.read(spark, "callbacks"), DELIVERED), grace_ms)
-    out = _daily(d).select(compose_key("from", "to").alias("key"), "start", "end", "from", "to", "count")
+    d = filter_status(src.read(spark, "callbacks"), DELIVERED)
+    out = _daily(d, grace_ms).select(compose_key("from", "to").alias("key"), "start", "end", "from", "to", "count")
     return [start_file_sink(metered(out, "aggregatedBySender"), out_dir, FINAL, trigger)]
 
 
@@ -49,12 +56,12 @@ def final_volumes(spark: SparkSession, out_dir: str) -> DataFrame:
 def start_materialize_volumes(spark: SparkSession, src: StreamInput, out_dir: str, trigger: dict | None = None,
                               grace_ms: int = DEFAULT_PUBLISH_GRACE_MS):
     """Publish running daily counts per pair: each micro-batch writes its changed rows under its id."""
-    d = records_within(filter_status(src.read(spark, "callbacks"), DELIVERED), grace_ms)
+    d = filter_status(src.read(spark, "callbacks"), DELIVERED)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, os.path.join(out_dir, VOLUMES), batch_id)
 
-    return [start_batch_table(_daily(d), out_dir, VOLUMES, publish, trigger)]
+    return [start_batch_table(_daily(d, grace_ms), out_dir, VOLUMES, publish, trigger)]
 
 
 def published_volumes(spark: SparkSession, out_dir: str) -> DataFrame:

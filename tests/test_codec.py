@@ -20,7 +20,7 @@ FIELDS = {
     "messages": ["id", "from", "to", "price", "cost", "country"],
     "messages-mo": ["id", "from", "to", "country", "receivedAt"],
 }
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z$")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})T(\d{2}:\d{2}:\d{2})(?:\.(\d{1,9}))?Z")
 EPOCH = re.compile(r"^-?\d+(\.\d{1,9})?$")
 UTC = dt.timezone.utc
 
@@ -28,7 +28,7 @@ UTC = dt.timezone.utc
 def py_instant(v):
     """Instant in epoch microseconds, or None when invalid."""
     if isinstance(v, str):
-        m = ISO.match(v)
+        m = ISO.fullmatch(v)
         if not m:
             return None
         try:
@@ -183,3 +183,20 @@ def test_encode_then_decode_round_trip(spark, odd_dir):
     assert rows(back) == rows(cb)
     rejected = codec.decode_topic(raw, "callbacks")[1]
     assert {r["reason"] for r in rejected.collect()} <= {"null_type"}
+
+
+def test_only_one_whole_object_decodes(spark):
+    # Made-up records: trailing text, a second value, and times that only look right.
+    good = '{"type":"delivered","receivedAt":"2024-01-01T00:00:00Z"}'
+    cases = {good: None, f" {good}\n": None, good + "}": "malformed", good + ' {"x":1}': "malformed", good + " xyz }": "malformed",
+             good + "," + good: "malformed", good + "],[" + good: "malformed",
+             good.replace("00Z", "00Z\\n"): "bad_timestamp", good.replace("00Z", "00.5Z\\n"): "bad_timestamp",
+             '{"type":"delivered","receivedAt":1704067200000000000}': None,
+             '{"type":"delivered","receivedAt":99999999999999999999}': "bad_timestamp"}
+    rows = [("k", v, "callbacks", 0, i, dt.datetime(2024, 1, 1)) for i, v in enumerate(cases)]
+    raw = spark.createDataFrame(rows, "key string, value string, topic string, partition int, offset long, ts timestamp")
+    got = {r["offset"]: r["reason"] for r in codec.reject_records(raw).collect()}
+    want = {i: r for i, r in enumerate(cases.values()) if r}
+    # Epoch nanoseconds do not fit an instant.
+    assert got == want | {9: "bad_timestamp"}
+    assert sum(r["rejected"] for r in codec.rejects_by_reason(raw).collect()) == len(got)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from msgflow import jobs
 from msgflow.plans import correlation, inbound, lifecycle, volume
-from msgflow.sources.sinks import read_newest, write_batch
+from msgflow.sources.sinks import read_batches, read_newest, write_batch
 from msgflow.sources.tables import load_table
 from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
 from msgflow.streaming import volume as s_volume
@@ -83,7 +83,7 @@ def test_latest_inbound_stream_equals_batch(spark, sf001, feeds, tmp_path):
     out = str(tmp_path / "out")
     run_in_two_halves(f, lambda: s_inbound.start_latest_inbound(spark, f["inbound"][0], out))
     same(s_inbound.published_latest(spark, out), inbound.latest_inbound(load_table(spark, sf001, "inbound")))
-    rejects = spark.read.parquet(os.path.join(out, s_inbound.REJECTS))
+    rejects = s_inbound.rejected(spark, out)
     want = load_table(spark, sf001, "inbound").where(F.col("receivedAt").isNull()).select("partition", "offset")
     assert rejects.select("partition", "offset").distinct().count() == want.distinct().count()
     assert rejects.count() == rejects.select("partition", "offset").distinct().count()
@@ -140,7 +140,11 @@ def test_replayed_batch_is_written_once(spark, tmp_path):
     write_batch(spark.createDataFrame([("a", 5)], "k string, v long"), path, 1)
     got = {r["k"]: r["v"] for r in read_newest(spark, path, ["k"]).collect()}
     assert got == {"a": 5, "b": 2}
-    assert spark.read.parquet(path).count() == 3
+    assert read_batches(spark, path).count() == 3
+    # What a crashed attempt left without a marker is never read.
+    a.write.parquet(os.path.join(path, "batch_id=2", "attempt=crashed"))
+    write_batch(a, path, 2)
+    assert read_batches(spark, path).count() == 5
 
 
 def test_write_topic_records(spark, sf001, tmp_path):
@@ -225,3 +229,49 @@ def test_kafka_shaped_rows_decode_like_landed_ones(spark):
     g = good.collect()
     assert [(r["offset"], r["externalId"], r["type"]) for r in g] == [(7, "e-1", "delivered")]
     assert [r["reason"] for r in bad.collect()] == ["malformed"]
+
+
+@pytest.fixture()
+def by_partition(sf001, tmp_path):
+    """Tables as folders with a file per log partition, newest partition first, one file per trigger."""
+    def make(table):
+        folder = tmp_path / "tables" / f"{table}.parquet"
+        folder.mkdir(parents=True)
+        t = pq.read_table(os.path.join(sf001, f"{table}.parquet"))
+        now = time.time()
+        for i in sorted(set(t["partition"].to_pylist()), reverse=True):
+            path = str(folder / f"part-{i:03d}.parquet")
+            pq.write_table(t.filter(pc.equal(t["partition"], i)), path)
+            os.utime(path, (now - i, now - i))
+        return common.table_input(str(tmp_path / "tables"), table, 1)
+    return make
+
+
+def test_no_record_is_too_late(spark, sf001, by_partition, tmp_path):
+    from msgflow.streaming import topics
+    common.await_all(topics.start_read_topic(spark, by_partition("callbacks"), str(tmp_path / "a")))
+    same(topics.read_records(spark, str(tmp_path / "a")), jobs.read_topic(spark, sf001))
+    common.await_all(s_life.start_expand_lifecycle(spark, by_partition("messages"), str(tmp_path / "b")))
+    same(s_life.expanded(spark, str(tmp_path / "b")), lifecycle.expand_lifecycle(load_table(spark, sf001, "messages")))
+
+
+def test_late_delivery_counts_while_its_day_is_open(spark, tmp_path):
+    # Made-up receipts: the second file's delivery is an hour behind the stream, its day still open.
+    row = lambda ts, offset: ("k", dt.datetime.fromisoformat(ts), 0, offset, None, "k", "delivered", "S", "+1", None)
+    schema = load_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "callbacks").schema
+    folder = str(tmp_path / "in")
+    for i, ts in enumerate(["2024-03-01T12:00:00+00:00", "2024-03-01T11:00:00+00:00", "2024-03-03T00:00:00+00:00"]):
+        spark.createDataFrame([row(ts, i)], schema).coalesce(1).write.mode("append").parquet(folder)
+        common.await_all(s_volume.start_daily_volume_final(
+            spark, common.StreamInput(folder, "*.parquet", 1), str(tmp_path / "out")))
+    assert [r["count"] for r in s_volume.final_volumes(spark, str(tmp_path / "out")).collect()] == [2]
+
+
+def test_published_logs_hold_the_returned_rows(spark, sf001, tmp_path):
+    for job, log in ((jobs.latest_inbound, "molatest"), (jobs.daily_volume_final, "mt-country"),
+                     (jobs.correlate_submissions, "submitted"), (jobs.minute_deliveries, "agg-recipient-country"),
+                     (jobs.expand_lifecycle, "callbacks")):
+        out = str(tmp_path / log)
+        rows = job(spark, sf001, out_dir=out)
+        records = spark.read.parquet(os.path.join(out, log))
+        assert records.columns == ["key", "value"] and records.count() == rows.count() > 0
