@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from msgflow.session import materialize
+
 LEVELS = ("domain", "lang", "source")
 MAX_EPOCHS = 4
 #: Without given weights, a node weighs its tokens to this power, so small sources gain on large ones.
@@ -86,7 +88,10 @@ def mix(docs: DataFrame, domain: Column | None = None, budget: float | None = No
     leaves = rows.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     leaves = leaf_budgets(leaves, budget, weights, max_epochs).select(
         *LEVELS, F.floor(F.col("budget") / F.col("tokens") + 1e-9).alias("passes"), "budget", F.col("tokens").alias("size"))
-    leaves = leaves.withColumn("rest", F.greatest(F.col("budget") - F.col("passes") * F.col("size"), F.lit(0.0)))
+    # Written tables have a known size, so Spark broadcasts them as long as they are small, and the
+    # documents need not be dealt out by leaf.
+    leaves = materialize(leaves.withColumn(
+        "rest", F.greatest(F.col("budget") - F.col("passes") * F.col("size"), F.lit(0.0))), "leaves")
 
     place = F.xxhash64(F.lit(seed), F.col("passes"), F.col("id"))
     dealt = rows.join(leaves.select(*LEVELS, "passes", "rest"), list(LEVELS)).withColumn("place", place).withColumn(
@@ -96,7 +101,8 @@ def mix(docs: DataFrame, domain: Column | None = None, budget: float | None = No
     parts = parts.withColumn("ahead", F.sum("held").over(order) - F.col("held"))
     # The part in which the leaf's budget ends, and what is left of it there.
     ends = parts.where("ahead + held > rest").groupBy(*LEVELS).agg(F.min(F.struct("part", "ahead")).alias("end"))
-    dealt = dealt.join(ends.select(*LEVELS, F.col("end.part").alias("last"), F.col("end.ahead").alias("ahead")), list(LEVELS), "left")
+    ends = materialize(ends.select(*LEVELS, F.col("end.part").alias("last"), F.col("end.ahead").alias("ahead")), "ends")
+    dealt = dealt.join(ends, list(LEVELS), "left")
     last = dealt.where("part = last")
     order = Window.partitionBy(*LEVELS).orderBy("place", "id").rowsBetween(Window.unboundedPreceding, 0)
     last = last.withColumn("times", F.col("passes") + (F.col("ahead") + F.sum("tokens").over(order) <= F.col("rest")).cast("long"))
