@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgflow.llm.tokens import encoder, tokenizer_file, with_end
+from msgflow.llm.tokens import SLICE_BYTES, encoder, tokenizer_file, with_end
 from msgflow.llm.words import text_slices
 
 LENGTH = 2048
@@ -121,7 +121,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, id_column: str
         n = 0
         for batch in batches:
             ids = batch.column(0).to_pylist()
-            for at, texts in text_slices(batch.column(1)):
+            for at, texts in text_slices(batch.column(1), SLICE_BYTES):
                 held.append(with_end(*encode.encode(texts), end_id))
                 names += ids[at:at + len(texts)]
                 n += len(held[-1][0])

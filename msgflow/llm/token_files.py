@@ -22,7 +22,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from msgflow.llm.tokens import encoder, tokenizer_file, with_end
+from msgflow.llm.tokens import SLICE_BYTES, encoder, tokenizer_file, with_end
 from msgflow.llm.words import text_slices
 from msgflow.session import shared_dir
 
@@ -134,7 +134,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
             writer = TokenFileWriter(out, wide)
             for batch in batches:
                 ids = batch.column(0).to_pylist()
-                for at, texts in text_slices(batch.column(1)):
+                for at, texts in text_slices(batch.column(1), SLICE_BYTES):
                     tokens, counts = with_end(*encode.encode(texts), end_id)
                     for i, part in enumerate(np.split(tokens, np.cumsum(counts)[:-1])):
                         writer.add(ids[at + i], part)

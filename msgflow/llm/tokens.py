@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Words whose ids a Python worker remembers; it starts anew when there are more.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
+#: Text to encode at once; more of it shares the look-up of known words.
+SLICE_BYTES = 1 << 23
 
 _ENCODERS: dict[str, "Encoder"] = {}
 
@@ -22,6 +25,8 @@ def tokenizer_file(path: str | None = None, name: str = "word_bpe_49k.json") ->
 def encoder(path: str) -> Encoder:
     """The worker's encoder for a tokenizer file; it keeps what it has learnt between tasks."""
     if path not in _ENCODERS:
+        # A task has one core; threads of the tokenizer's own would fight over it.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         _ENCODERS[path] = Encoder(path)
     return _ENCODERS[path]
 
@@ -37,12 +42,32 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.by_word = self._ids(["a b\n c"])[0] == b"".join(self._ids(["a", "b", "c"]))
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in
-                self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.by_word = self._same("a b\n c", ["a", "b", "c"])
+        self.folds = self._same("THE Ab", ["the ab"])
+        self.parts_stops = self._same("the. ab, re.", ["the", ".", "ab", ",", "re", "."])
+        vocabulary = self.tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _same(self, text: str, parts: list[str]) -> bool:
+        return np.array_equal(self._ids([text])[0], self._ids(parts)[0])
+
+    def _forget(self) -> None:
+        """Start with the two stops alone; ``ends[i]:ends[i + 1]`` are the ids of word i in ``table``."""
+        self.known = pa.array([".", ","])
+        self.table, counts = self._ids(self.known.to_pylist())
+        self.ends = np.concatenate([[0], np.cumsum(counts)])
+
+    def _ids(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
+
+    def _letter_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters alone.  Many go in one text, as ids that close a word tell them apart."""
+        ids = self._ids([" ".join(words[i:i + 256]) for i in range(0, len(words), 256)])[0]
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._ids(words)
 
     def sentence_ends(self) -> np.ndarray:
         """For each id, whether it is punctuation that can end a sentence."""
@@ -55,46 +80,51 @@ class Encoder:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the non-null texts one after another, and how many each text has."""
         if not self.by_word:
-            ids = self._ids(texts.to_pylist())
-            return np.frombuffer(b"".join(ids), np.uint32), np.array([len(x) // 4 for x in ids], np.int64)
+            return self._ids(texts.to_pylist())
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
-        ids = self._words(words.dictionary)
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-        table, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(lengths) - lengths
+        table, lengths = self._words(words.dictionary)
         index = words.indices.to_numpy()
-        each = lengths[index]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        flat = table[np.repeat(starts[index] - ends[:-1], each) + np.arange(ends[-1])]
+        flat = _gather(table, (np.cumsum(lengths) - lengths)[index], lengths[index])
+        ends = np.concatenate([[0], np.cumsum(lengths[index])])
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         return flat, np.diff(ends[offsets])
 
-    def _words(self, words: pa.Array) -> list[bytes]:
-        """Ids of words.  Case is folded first, and a final full stop or comma encoded apart, where
-        that leaves the ids as they are; both make for fewer distinct words."""
-        plain = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words)) if self._folds() else words
-        plain = plain.to_pylist()
+    def _words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words.  Case is folded first, and a full stop or comma after letters encoded
+        apart, where that leaves the ids as they are; both make for fewer distinct words."""
+        if self.folds:
+            words = pc.if_else(pc.match_substring(words, "<|"), words, pc.ascii_lower(words))
+        stops = np.zeros(len(words), bool)
+        if self.parts_stops:
+            core, last = pc.utf8_slice_codeunits(words, 0, -1), pc.utf8_slice_codeunits(words, -1)
+            stop = pc.fill_null(pc.index_in(last, value_set=self.known.slice(0, 2)), -1).to_numpy()
+            stops = pc.ascii_is_alpha(core).to_numpy(zero_copy_only=False) & (stop >= 0)
+            words = pc.if_else(pa.array(stops), core, words)
         if len(self.known) > KNOWN_WORDS:
-            self.known = {"": b""}
-        known = self.known
-        new = {}
-        for word in plain:
-            if word not in known:
-                core = word[:-1]
-                if word[-1] in ".," and core.isalpha():
-                    new[word[-1]] = None
-                    if core not in known:
-                        new[core] = None
-                else:
-                    new[word] = None
-        new = [w for w in new if w not in known]
-        known.update(zip(new, self._ids(new), strict=True))
-        return [known[w] if w in known else known[w[:-1]] + known[w[-1]] for w in plain]
-
-    def _folds(self) -> bool:
-        if not hasattr(self, "folds"):
-            self.folds = self._ids(["THE Ab"]) == self._ids(["the ab"])
-        return self.folds
+            self._forget()
+        at = pc.index_in(words, value_set=self.known)
+        if at.null_count:
+            new = words.filter(at.is_null()).unique()
+            letters = pc.ascii_is_alpha(new)
+            new = [new.filter(letters), new.filter(pc.invert(letters))]
+            ids, counts = zip(self._letter_ids(new[0].to_pylist()), self._ids(new[1].to_pylist()), strict=True)
+            added = pc.add(pc.index_in(words, value_set=pa.concat_arrays(new)), len(self.known))
+            at = pc.coalesce(at, added)
+            self.known, self.table = pa.concat_arrays([self.known, *new]), np.concatenate([self.table, *ids])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
+        at = at.to_numpy()
+        counts = self.ends[at + 1] - self.ends[at]
+        ids = _gather(self.table, self.ends[at], counts)
+        if stops.any():
+            ids = np.insert(ids, np.cumsum(counts)[stops], self.table[self.ends[stop[stops]]])
+        return ids, counts + stops
+
+
+def _gather(table: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The runs of ``counts`` values from ``starts`` in ``table``, one after another."""
+    ends = np.cumsum(counts)
+    return table[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 def with_end(ids: np.ndarray, counts: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
