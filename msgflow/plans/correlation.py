@@ -109,6 +109,17 @@ def minute_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     return c.select(compose_key("from", "country").alias("key"), "start", "end", "country", "from", "count")
 
 
+def _look_up_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``_seen`` where ``keys`` holds their key.
+
+    Rows without a key match nothing; a second join column deals them out by
+    their place in the log, so they don't all meet in one partition.
+    """
+    spread = F.when(F.col("key").isNull(), F.xxhash64("partition", "offset")).otherwise(F.xxhash64("key"))
+    seen = keys.distinct().select("key", F.xxhash64("key").alias("_spread"), F.lit(True).alias("_seen"))
+    return rows.withColumn("_spread", spread).join(seen, ["key", "_spread"], "left")
+
+
 def orphan_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Delivered receipts with no correlated submission within five hours.
 
@@ -121,8 +132,7 @@ def orphan_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     s = materialize(_submission_side(callbacks, messages, FIVE_HOURS_MS).select("s_key", "s_ms"),
                     "correlated_submissions")
     orphans = interval_join(d, s, left_key="key", right_key="s_key", left_ms="d_ms", right_ms="s_ms", how="left_anti")
-    keys = s.select(F.col("s_key").alias("key")).distinct().withColumn("_seen", F.lit(True))
-    return (orphans.join(keys, "key", "left")
+    return (_look_up_keys(orphans, s.select(F.col("s_key").alias("key")))
             .select("partition", "offset", "key", "ts", "from", "to",
                     F.when(F.col("_seen"), F.lit("outside_window")).otherwise(F.lit("no_submission")).alias("reason")))
 
@@ -134,8 +144,7 @@ def unmatched_submissions(callbacks: DataFrame, messages: DataFrame) -> DataFram
     m = records(messages, "key", "ts", "partition", "offset").select(
         F.col("key").alias("m_key"), F.unix_millis("ts").alias("m_ms"))
     lost = interval_join(c, m, left_key="key", right_key="m_key", left_ms="c_ms", right_ms="m_ms", how="left_anti")
-    keys = m.select(F.col("m_key").alias("key")).distinct().withColumn("_seen", F.lit(True))
-    return (lost.join(keys, "key", "left")
+    return (_look_up_keys(lost, m.select(F.col("m_key").alias("key")))
             .select("partition", "offset", "key", "ts", F.col("externalId").alias("external_id"),
                     F.when(F.col("_seen"), F.lit("outside_window")).otherwise(F.lit("no_message")).alias("reason")))
 

@@ -43,29 +43,38 @@ TOPIC_KEYS = {
 }
 
 
-def write_topic(df: DataFrame, path: str, topic: str, value_cols: list[str] | None = None,
-                fmt: str = "parquet") -> None:
+def kafka_options(topic: str, options: dict[str, str] | None) -> dict[str, str]:
+    """Options of a Kafka writer: the caller's own, which must name the servers, and the topic."""
+    if not (options or {}).get("kafka.bootstrap.servers"):
+        raise ValueError("writing to Kafka needs the option kafka.bootstrap.servers")
+    return {**options, "topic": topic}
+
+
+def write_topic(df: DataFrame, path: str | None, topic: str, value_cols: list[str] | None = None,
+                fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     """Write a batch of result records to an output log folder (or a Kafka topic).
 
-    With ``fmt='kafka'`` the records go to a broker (needs the Kafka
-    connector on the classpath and ``kafka.bootstrap.servers`` among the
-    options of the session); otherwise they land as files in ``path``.
+    With ``fmt='kafka'`` the records go to the broker that ``options`` names
+    (this needs the Kafka connector on the classpath); otherwise they land
+    as files in ``path``.
     """
     cols = value_cols or [c for c in df.columns if c != "key"]
     recs = keyed_records(df, TOPIC_KEYS[topic](df), cols)
     if fmt == "kafka":
-        recs.write.format("kafka").option("topic", topic).save()
+        recs.write.format("kafka").options(**kafka_options(topic, options)).save()
     else:
         recs.write.mode("append").parquet(os.path.join(path, topic))
 
 
-def write_topic_stream(df: DataFrame, path: str, topic: str, checkpoint: str, value_cols: list[str] | None = None,
-                       output_mode: str = "append", trigger: dict | None = None):
-    """Start a streaming query writing keyed records to an output log folder, checkpointed."""
+def write_topic_stream(df: DataFrame, path: str | None, topic: str, checkpoint: str, value_cols: list[str] | None = None,
+                       output_mode: str = "append", trigger: dict | None = None, fmt: str = "parquet",
+                       options: dict[str, str] | None = None):
+    """Start a streaming query writing keyed records to an output log, checkpointed; see ``write_topic``."""
     cols = value_cols or [c for c in df.columns if c != "key"]
     recs = keyed_records(df, TOPIC_KEYS[topic](df), cols)
     from msgflow.streaming.common import state_partitions
-    w = (recs.writeStream.format("parquet").option("path", os.path.join(path, topic))
+    target = kafka_options(topic, options) if fmt == "kafka" else {"path": os.path.join(path, topic)}
+    w = (recs.writeStream.format(fmt).options(**target)
          .option("checkpointLocation", checkpoint).outputMode(output_mode))
     with state_partitions(df.sparkSession):
         return w.trigger(**(trigger or {"availableNow": True})).start()
@@ -139,7 +148,7 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, keys: list
     return write_versioned(spark, merged, path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Write one micro-batch's rows under its batch id, once.
 
     Every attempt writes a folder of its own, and a marker names the attempt
@@ -152,19 +161,22 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     if _committed(spark, marker):
         return
     attempt = uuid.uuid4().hex
-    df.write.parquet(os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}"))
+    df.write.partitionBy(*partition_by).parquet(os.path.join(path, f"batch_id={batch_id}", f"attempt={attempt}"))
     spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(marker)
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all committed micro-batches, with ``batch_id``."""
+def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of all committed micro-batches, with ``batch_id``.
+
+    A table written with ``partition_by`` needs its ``schema``, for its empty batches leave no file to take it from.
+    """
     done = spark.read.text(f"{path}-commits").select(F.col("value").alias("attempt"))
-    t = spark.read.parquet(path)
+    t = (spark.read.schema(f"{schema}, batch_id long, attempt string") if schema else spark.read).parquet(path)
     return t.join(done, "attempt", "left_semi").drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
-def read_newest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_newest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """View of a batch-keyed table: the row with the highest batch id per key."""
-    t = read_batches(spark, path)
+    t = read_batches(spark, path, schema)
     newest = F.max_by(F.struct(*[c for c in t.columns if c not in keys and c != "batch_id"]), F.col("batch_id"))
     return t.groupBy(*keys).agg(newest.alias("_r")).select(*keys, "_r.*")

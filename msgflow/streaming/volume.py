@@ -17,6 +17,7 @@ FINAL = "mt-country"
 VOLUMES = "volumes"
 ENRICHED = "enriched_callbacks"
 ANSWERS = "volume_answers"
+VOLUME_SCHEMA = "start long, end long, from string, to string, count long"
 DEFAULT_GRACE_MS = 100
 # Grace for the published running counts: long enough that no delivery of
 # a still-retained day is ignored.
@@ -59,27 +60,33 @@ def start_materialize_volumes(spark: SparkSession, src: StreamInput, out_dir: st
     d = filter_status(src.read(spark, "callbacks"), DELIVERED)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(out_dir, VOLUMES), batch_id)
+        write_batch(batch, os.path.join(out_dir, VOLUMES), batch_id, partition_by=("start",))
 
     return [start_batch_table(_daily(d, grace_ms), out_dir, VOLUMES, publish, trigger)]
 
 
 def published_volumes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The lookup table: newest count per (from, to, start)."""
-    return read_newest(spark, os.path.join(out_dir, VOLUMES), ["from", "to", "start"]).select(
+    return read_newest(spark, os.path.join(out_dir, VOLUMES), ["from", "to", "start"], VOLUME_SCHEMA).select(
         "start", "end", "from", "to", "count")
 
 
+def _volumes_for(spark: SparkSession, volumes_dir: str, batch: DataFrame, day: str) -> DataFrame:
+    """The published counts from the first to the last day of a micro-batch; other days' folders are not read."""
+    first, last = batch.agg(F.min(day), F.max(day)).first()
+    return published_volumes(spark, volumes_dir).where(F.col("start").between(F.lit(first), F.lit(last)))
+
+
 def start_enrich_with_volume(spark: SparkSession, src: StreamInput, volumes_dir: str, out_dir: str,
                              trigger: dict | None = None):
     """Each callback looks up its pair's count for its UTC day in the latest published table."""
     cb = src.read(spark, "callbacks")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = published_volumes(spark, volumes_dir).select(
+        b = batch.withColumn("_day", utc_day_start_ms("ts"))
+        table = _volumes_for(spark, volumes_dir, b, "_day").select(
             F.col("from").alias("_f"), F.col("to").alias("_t"), F.col("start").alias("_s"),
             F.col("count").alias("volume"))
-        b = batch.withColumn("_day", utc_day_start_ms("ts"))
         cond = [F.col("from").eqNullSafe(F.col("_f")), F.col("to").eqNullSafe(F.col("_t")), F.col("_day") == F.col("_s")]
         j = b.join(table, cond, "left")
         write_batch(j.select("partition", "offset", "from", "to", "type", "ts", "volume"),
@@ -94,8 +101,8 @@ def start_volume_check(spark: SparkSession, src: StreamInput, volumes_dir: str,
     req = src.read(spark, "lookup_requests").where(F.col("kind") == "volume-check")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        table = published_volumes(spark, volumes_dir)
         b = batch.withColumn("start", utc_day_start_ms("as_of"))
+        table = _volumes_for(spark, volumes_dir, b, "start")
         j = b.join(table.select("from", "to", "start", F.col("count").alias("volume")),
                    ["from", "to", "start"], "left")
         write_batch(j.select("request_id", "from", "to", "as_of", "volume"), os.path.join(out_dir, ANSWERS), batch_id)

@@ -119,3 +119,10 @@ def test_materialize_writes_a_new_folder_each_time(spark):
     one, two = materialize(df, "squares"), materialize(df, "squares")
     assert one.inputFiles() and set(one.inputFiles()).isdisjoint(two.inputFiles())
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, two.collect())) == [(i, i * i) for i in range(5)]
+
+
+def test_kafka_output_needs_servers():
+    servers = {"kafka.bootstrap.servers": "broker:9092", "kafka.acks": "all"}
+    assert sinks.kafka_options("submitted", servers) == {**servers, "topic": "submitted"}
+    with pytest.raises(ValueError, match="bootstrap"):
+        sinks.kafka_options("submitted", None)

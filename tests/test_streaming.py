@@ -275,3 +275,21 @@ def test_published_logs_hold_the_returned_rows(spark, sf001, tmp_path):
         rows = job(spark, sf001, out_dir=out)
         records = spark.read.parquet(os.path.join(out, log))
         assert records.columns == ["key", "value"] and records.count() == rows.count() > 0
+
+
+def test_lookup_streams_answer_from_the_published_days(spark, sf001, tmp_path):
+    counts = {(r["from"], r["to"], r["start"]): r["count"]
+              for r in volume.daily_volume(load_table(spark, sf001, "callbacks")).collect()}
+    day = F.floor(F.unix_millis("ts") / 86_400_000) * 86_400_000
+    rows = jobs.enrich_with_volume_stream(spark, sf001, str(tmp_path / "enriched")).withColumn("day", day).collect()
+    assert rows and all(r["volume"] == counts.get((r["from"], r["to"], r["day"])) for r in rows)
+    answers = jobs.volume_check_stream(spark, sf001, str(tmp_path / "answers")).withColumnRenamed("as_of", "ts")
+    rows = answers.withColumn("day", day).collect()
+    assert any(r["volume"] for r in rows)
+    assert all(r["volume"] == counts.get((r["from"], r["to"], r["day"])) for r in rows)
+
+
+def test_published_volumes_may_hold_only_empty_batches(spark, tmp_path):
+    path = str(tmp_path / s_volume.VOLUMES)
+    write_batch(spark.createDataFrame([], s_volume.VOLUME_SCHEMA), path, 0, partition_by=("start",))
+    assert s_volume.published_volumes(spark, str(tmp_path)).count() == 0
