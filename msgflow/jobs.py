@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from msgflow.functions.days import zoned_day
 from msgflow.functions.instants import epoch_millis as _ms, format_instant as _iso, from_epoch_millis
 from msgflow.operators.filters import filter_status as _filter_status
-from msgflow.plans import correlation, documents, inbound as mo, landing, lifecycle, metrics, replies, reports, volume
+from msgflow.plans import audit, conversations, correlation, documents, inbound as mo, landing, lifecycle, metrics, publish
+from msgflow.plans import replies, reports, volume
 from msgflow.plans.common import records
 from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
@@ -210,6 +211,24 @@ def undelivered_by_status(spark, tables_dir):
     return correlation.undelivered_by_status(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
 
 
+def delivery_outages(spark, tables_dir, min_length: int = 3):
+    return correlation.delivery_outages(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"), min_length)
+
+
+def publish_results(spark, tables_dir, out_dir: str | None = None, broker: dict[str, str] | None = None):
+    """Publish all results to their output logs, and to the broker that ``broker`` names (Kafka writer options)."""
+    found = publish.result_records(*[_t(spark, tables_dir, n) for n in ("callbacks", "messages", "inbound")])
+    return sinks.publish_once(found, os.path.join(out_dir or _scratch(spark, "publish_results"), "results"), broker)
+
+
+def attribute_replies(spark, tables_dir):
+    return conversations.attribute_replies(_t(spark, tables_dir, "inbound"), _t(spark, tables_dir, "messages"))
+
+
+def conversation_sessions(spark, tables_dir, gap_ms: int = 86_400_000):
+    return conversations.conversation_sessions(_t(spark, tables_dir, "messages"), _t(spark, tables_dir, "inbound"), gap_ms)
+
+
 def reply_latency(spark, tables_dir):
     return replies.reply_latency(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "inbound"))
 
@@ -248,6 +267,16 @@ def sender_daily_totals(spark, tables_dir):
     return reports.sender_daily_totals(_t(spark, tables_dir, "callbacks"))
 
 
+def sender_statement(spark, tables_dir):
+    return reports.sender_statement(_t(spark, tables_dir, "messages"), _t(spark, tables_dir, "countries"))
+
+
+def topic_audit(spark, tables_dir):
+    """Copies, gaps and late records of every landed log partition."""
+    logs = {n: _t(spark, tables_dir, n) for n in ("messages", "callbacks", "inbound", "raw_records")}
+    return audit.topic_audit(logs, {"messages": "messages", "callbacks": "callbacks", "inbound": "messages-mo"})
+
+
 def approx_distinct_recipients(spark, tables_dir):
     return reports.approx_distinct_recipients(_t(spark, tables_dir, "callbacks"))
 

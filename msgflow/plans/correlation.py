@@ -20,7 +20,7 @@ from msgflow.operators.aggregates import ARRIVAL_ORDER, count_per_minute
 from msgflow.operators.filters import SUBMITTED, filter_status
 from msgflow.operators.joins import FIVE_HOURS_MS, broadcast_if_bounded, interval_join
 from msgflow.operators.running import running_aggregate
-from msgflow.plans.common import delivered, records
+from msgflow.plans.common import delivered, records, time_chunk
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 from msgflow.session import materialize
 from msgflow.sources.tables import distinct_records
@@ -221,18 +221,17 @@ def latency_summary(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     chunked running sum (one chunk per second of latency), so even a
     country with most of the traffic is spread over many tasks.
 
-    The joined rows are read once: a rollup gives, in one aggregation, the
+    The joined rows are read once: two grouping sets give, in one aggregation, the
     count per (country, latency) and the summary per country.  That result
     holds one row per distinct latency value, so it is written to the shared
     folder and the percentile steps read it instead of running the two
     joins again.
     """
     lat = _latencies(callbacks, messages)
-    rolled = (lat.rollup("country", "latency_ms")
+    rolled = (lat.groupingSets([["country"], ["country", "latency_ms"]], "country", "latency_ms")
               .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("_c"),
                    F.min("latency_ms").alias("min_ms"), F.max("latency_ms").alias("max_ms"),
-                   F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms"))
-              .where(F.col("_gid") < 3))
+                   F.avg("latency_ms").alias("mean_ms"), F.stddev_samp("latency_ms").alias("stddev_ms")))
     rolled = materialize(rolled, "latency_rollup")
     stats = rolled.where(F.col("_gid") == 1).select(
         "country", F.col("_c").alias("n"), "min_ms", "max_ms", "mean_ms", "stddev_ms")
@@ -310,6 +309,30 @@ def undelivered_by_status(callbacks: DataFrame, messages: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("messages")))
 
 
+def delivery_outages(callbacks: DataFrame, messages: DataFrame, min_length: int = 3) -> DataFrame:
+    """Unbroken runs of at least ``min_length`` submissions per destination country of which none was delivered.
+
+    A run is what shares one count of delivered submissions before it.  That
+    count runs in chunks of time, and runs are then plain aggregates, so
+    neither a busy country nor a long outage gathers in one task.
+    """
+    s = materialize(_submission_side(callbacks, messages, FIVE_HOURS_MS), "correlated_submissions")
+    d = _delivery_side(callbacks).select("d_key", "d_ms")
+    halves = [interval_join(s, d, left_key="s_key", right_key="d_key", left_ms="s_ms", right_ms="d_ms", how=how)
+              .select("country", "from", F.col("s_ts").alias("ts"), "c_partition", "c_offset", "m_partition", "m_offset",
+                      F.lit(delivered).alias("_delivered")) for how, delivered in (("left_semi", 1), ("left_anti", 0))]
+    rows = materialize(halves[0].unionByName(halves[1]), "submission_outcomes")
+    place = ["ts", "c_partition", "c_offset", "m_partition", "m_offset"]
+    runs = (running_aggregate(rows, ["country"], place, F.col("_delivered"), time_chunk(), how="sum", out="_run")
+            .where("_delivered = 0").groupBy("country", "_run")
+            .agg(F.min(F.struct(*place)).alias("_first"), F.max("ts").alias("ended_at"), F.count(F.lit(1)).alias("submissions"),
+                 F.count_distinct("from").alias("senders")).where(F.col("submissions") >= min_length))
+    totals = rows.groupBy(F.col("country").alias("_country")).agg(F.sum("_delivered").alias("_total"))
+    return runs.join(totals, F.col("country").eqNullSafe(F.col("_country"))).select(
+        "country", F.col("_first.ts").alias("started_at"), "ended_at", "submissions", "senders",
+        (F.col("_run") == F.col("_total")).alias("ongoing"), *[F.col(f"_first.{c}").alias(c) for c in place[1:]])
+
+
 def minute_delivery_updates(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """The update stream of per-minute counts: after each joined delivery row, its group's new count.
 

@@ -43,11 +43,11 @@ TOPIC_KEYS = {
 }
 
 
-def kafka_options(topic: str, options: dict[str, str] | None) -> dict[str, str]:
-    """Options of a Kafka writer: the caller's own, which must name the servers, and the topic."""
+def kafka_options(topic: str | None, options: dict[str, str] | None) -> dict[str, str]:
+    """Options of a Kafka writer: the caller's own, which must name the servers, and the topic if rows don't name theirs."""
     if not (options or {}).get("kafka.bootstrap.servers"):
         raise ValueError("writing to Kafka needs the option kafka.bootstrap.servers")
-    return {**options, "topic": topic}
+    return {**options, "topic": topic} if topic else dict(options)
 
 
 def write_topic(df: DataFrame, path: str | None, topic: str, value_cols: list[str] | None = None,
@@ -165,6 +165,23 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
     spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(marker)
 
 
+def publish_once(records: DataFrame, path: str, broker: dict[str, str] | None = None) -> DataFrame:
+    """Write (topic, key, value) records to their logs under ``path``, and to a broker if its options are given.
+
+    ``path`` stands for one publication: once it is complete, publishing again
+    writes and sends nothing.  A run that breaks off while it sends may
+    repeat records on the broker, which has no way to take them back.
+    """
+    options = kafka_options(None, broker) if broker is not None else None
+    write_batch(records, path, 0, ("topic",))
+    spark, sent = records.sparkSession, f"{path}-sent"
+    published = read_batches(spark, path, "topic string, key string, value string").select("topic", "key", "value")
+    if options and not _committed(spark, sent):
+        published.write.format("kafka").options(**options).save()
+        spark.createDataFrame([("sent",)], "value string").coalesce(1).write.text(sent)
+    return published
+
+
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """The rows of all committed micro-batches, with ``batch_id``.
 

@@ -126,3 +126,26 @@ def test_kafka_output_needs_servers():
     assert sinks.kafka_options("submitted", servers) == {**servers, "topic": "submitted"}
     with pytest.raises(ValueError, match="bootstrap"):
         sinks.kafka_options("submitted", None)
+
+
+def test_published_results_are_those_of_the_jobs_and_come_once(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "out")
+    jobs.publish_results(spark, odd_dir, out)
+    found = jobs.publish_results(spark, odd_dir, out)
+    counts = {r["topic"]: r["count"] for r in found.groupBy("topic").count().collect()}
+    inbound = spark.read.parquet(f"{odd_dir}/inbound.parquet").where("receivedAt IS NOT NULL")
+    want = {"submitted": jobs.correlate_submissions(spark, odd_dir).count(),
+            "mt-country": jobs.daily_volume_final(spark, odd_dir).count(),
+            "agg-recipient-country": jobs.minute_delivery_updates(spark, odd_dir).count(),
+            "molatest": inbound.select("partition", "offset").distinct().count()}
+    assert counts == {topic: n for topic, n in want.items() if n}
+    volumes = found.where("topic = 'mt-country'").select(
+        F.from_json("value", "start long, end long, from string, to string, count long").alias("v")).select("v.*")
+    kept = jobs.daily_volume_final(spark, odd_dir).select("start", "end", "from", "to", "count")
+    assert sorted(map(tuple, volumes.collect()), key=repr) == sorted(map(tuple, kept.collect()), key=repr)
+
+
+def test_publishing_to_a_broker_needs_its_address(spark, tmp_path):
+    records = spark.createDataFrame([("submitted", None, "{}")], "topic string, key string, value string")
+    with pytest.raises(ValueError, match="bootstrap"):
+        sinks.publish_once(records, str(tmp_path / "out"), {})
