@@ -11,10 +11,14 @@ Around that search the work is cut down without losing a link:
 2. Only shingles found in two classes or more can be shared.  A class of which fewer than T
    shingles are shared links with nothing and is dropped.
 3. Linked classes share one of their first ``n - T + 1`` shingles in any fixed order, here the
-   rarest first, so classes are searched only within groups connected through these.
-4. A group too large for one task is cut into chunks.  Each chunk is searched in itself, then
-   by one class of each part found so far, and last by every class outside the group's
-   largest part.  Any link between two parts has an end outside the largest one.
+   rarest first, so classes are searched only within groups connected through these.  The
+   smaller of two linked sets shares more of its own shingles than T, so fewer of its first
+   ones count: pages that have only a template in common connect with none of each other.
+4. A group too large for one task is cut into chunks of like size.  Each chunk is searched in
+   itself, then by one class of each part found so far, and last by every class outside the
+   group's largest part.  Any link between two parts has an end outside the largest one.  The
+   asking classes are cut into blocks too, so a task holds one chunk and one block at most, and
+   a block asks only the chunks whose sizes its shared shingles can match.
 """
 
 from __future__ import annotations
@@ -23,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from msgflow.llm.graph import connected_components
@@ -101,20 +105,29 @@ def _shared_sets(docs: DataFrame, text_column: str, size: int, percent: int, bit
     return found.where(F.size("shingles") * 100 >= F.col("n") * percent).withColumn("shingles", F.array_sort("shingles"))
 
 
+def _reach(percent: int) -> F.Column:
+    """The size of the largest set that a class's shared shingles can make it similar to."""
+    return F.expr(f"size(shingles) * {100 + percent}L div {percent} - n")
+
+
 def _groups(sets: DataFrame, percent: int) -> DataFrame:
     """Classes connected through shared shingles among their first ones: ``node`` and ``component``.
 
     Rare shingles come first, so that a passage that many documents quote connects none of them
-    unless it makes up most of their text.
+    unless it makes up most of their text.  A shingle connects only if it is among the first ones
+    of a class as the smaller set of a pair.
     """
     posted = sets.select("key", "n", F.size("shingles").alias("held"), F.explode("shingles").alias("shingle"))
-    counts = posted.groupBy("shingle").agg(F.count("*").alias("c"), F.min("key").alias("low"))
+    counts = posted.groupBy("shingle").agg(F.count("*").alias("c"))
     ranked = posted.join(counts, "shingle").groupBy("key").agg(
         F.first("n").alias("n"), F.first("held").alias("held"),
-        F.sort_array(F.collect_list(F.struct("c", "shingle", "low"))).alias("ranked"))
-    first = F.slice("ranked", 1, F.col("held") - F.ceil(F.col("n") * percent / 100).cast("int") + 1)
-    low = F.explode(F.array_distinct(F.transform(first, lambda x: x["low"])))
-    return connected_components(ranked.select(F.col("key").alias("a"), low.alias("b")))
+        F.sort_array(F.collect_list(F.struct("c", "shingle"))).alias("ranked"))
+    larger = F.expr(f"held - int(ceil(n * {percent} / 100)) + 1")
+    smaller = F.expr(f"held - int(ceil(n * {2 * percent} / {100 + percent})) + 1")
+    first = ranked.select("key", smaller.alias("smaller"), F.posexplode(F.slice("ranked", 1, larger)).alias("place", "x"))
+    first = materialize(first.select("key", F.col("x.shingle").alias("shingle"), F.expr("place < smaller").alias("smaller")), "first")
+    low = first.where("smaller").groupBy("shingle").agg(F.min("key").alias("low"))
+    return connected_components(first.join(low, "shingle").select(F.col("key").alias("a"), F.col("low").alias("b")))
 
 
 class Index:
@@ -208,26 +221,47 @@ def _one_each(found: np.ndarray, parts: np.ndarray) -> np.ndarray:
     return found[np.unique(parts[found], return_index=True)[1]]
 
 
+def _chunks(classes: DataFrame, chunk: int) -> DataFrame:
+    """The classes of large groups with ``nr``, their chunk: classes that can match a set of their own size apart, each by size."""
+    order = [F.col("reach") >= F.col("n"), F.col("n")]
+    sizes = classes.groupBy("component", order[0].alias("whole"), "n").agg(F.count("*").alias("c"))
+    before = F.sum("c").over(Window.partitionBy("component").orderBy("whole", "n")) - F.col("c")
+    sizes = sizes.withColumn("before", before)
+    placed = classes.withColumn("whole", order[0]).join(sizes, ["component", "whole", "n"])
+    return placed.select("key", F.floor((F.col("before") + F.pmod(F.xxhash64("key"), "c")) / chunk).alias("nr"))
+
+
+def _asked(large: DataFrame, asking: DataFrame, chunk: int) -> DataFrame:
+    """Every ``chunk`` of large groups beside each block of ``asking`` classes that may match some of it."""
+    homes = asking.groupBy("component", "nr").agg(F.count("*").alias("c"), F.min("n").alias("low"), F.max("reach").alias("far"))
+    before = F.sum("c").over(Window.partitionBy("component").orderBy("nr")) - F.col("c")
+    homes = materialize(homes.withColumn("block", F.floor(before / chunk)), "blocks")
+    blocks = homes.groupBy("component", "block").agg(F.min("low").alias("low"), F.max("far").alias("far"))
+    held = large.groupBy("component", "nr").agg(F.min("n").alias("least"), F.max("reach").alias("most"))
+    pairs = materialize(blocks.join(held, "component").where("low <= most AND least <= far").select("component", "nr", "block"), "pairs")
+    asking = asking.join(homes.select("component", "nr", "block"), ["component", "nr"]).drop("nr").join(pairs, ["component", "block"])
+    both = large.join(pairs, ["component", "nr"]).withColumn("asks", F.lit(False)).unionByName(
+        asking.withColumn("asks", F.lit(True)))
+    return both.withColumn("chunk", F.struct("component", "nr", "block"))
+
+
 def linked_classes(sets: DataFrame, percent: int = PERCENT, chunk: int = CHUNK) -> DataFrame:
     """``node`` and ``component`` of all classes that link with another."""
     groups = _groups(sets, percent)
     sized = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
-    sized = sized.withColumn("chunks", F.ceil(F.col("members") / chunk).cast("long"))
-    # Small groups share chunks; a large one has chunks of its own.
-    spread = F.when(F.col("chunks") == 1, F.xxhash64("component") % F.lit(1 << 40)).otherwise(F.col("component"))
     rows = materialize(sets.join(sized.withColumnRenamed("node", "key"), "key").select(
-        "key", "n", "shingles", "component", "chunks", spread.alias("own"),
-        F.when(F.col("chunks") > 1, F.pmod(F.xxhash64("key"), "chunks")).otherwise(0).alias("nr")), "sets")
-    total = rows.where("chunks = 1").count()
-    bins = max(64, total // chunk)
-    named = F.when(F.col("chunks") == 1, F.struct(F.lit(0).cast("long").alias("g"), F.pmod("own", F.lit(bins)).alias("c"))
-                   ).otherwise(F.struct(F.col("component").alias("g"), F.col("nr").alias("c")))
-    rows = rows.withColumn("chunk", named)
-    links = materialize(_searched(rows.withColumns({"asks": F.lit(False), "part": F.lit(0)}), percent), "links")
-    large = rows.where("chunks > 1")
-    for last in (False, True):
-        if large.isEmpty():
-            break
+        "key", "n", "shingles", _reach(percent).alias("reach"), "component", (F.col("members") > chunk).alias("large")), "sets")
+    small = rows.where("NOT large")
+    # Small groups share chunks; a large one has chunks of its own.
+    bins = max(64, small.count() // chunk)
+    small = small.withColumn("chunk", F.struct(F.lit(0).cast("long").alias("component"), F.pmod(F.xxhash64("component"), F.lit(bins)).alias("nr")))
+    large = rows.where("large")
+    some = not large.isEmpty()
+    if some:
+        large = materialize(large.join(_chunks(large.select("key", "n", "reach", "component"), chunk), "key"), "sets")
+        small = small.unionByName(large.withColumn("chunk", F.struct("component", "nr")).drop("nr"))
+    links = materialize(_searched(small.withColumns({"asks": F.lit(False), "part": F.lit(0)}), percent), "links")
+    for last in (False, True) if some else ():
         parts = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("part"))
         held = large.join(parts, "key", "left").withColumn("part", F.coalesce("part", "key"))
         if last:
@@ -236,10 +270,7 @@ def linked_classes(sets: DataFrame, percent: int = PERCENT, chunk: int = CHUNK)
             asking = held.join(most, "component").where("part <> most").drop("most")
         else:
             asking = held.where("key = part")
-        asking = asking.withColumn("nr", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-        asking = asking.withColumn("chunk", F.struct(F.col("component").alias("g"), F.col("nr").alias("c")))
-        both = held.withColumn("asks", F.lit(False)).unionByName(asking.withColumn("asks", F.lit(True)))
-        links = materialize(links.unionAll(_searched(both, percent)), "links")
+        links = materialize(links.unionAll(_searched(_asked(held, asking, chunk), percent)), "links")
     return connected_components(links)
 
 

@@ -83,6 +83,31 @@ def test_similar_documents_match_all_pairs(docs, rows, chunk):
             assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), component[row.doc_id])
 
 
+def _linked(spark, monkeypatch, sets, most):
+    """Component of each linked set, found by tasks of at most so many sets."""
+    search = shingle_join._searched
+
+    def counted(rows, percent):
+        assert (rows.groupBy("chunk").count().agg(F.max("count")).first()[0] or 0) <= most
+        return search(rows, percent)
+
+    monkeypatch.setattr(shingle_join, "_searched", counted)
+    frame = spark.createDataFrame(sets, "key long, n int, shingles array<long>")
+    return {r.node: r.component for r in shingle_join.linked_classes(frame, chunk=20).collect()}
+
+
+def test_sets_with_only_a_template_in_common_are_not_grouped(spark, monkeypatch):
+    # Sets that share 80 of 100 shingles have a similarity of 2/3; the first 80 sets are pairs that share 95.
+    own = lambda i: range(1000 + 20 * (i // 2), 1015 + 20 * (i // 2)) if i < 80 else ()
+    sets = [(i, 100, [*range(80), *own(i)]) for i in range(600)]
+    assert _linked(spark, monkeypatch, sets, 60) == {i: i - i % 2 for i in range(80)}
+
+
+def test_tasks_stay_small_when_few_sets_link_all_others(spark, monkeypatch):
+    sets = [(i, 80 if i < 10 else 95 + i % 12, [*range(80)]) for i in range(600)]
+    assert _linked(spark, monkeypatch, sets, 80) == dict.fromkeys(range(600), 0)
+
+
 def test_quality_counts(docs, rows):
     field = quality.Field([1.0] + [0.0] * (quality.N_MEASURES - 1), quality.np.zeros((2, 2)))
     texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
