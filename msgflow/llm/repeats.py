@@ -3,7 +3,8 @@
 Every n-gram is hashed and sent to one block of the hash space, so equal n-grams meet
 there.  Before they are sent, each slice of documents settles the n-grams that it repeats
 itself and sends one occurrence of each, so an n-gram that a third of all documents share
-reaches its block once per slice and not once per document.
+reaches its block once per slice and not once per document.  What a slice has settled of an
+owner that other slices have too is dealt out anew, so it comes back once and not per slice.
 """
 
 from __future__ import annotations
@@ -17,10 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.llm.words import text_slices
+from msgflow.llm.words import mix, text_slices
 
 FOUND = "owner long, size int, at array<long>, ref array<long>, shift array<long>"
-POSTED = "block int, owners binary, sizes binary, counts binary, grams binary, places binary, " + FOUND
+POSTED = "block int, owners binary, sizes binary, counts binary, grams binary, places binary, known boolean, " + FOUND
 
 #: n-grams per block; a block is held by one task.
 BLOCK_GRAMS = 3_000_000
@@ -63,13 +64,19 @@ def repeated_grams(docs: DataFrame, id_column: str, text_column: str, bits: int,
     def settle(table: pa.Table) -> pa.Table:
         own = table.filter(pa.compute.is_valid(table["owner"])).select([f.name for f in FOUND_SCHEMA])
         sent = table.filter(pa.compute.is_null(table["owner"]))
+        known, sent = sent.filter(sent["known"]), sent.filter(pa.compute.invert(sent["known"]))
         parts = [own.cast(FOUND_SCHEMA)]
         if len(sent):
             owners, sizes, grams, places = _unpack(sent, gram_bytes)
             member, ref = _repeats(grams, owners, places)
             if not by_place:
                 grams = grams | np.uint64(sent["block"][0].as_py() << 8 * gram_bytes)
+                member = ref = _once(owners, grams, member)
             parts.append(pa.Table.from_batches([_found(owners, sizes, grams, places, member, ref, by_place)]))
+        if len(known):
+            owners, sizes, grams, places = _unpack(known, 8)
+            member = _once(owners, grams, np.arange(len(grams)))
+            parts.append(pa.Table.from_batches([_found(owners, sizes, grams, places, member, member, by_place)]))
         return pa.concat_tables(parts)
 
     rows = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).cast("long").alias("id"), text_column)
@@ -79,7 +86,7 @@ def repeated_grams(docs: DataFrame, id_column: str, text_column: str, bits: int,
 FOUND_SCHEMA = pa.schema([("owner", pa.int64()), ("size", pa.int32())] + [
     (name, pa.list_(pa.int64())) for name in ("at", "ref", "shift")])
 _SENT_SCHEMA = pa.schema([("block", pa.int32())] + [
-    (name, pa.binary()) for name in ("owners", "sizes", "counts", "grams", "places")])
+    (name, pa.binary()) for name in ("owners", "sizes", "counts", "grams", "places")] + [("known", pa.bool_())])
 
 
 def _repeats(grams: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -103,6 +110,14 @@ def _repeats(grams: np.ndarray, owners: np.ndarray, places: np.ndarray) -> tuple
     return order[real], order[np.where(other, head, second)[real]]
 
 
+def _once(owners: np.ndarray, grams: np.ndarray, member: np.ndarray) -> np.ndarray:
+    """Those of the indices ``member`` that are the first of their owner and n-gram."""
+    order = member[np.lexsort((grams[member], owners[member]))]
+    new = np.ones(len(order), bool)
+    new[1:] = (owners[order[1:]] != owners[order[:-1]]) | (grams[order[1:]] != grams[order[:-1]])
+    return order[new]
+
+
 def _post(found: Occurrences, bits: int, by_place: bool, gram_bytes: int) -> Iterator[pa.RecordBatch]:
     """Rows for the blocks, and the n-grams that this slice itself repeats."""
     index = np.repeat(np.arange(len(found.owners)), found.counts)
@@ -115,13 +130,25 @@ def _post(found: Occurrences, bits: int, by_place: bool, gram_bytes: int) -> Ite
     once[member] = False
     if len(member):
         once[member[np.unique(token[member], return_index=True)[1]]] = True
-        own = _found(owners, found.sizes[index], token, found.places, member, ref, by_place)
-        spread = (own.column("owner").to_numpy() % (1 << bits)).astype(np.int32)
-        empty = pa.nulls(len(own), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(spread), *[empty] * 5, *own.columns],
-                                         names=_SENT_SCHEMA.names + FOUND_SCHEMA.names)
+        if by_place:
+            own = _found(owners, found.sizes[index], token, found.places, member, ref, by_place)
+            spread = (own.column("owner").to_numpy() % (1 << bits)).astype(np.int32)
+            empty = pa.nulls(len(own), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(spread), *[empty] * 5, pa.nulls(len(own), pa.bool_()), *own.columns],
+                                             names=_SENT_SCHEMA.names + FOUND_SCHEMA.names)
+        else:
+            # Other slices may repeat the same n-grams of the same owner.  Each such pair has a block of
+            # its own choice, so neither a frequent n-gram nor a frequent owner gathers in one.
+            member = np.sort(member)
+            pair = mix(token[member] ^ mix(owners[member].astype(np.uint64))) >> np.uint64(64 - bits)
+            yield _sent(found, index, member, pair.astype(np.int64), token, bits, False, 8, True)
     sent = np.flatnonzero(once)
-    block = block[sent].astype(np.int64)
+    yield _sent(found, index, sent, block[sent].astype(np.int64), token, bits, by_place, gram_bytes, False)
+
+
+def _sent(found: Occurrences, index: np.ndarray, sent: np.ndarray, block: np.ndarray, token: np.ndarray, bits: int,
+          by_place: bool, gram_bytes: int, known: bool) -> pa.RecordBatch:
+    """A row for each block with the n-grams ``sent`` to it; ``known`` ones have been found repeated."""
     order = np.argsort(block.astype(np.uint16 if bits <= 16 else np.int64), kind="stable")
     sent, block = sent[order], block[order]
     cuts = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block))
@@ -135,8 +162,9 @@ def _post(found: Occurrences, bits: int, by_place: bool, gram_bytes: int) -> Ite
         rows["counts"].append(_packed(counts))
         rows["grams"].append(token[at].view(np.uint8).reshape(-1, 8)[:, :gram_bytes].tobytes())
         rows["places"].append(_packed(found.places[at]) if by_place else b"")
+        rows["known"].append(known)
     batch = pa.RecordBatch.from_pydict(rows, schema=_SENT_SCHEMA)
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [*batch.columns, *[pa.nulls(len(batch), f.type) for f in FOUND_SCHEMA]],
         names=_SENT_SCHEMA.names + FOUND_SCHEMA.names)
 

@@ -108,6 +108,25 @@ def test_tasks_stay_small_when_few_sets_link_all_others(spark, monkeypatch):
     assert _linked(spark, monkeypatch, sets, 80) == dict.fromkeys(range(600), 0)
 
 
+def test_sets_in_many_batches_come_back_once(spark, monkeypatch):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join([*words[:-1], "other"])] * 40
+    found = []
+    search = shingle_join.repeated_grams
+    monkeypatch.setattr(shingle_join, "repeated_grams", lambda *a, **k: found.append(search(*a, **k)) or found[0])
+    monkeypatch.setattr(shingle_join, "materialize", lambda df, name: df)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+        sets = shingle_join._shared_sets(docs, "text", 5, 75, 6).collect()
+        held = found[0].groupBy("owner").agg(F.sum(F.size("at")).alias("n")).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert [len(s.shingles) for s in sets] == [195, 195]
+    assert len(held) == 2 and all(r.n <= 2 * 196 for r in held)
+
+
 def test_quality_counts(docs, rows):
     field = quality.Field([1.0] + [0.0] * (quality.N_MEASURES - 1), quality.np.zeros((2, 2)))
     texts = {r[0]: r[1] or "" for r in rows if r[0] is not None}
