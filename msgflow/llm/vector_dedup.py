@@ -3,8 +3,8 @@
 A rotation of the vectors is learnt on a sample so that their signs make balanced codes that
 lose little.  Every vector's code is then held in several Hamming tables, each keyed by a
 selection of the code's bits; vectors that meet in a table are compared by their original
-components.  The number of tables is chosen so that a pair at the least similarity meets in
-one of them with a probability of ``RECALL`` or more.
+components.  There are as many tables as it takes for a share of ``RECALL`` of sample pairs at
+the least similarity to meet in one of them.  Vectors of each length are searched on their own.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ RECALL = 0.995
 SAMPLE = 10_000
 #: A table key with more vectors is compared in chunks of about so many.
 CHUNK = 512
+MOST_TABLES = 256
 
 
 def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple[np.ndarray, np.ndarray]:
@@ -41,17 +42,38 @@ def learn_rotation(sample: np.ndarray, rounds: int = 30, seed: int = 7) -> tuple
     return mean, axes @ turn
 
 
-def table_bits(n_bits: int, n_vectors: int, min_cosine: float = MIN_COSINE, recall: float = RECALL) -> list[np.ndarray]:
-    """The code bits that key each table.
+def least_pairs(sample: np.ndarray, mean: np.ndarray, turn: np.ndarray, min_cosine: float) -> list[np.ndarray]:
+    """Which code bits differ in pairs at the least cosine: each sample vector and one turned away from it.
 
-    Keys are as long as it takes to leave a few dozen unrelated vectors under each.  Bits are
-    dealt in shuffled rounds, so all serve equally often.
+    The first pairs turn in any direction, the second ones towards another vector of the sample.
+    """
+    dealer = np.random.default_rng(5)
+    differ = []
+    for aim in (dealer.normal(size=sample.shape), sample[dealer.permutation(len(sample))]):
+        aside = aim - (aim * sample).sum(1, keepdims=True) * sample
+        length = np.linalg.norm(aside, axis=1, keepdims=True)
+        some = length[:, 0] > 1e-6
+        near = min_cosine * sample[some] + math.sqrt(1 - min_cosine ** 2) * aside[some] / length[some]
+        differ.append(((sample[some] - mean) @ turn >= 0) != ((near - mean) @ turn >= 0))
+    return [d for d in differ if len(d)]
+
+
+def table_bits(n_bits: int, n_vectors: int, differ: list[np.ndarray], recall: float = RECALL) -> list[np.ndarray]:
+    """The code bits that key each table, for sample pairs whose codes ``differ`` in some bits.
+
+    Keys are as long as it takes to leave a few dozen unrelated vectors under each, or shorter
+    where ``MOST_TABLES`` tables would not bring enough pairs together.
     """
     width = min(n_bits, max(8, math.ceil(math.log2(max(1, n_vectors) / 32))))
-    agree = (1 - math.acos(min_cosine) / math.pi) ** width
-    tables = math.ceil(math.log(1 - recall) / math.log(1 - agree)) if agree < 1 else 1
-    dealer = np.random.default_rng(11)
-    return [np.sort(dealer.permutation(n_bits)[:width]) for _ in range(tables)]
+    while True:
+        dealer = np.random.default_rng(11)
+        tables, met = [], [np.zeros(len(d), bool) for d in differ]
+        while len(tables) < MOST_TABLES:
+            tables.append(np.sort(dealer.permutation(n_bits)[:width]))
+            met = [m | ~d[:, tables[-1]].any(1) for m, d in zip(met, differ, strict=True)]
+            if all(m.mean() >= recall for m in met):
+                return tables
+        width -= 1
 
 
 def unit_vectors(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -89,27 +111,12 @@ def _valid(vector: str) -> F.Column:
                   f"AND exists({vector}, x -> x <> 0), false)")
 
 
-def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
-
-    Vectors of equal, non-null ``label`` link when their cosine is ``min_cosine`` or more;
-    ``component_id`` is the smallest id that links reach.  A vector that is null, zero or has a
-    null or non-finite component links with nothing, as does one of another length than most.
-    Equal vectors are compared once and counted as often as they come.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>"))
-    rows = rows.withColumn("key", F.when(_valid("embedding") & F.col("label").isNotNull(), F.xxhash64("label", "embedding")))
-    classes = materialize(rows.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
-        F.first("embedding").alias("embedding")).where("id IS NOT NULL"), "vectors")
-    length = classes.groupBy(F.size("embedding").alias("d")).count().orderBy(F.desc("count"), "d").first()
-    if length is None:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                           F.lit(True).alias("kept"))
-    classes = classes.where(F.size("embedding") == length["d"])
+def _search(classes: DataFrame, d: int, count: int, min_cosine: float) -> DataFrame:
+    """``id``, number of links and smallest linked id of the ``count`` different vectors of length ``d``."""
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()
-    mean, turn = learn_rotation(unit_vectors(sample["embedding"]))
-    bits = table_bits(length["d"], length["count"], min_cosine)
+    sample = unit_vectors(sample["embedding"])
+    mean, turn = learn_rotation(sample)
+    bits = table_bits(d, count, least_pairs(sample, mean, turn, min_cosine))
     weights = [np.int64(1) << np.arange(len(b), dtype=np.int64) for b in bits]
 
     def keys(batches):
@@ -131,7 +138,7 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
     held = held.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
     group = F.xxhash64("label", "nr", "code", F.least("chunk", "other"), F.greatest("chunk", "other"))
     # Groups are small; tasks take many at a time.
-    bins = max(64, length["count"] * len(bits) // 20_000)
+    bins = max(64, count * len(bits) // 20_000)
     held = held.select("id", "nr", "chunk", group.alias("grp"), F.when(F.col("chunks") > 1, group).otherwise(
         F.pmod(group, F.lit(bins))).alias("bin"))
 
@@ -148,8 +155,27 @@ def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFram
         some = counts > 0
         return pa.table({"id": ids[some], "n": counts[some], "least": least[some]})
 
-    found = materialize(held.join(coded.select("id", "copies", "embedding", "codes"), "id").groupBy("bin").applyInArrow(
+    return materialize(held.join(coded.select("id", "copies", "embedding", "codes"), "id").groupBy("bin").applyInArrow(
         compare, "id long, n long, least long"), "links")
+
+
+def link_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``vectors``.
+
+    Vectors of equal, non-null ``label`` link when their cosine is ``min_cosine`` or more;
+    ``component_id`` is the smallest id that links reach.  A vector that is null, zero or has a
+    null or non-finite component links with nothing, and vectors of two lengths do not link.
+    Equal vectors are compared once and counted as often as they come.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").cast("array<double>"))
+    rows = rows.withColumn("key", F.when(_valid("embedding") & F.col("label").isNotNull(), F.xxhash64("label", "embedding")))
+    classes = materialize(rows.where("key IS NOT NULL").groupBy("key").agg(
+        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"),
+        F.first("embedding").alias("embedding")).where("id IS NOT NULL"), "vectors")
+    lengths = classes.groupBy(F.size("embedding").alias("d")).count().where("count > 1").orderBy("d").collect()
+    found = classes.select("id", F.lit(0).cast("long").alias("n"), F.col("id").alias("least")).limit(0)
+    for d, count in lengths:
+        found = found.unionAll(_search(classes.where(F.size("embedding") == d), d, count, min_cosine))
     components = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")))
     named = classes.select("key", "id", "copies").join(found.groupBy("id").agg(F.sum("n").alias("n")), "id", "left").join(
         components.withColumnRenamed("node", "id"), "id", "left")

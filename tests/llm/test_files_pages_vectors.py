@@ -149,3 +149,23 @@ def test_vectors_match_all_pairs(spark):
     assert all(got[i].n_links <= linked[i].sum() for i in range(len(rows)))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 905))
     assert vector_dedup.link_vectors(frame.where("vec_id < 0")).count() == 0
+
+
+def test_vectors_with_a_common_direction_and_of_two_lengths_are_found(spark):
+    rng = np.random.default_rng(4)
+    rows = []
+    for d, n in ((64, 1500), (48, 300)):
+        # The common part has 0.7 of the squared length; each vector has a partner at a cosine of 0.932.
+        common = np.eye(d)[0] * 0.7 ** 0.5
+        own = rng.normal(size=(2, n, d - 1))
+        own /= np.linalg.norm(own, axis=2, keepdims=True)
+        own[1] -= (own[0] * own[1]).sum(1, keepdims=True) * own[0]
+        own[1] /= np.linalg.norm(own[1], axis=1, keepdims=True)
+        cosine = (0.932 - 0.7) / 0.3
+        for part in (own[0], cosine * own[0] + (1 - cosine ** 2) ** 0.5 * own[1]):
+            rows.append(common + 0.3 ** 0.5 * np.pad(part, ((0, 0), (1, 0))))
+    table = [(i, v.tolist(), 1) for i, v in enumerate(v for r in rows for v in r)]
+    frame = spark.createDataFrame(table, "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r.n_links for r in vector_dedup.link_vectors(frame).collect()}
+    assert sum(got[i] > 0 for i in range(3000)) >= 0.985 * 3000
+    assert sum(got[i] > 0 for i in range(3000, 3600)) >= 0.985 * 600
