@@ -25,15 +25,23 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return quality.judge(docs, field).where("kept").select(docs.columns)
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a written key for each row, ``_row``, as ids may be missing or stand for several texts."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares most of its shingles."""
-    groups = shingle_join.similar_documents(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_anti").select(docs.columns)
+    """One row of each group that shares most of its shingles, the one with the smallest id."""
+    rows = _keyed(docs)
+    groups = shingle_join.similar_documents(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
+    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand in another place too; ``n_chars`` is counted anew."""
-    cut = substring_dedup.remove_duplicates(docs)
+    cut = substring_dedup.remove_duplicates(_keyed(docs), "_row")
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
