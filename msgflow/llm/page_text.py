@@ -3,25 +3,31 @@
 Pages of one site share their template, and pages with near URL paths share most of it.  In
 the order of host and path, a page's text lines are aligned with those of the nearest pages by
 longest common subsequence, and shared lines are deleted.  Markup settles what differencing
-can't see: text in navigation, asides, forms and the like is never content, and the lines of a
-marked article are deleted only when all four near pages have them.  A near page that shares most
-of the article is another copy of it and tells nothing about the template.
+can't see: text in navigation, asides, forms and the like is no content unless most of the page
+stands there, and the lines of a marked article are deleted only when all near pages have them,
+two at least.  A near page that shares most of the article is another copy of it and tells nothing
+about the template; the next one takes its place.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow.session import materialize
+
 #: Elements whose text is never content.
-ASIDE = frozenset("aside button canvas datalist dialog fieldset footer form head iframe input menu nav noscript object "
-                  "script select style svg template textarea title".split())
+UNSEEN = frozenset("button canvas datalist head iframe input noscript object script select style svg template textarea title".split())
+#: Elements beside the content, and those that may also stand around a whole page.
+ASIDE = frozenset("aside dialog footer menu nav".split())
+AROUND = frozenset("fieldset form".split())
 #: Elements without content or end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that run on within a line; all others begin a line and end it.
@@ -32,8 +38,17 @@ ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb b
                         "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar "
                         "navigation newsletter notice pagination popup promo promotion related replies search share sharing "
                         "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
-#: Pages compared with each page.
-NEAR = 4
+#: Names of parts that may be longer than the content.
+LONG_NAMES = frozenset("comment comments disqus related replies".split())
+#: Open elements that a start tag closes.
+CLOSED = {"li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
+          "tr": {"td", "th", "tr"}} | dict.fromkeys(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+    "pre section table ul".split(), {"p"})
+#: Pages compared with each page, and how far away on either side they may stand.
+NEAR, REACH = 4, 16
+#: Pages in a task's block.
+BLOCK = 500
 ARTICLE_NAMES = frozenset("articlebody main".split())
 
 
@@ -44,60 +59,94 @@ class Line(NamedTuple):
     article: bool
 
 
+class _Open(NamedTuple):
+    """An open element: whether its text is seen, whether it is in an article, and the numbers of the asides around it."""
+
+    tag: str
+    seen: bool
+    article: bool
+    asides: tuple[int, ...]
+
+
 class _Lines(HTMLParser):
-    """Collects a page's text lines outside elements that are never content."""
+    """Collects a page's text lines, each piece with the asides that it stands in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.parts: list[str] = []
-        #: Open elements: name, whether their text is content, whether they are in an article.
-        self.open: list[tuple[str, bool, bool]] = [("", True, False)]
+        self.found: list[tuple[list, bool]] = []
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
+        self.open = [_Open("", True, False, ())]
+        #: For each aside, whether it may stand around the content, is a form, and is a form around an article.
+        self.around: list[bool] = []
+        self.forms: list[bool] = []
+        self.holds: list[bool] = []
 
     def end_line(self) -> None:
         if self.parts:
-            text = " ".join("".join(self.parts).split())
-            if text:
-                self.lines.append(Line(text, self.open[-1][2]))
+            self.found.append((self.parts, self.open[-1].article))
             self.parts = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
-            self.parts.append(" ")
+            self.parts.append((" ", self.open[-1].asides))
         elif tag not in INLINE:
             self.end_line()
+        while self.open[-1].tag in CLOSED.get(tag, ()):
+            self.open.pop()
         if tag in VOID:
             return
-        _, content, article = self.open[-1]
-        if content:
-            names: set[str] = set()
-            for key, value in attrs:
-                if value and key in ("class", "id", "role", "itemprop"):
-                    names.update(re.split(r"[^a-z]+", value.lower()))
-                elif key == "hidden" or key == "aria-hidden" and value == "true" or (
-                        key == "style" and value and re.search(r"display\s*:\s*none", value)):
-                    content = False
-            if tag in ASIDE or tag == "header" and not article or names & ASIDE_NAMES and tag not in ("html", "body", "main", "article"):
-                content = False
-            article = article or tag in ("article", "main") or bool(names & ARTICLE_NAMES)
-        if tag in ("p", "li", "td", "th", "tr", "dt", "dd", "option") and self.open[-1][0] == tag:
-            self.open.pop()
-        self.open.append((tag, content, article))
+        _, seen, article, asides = self.open[-1]
+        names: set[str] = set()
+        hidden = False
+        for key, value in attrs:
+            if value and key in ("class", "id", "role", "itemprop"):
+                names.update(value.lower().split())
+            elif key == "hidden" or key == "aria-hidden" and value == "true" or (
+                    key == "style" and value and re.search(r"display\s*:\s*none", value)):
+                hidden = True
+        # A name like cookie-notice is made of such names only; has-sidebar is not.
+        named = {part for name in names if ASIDE_NAMES.issuperset(parts := re.split("[-_]+", name)) for part in parts}
+        if tag in ("html", "body", "main", "article"):
+            named = set()
+        if tag in ("article", "main"):
+            for i in asides:
+                self.holds[i] = self.forms[i]
+        if hidden or named or tag in ASIDE or tag in AROUND or tag == "header" and not article:
+            asides = (*asides, len(self.around))
+            self.around.append(tag not in ASIDE and not named & LONG_NAMES)
+            self.forms.append(tag in AROUND)
+            self.holds.append(False)
+        article = article or tag in ("article", "main") or bool(names & ARTICLE_NAMES)
+        self.open.append(_Open(tag, seen and tag not in UNSEEN, article, asides))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_line()
         for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+            if self.open[i].tag == tag:
                 del self.open[i:]
                 return
             # An end tag without a start does not close what stands around it.
-            if tag in INLINE and self.open[i][0] not in INLINE:
+            if tag in INLINE and self.open[i].tag not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if self.open[-1][1]:
-            self.parts.append(data)
+        if self.open[-1].seen:
+            self.parts.append((data, self.open[-1].asides))
+
+    def lines(self) -> list[Line]:
+        """The lines outside asides; one that holds most of the page's text, or a form around an article, is none."""
+        sizes, total = [0] * len(self.around), 0
+        for parts, _ in self.found:
+            for text, asides in parts:
+                if all(self.around[i] for i in asides):
+                    total += len(text.strip())
+                    for i in asides:
+                        sizes[i] += len(text.strip())
+        kept = {i for i, size in enumerate(sizes) if self.around[i] and (2 * size > total or self.holds[i])}
+        lines = [Line(" ".join("".join(text for text, asides in parts if kept.issuperset(asides)).split()), article)
+                 for parts, article in self.found]
+        return [line for line in lines if line.text]
 
 
 def page_lines(html: str | None) -> list[Line]:
@@ -106,7 +155,7 @@ def page_lines(html: str | None) -> list[Line]:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    return parser.lines
+    return parser.lines()
 
 
 def shared_lines(lines: list[Line], others: list[Line]) -> set[int]:
@@ -137,62 +186,73 @@ def shared_lines(lines: list[Line], others: list[Line]) -> set[int]:
     return found
 
 
-def main_text(lines: list[Line], near: list[list[Line]]) -> str:
-    """The page's lines without those shared with its near pages, joined by a space."""
+def main_text(lines: list[Line], near: Iterable[list[Line]]) -> str:
+    """The page's lines without those shared with its near pages, nearest first, joined by a space."""
     marked = any(line.article for line in lines)
     lines = [line for line in lines if line.article or not marked]
     # An unmarked page holds its template too, which may outweigh a short text.
     most = sum(len(line.text) for line in lines) * (0.5 if marked else 0.9)
-    shared = [shared_lines(lines, others) for others in near]
-    shared = [found for found in shared if sum(len(lines[i].text) for i in found) <= most]
+    shared: list[set[int]] = []
+    for others in near if lines else ():
+        found = shared_lines(lines, others)
+        if sum(len(lines[i].text) for i in found) <= most:
+            shared.append(found)
+            if len(shared) == (NEAR if marked else 2):
+                break
     if marked:
-        template = set.intersection(*shared) if len(shared) == NEAR else set()
+        template = set.intersection(*shared) if len(shared) > 1 else set()
     else:
-        template = set().union(*shared[:2])
+        template = set().union(*shared)
     return " ".join(line.text for i, line in enumerate(lines) if i not in template)
 
 
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pages with their lines in place of their markup: one a row, those of an article after a ``+``, others after a ``-``."""
+    for batch in batches:
+        lines = ["\n".join("-+"[line.article] + line.text for line in page_lines(html.as_py())) for html in batch.column(0)]
+        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string()), *batch.columns[1:]], names=["lines", *batch.schema.names[1:]])
+
+
+def _differ(table: pa.Table) -> pa.Table:
+    """Texts of a block's own pages; the pages next to the block are there to compare with."""
+    table = table.sort_by("number")
+    hosts, own = table["host"].to_pylist(), table["own"].to_pylist()
+    pages = [[Line(line[1:], line[0] == "+") for line in text.split("\n") if line] for text in table["lines"].to_pylist()]
+
+    def near(i: int) -> Iterator[list[Line]]:
+        for step in range(1, REACH + 1):
+            for j in (i - step, i + step):
+                if 0 <= j < len(pages) and hosts[i] and hosts[j] == hosts[i]:
+                    yield pages[j]
+
+    texts = [main_text(pages[i], near(i)) for i in range(len(pages)) if own[i]]
+    return table.filter(table["own"]).select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+
+
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page; empty for null or textless pages.
 
-    Pages are sorted by host and path over the cluster, and each is compared with its neighbours
-    there, two on either side as far as its task has them.  Pages of a host that has no other, or
-    without a URL, are judged by their markup.
+    Pages are numbered by host and path over the cluster and compared in blocks, each with the
+    pages next to it, so a text does not depend on how pages are dealt out.  Pages of a host that
+    has no other, or without a URL, are judged by their markup.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    rows = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("_host"), path.alias("_path"))
-    order = ("_host", "_path", "url", "page_id")
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[tuple] = []
-        at = 0
-
-        def text(i: int) -> tuple:
-            near = [j for j in (i - 1, i + 1, i - 2, i + 2) if 0 <= j < len(held) and held[j][2] and held[j][2] == held[i][2]]
-            return *held[i][:2], main_text(held[i][3], [held[j][3] for j in near])
-
-        for batch in batches:
-            done = []
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                held.append((row[0], row[1], row[3], page_lines(row[2])))
-                if at + 2 < len(held):
-                    done.append(text(at))
-                    at += 1
-                if at > 2:
-                    held.pop(0)
-                    at -= 1
-            yield _texts(done)
-        yield _texts([text(i) for i in range(at, len(held))])
-
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).select("page_id", "url", "html", "_host").mapInArrow(
-        extract, "page_id long, url string, text string")
-
-
-def _texts(rows: list[tuple]) -> pa.RecordBatch:
-    ids, urls, texts = zip(*rows, strict=True) if rows else ((), (), ())
-    return pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(urls, pa.string()), pa.array(texts, pa.string())],
-                                      names=["page_id", "url", "text"])
+    rows = pages.select("html", F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), path.alias("path"))
+    rows = materialize(rows.mapInArrow(_parse, "lines string, page_id long, url string, host string, path string"), "pages")
+    order = ("host", "path", "url", "page_id", "lines")
+    rows = materialize(rows.repartitionByRange(*order[:4]).sortWithinPartitions(*order).withColumn(
+        "place", F.monotonically_increasing_id()), "pages")
+    part = F.shiftright("place", 33)
+    counts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).count().collect())
+    before = list(accumulate((n for _, n in counts), initial=0))
+    starts = rows.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before, strict=False)], "part long, before long")
+    rows = rows.withColumn("part", part).join(F.broadcast(starts), "part").withColumn(
+        "number", F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
+    blocks = F.array_distinct(F.array(*[F.floor((F.col("number") + step) / BLOCK) for step in (0, -REACH, REACH)]))
+    rows = rows.select("page_id", "url", "host", "lines", "number", F.explode(blocks).alias("block"))
+    rows = rows.withColumn("own", F.col("block") == F.floor(F.col("number") / BLOCK))
+    return rows.groupBy("block").applyInArrow(_differ, "page_id long, url string, text string")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:

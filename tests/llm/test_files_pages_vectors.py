@@ -128,10 +128,33 @@ def test_pages_lose_their_template(spark):
         spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
     assert len(got) == len(pages)
     assert all(got[i] == f"Own text {i}" for i in range(20, 26))
-    assert got[13] == "T13 Text 13 & bold next"
+    assert all(got[i] == f"T{i} Text {i} & bold next" for i in range(10, 18))
     assert (got[30], got[31], got[32]) == ("alone", "", "")
 
 
+@pytest.mark.parametrize("html", [
+    "<div class='page has-sidebar'><article>Whole text</article></div>",
+    "<div id='no-sidebar'><p>Whole text</div>",
+    "<form><nav>Menu</nav><article>Whole text</article></form>",
+    "<div class='widget'><div class='cookie-notice'>ok</div><p>Whole text</div>",
+    "<p class='ad'>Ad<p>Whole text",
+    "<ul><li class='ad'>Ad<li>Whole text</ul>",
+    "<p>Whole text</p><div class='comments'>A comment longer than the text</div>",
+])
+def test_asides_do_not_take_the_text_along(html):
+    assert [line.text for line in page_text.page_lines(html)] == ["Whole text"]
+
+
+def test_page_texts_do_not_depend_on_blocks(spark, monkeypatch):
+    pages = [(i, f"http://a.example/{i:03}", f"<article><p>Own text of page {i}</p><p>Join our list</p></article>") for i in range(90)]
+    # Copies of one page stand between the others.
+    pages += [(100 + i, "http://a.example/040", pages[40][2]) for i in range(6)]
+    monkeypatch.setattr(page_text, "BLOCK", 20)
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7)
+    got = {r.page_id: r.text for r in page_text.extract_pages(frame).collect()}
+    assert got == {i: f"Own text of page {i if i < 100 else 40}" for i, *_ in pages}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(40, 24))
