@@ -22,26 +22,33 @@ END_ID = 1
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep; the line labelling is fitted on the labelled documents."""
     field = quality.train_field(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.judge(docs, field).where("kept").select(docs.columns)
+    # Columns named like those that the rules add stay what they are.
+    names = {c: c if c in ("doc_id", "text") else f"_{i}" for i, c in enumerate(docs.columns)}
+    kept = quality.judge(docs.withColumnsRenamed(names), field).where("kept")
+    return kept.select(*[F.col(new).alias(c) for c, new in names.items()])
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a written key for each row, ``_row``, as ids may be missing or stand for several texts."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+def _keyed(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a key made of id and text, as ids may be missing or stand for several texts, and the key's name."""
+    key = "_row"
+    while key in docs.columns:
+        key += "_"
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")), key
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group that shares most of its shingles, the one with the smallest id."""
-    rows = _keyed(docs)
-    groups = shingle_join.similar_documents(rows, "_row").select(F.col("doc_id").alias("_row"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
-    kept = rows.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(first.alias("first"))
-    return rows.join(kept.select("first._row"), "_row", "left_semi").select(docs.columns)
+    rows, key = _keyed(docs)
+    groups = shingle_join.similar_documents(rows, key).select(F.col("doc_id").alias(key), "component_id").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key))
+    kept = rows.select(key, "doc_id").join(groups, key).groupBy("component_id").agg(first.alias("first"))
+    # Rows with the same id and text share their key, so one of them is picked here.
+    return rows.join(kept.select(f"first.{key}"), key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that stand in another place too; ``n_chars`` is counted anew."""
-    cut = substring_dedup.remove_duplicates(_keyed(docs), "_row")
+    cut = substring_dedup.remove_duplicates(*_keyed(docs))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
