@@ -34,7 +34,9 @@ def test_one_row_of_each_group_stays(spark, sf0001):
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
     rows = [(1, text("a"))] * 5 + [(None, text("b"))] * 3 + [(7, text("c")), (8, text("c")), (8, text("d")), (None, text("a"))]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.length("text").cast("long"))
+    docs = docs.withColumn("_row", F.lit("own"))
     kept = corpus_pipeline.drop_near_copies(spark, docs, sf0001)
+    assert {r._row for r in kept.collect()} == {"own"}
     want = {(1, text("a")), (None, text("b")), (7, text("c")), (8, text("d"))}
     assert kept.count() == 4 and {(r.doc_id, r.text) for r in kept.collect()} == want
     assert {(r.doc_id, r.text) for r in corpus_pipeline.cut_repeated_passages(spark, kept, sf0001).collect()} == want
