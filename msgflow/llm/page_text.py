@@ -7,14 +7,19 @@ can't see: text in navigation, asides, forms and the like is no content unless m
 stands there, and the lines of a marked article are deleted only when all near pages have them,
 two at least.  A near page that shares most of the article is another copy of it and tells nothing
 about the template; the next one takes its place.
+
+Only the keys of the pages are sorted.  Their order is cut into blocks of like size, whose bounds, a
+few keys each, tell where a page's lines go; so the lines are shuffled once, and parsed once.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from itertools import accumulate
+from math import isqrt
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -35,20 +40,24 @@ INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i img ins kb
                    "strike strong sub sup time tt u var wbr".split())
 #: Words of class, id or role that mark a part of the page as no content.
 ASIDE_NAMES = frozenset("ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-                        "consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal nav navbar "
+                        "consent contentinfo cookie cookies disqus footer gdpr header login masthead menu modal nav navbar "
                         "navigation newsletter notice pagination popup promo promotion related replies search share sharing "
                         "sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+#: Words that stand beside these in names; on their own they say nothing.
+PLAIN_NAMES = frozenset("area bar block bottom box container global inner left list main page panel posts primary right secondary "
+                        "section site slot top user wrapper".split())
 #: Names of parts that may be longer than the content.
 LONG_NAMES = frozenset("comment comments disqus related replies".split())
+_NAMES = ASIDE_NAMES | PLAIN_NAMES
 #: Open elements that a start tag closes.
 CLOSED = {"li": {"li"}, "option": {"option"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
           "tr": {"td", "th", "tr"}} | dict.fromkeys(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
     "pre section table ul".split(), {"p"})
-#: Pages compared with each page, and how far away on either side they may stand.
+#: Pages compared with each page, and how many pages beyond either end of a block it is compared with.
 NEAR, REACH = 4, 16
-#: Pages in a task's block.
-BLOCK = 500
+#: Bytes of pages in a task's block.
+BLOCK_BYTES = 1 << 24
 ARTICLE_NAMES = frozenset("articlebody main".split())
 
 
@@ -104,11 +113,14 @@ class _Lines(HTMLParser):
             elif key == "hidden" or key == "aria-hidden" and value == "true" or (
                     key == "style" and value and re.search(r"display\s*:\s*none", value)):
                 hidden = True
-        # A name like cookie-notice is made of such names only; has-sidebar is not.
-        named = {part for name in names if ASIDE_NAMES.issuperset(parts := re.split("[-_]+", name)) for part in parts}
+        # A name like user-comments is made of such names and plain ones; has-sidebar is not.
+        named = {part for name in names if _NAMES.issuperset(parts := re.split("[-_]+", name)) for part in parts} - PLAIN_NAMES
+        if article:
+            named -= {"header"}
         if tag in ("html", "body", "main", "article"):
-            named = set()
-        if tag in ("article", "main"):
+            # A comment may be an article of its own.
+            named = named & LONG_NAMES if tag == "article" else set()
+        if tag in ("article", "main") and not named:
             for i in asides:
                 self.holds[i] = self.forms[i]
         if hidden or named or tag in ASIDE or tag in AROUND or tag == "header" and not article:
@@ -116,7 +128,7 @@ class _Lines(HTMLParser):
             self.around.append(tag not in ASIDE and not named & LONG_NAMES)
             self.forms.append(tag in AROUND)
             self.holds.append(False)
-        article = article or tag in ("article", "main") or bool(names & ARTICLE_NAMES)
+        article = article or tag in ("article", "main") and not named or bool(names & ARTICLE_NAMES)
         self.open.append(_Open(tag, seen and tag not in UNSEEN, article, asides))
 
     def handle_endtag(self, tag: str) -> None:
@@ -168,22 +180,40 @@ def shared_lines(lines: list[Line], others: list[Line]) -> set[int]:
     a, b = [lines[i].text for i in at], [line.text for line in others if line.text in known]
     if a == b:
         return set(at)
-    # best[i][j]: the longest common subsequence of a[i:] and b[j:].
-    best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-    for i in range(len(a) - 1, -1, -1):
-        for j in range(len(b) - 1, -1, -1):
-            best[i][j] = best[i + 1][j + 1] + 1 if a[i] == b[j] else max(best[i + 1][j], best[i][j + 1])
-    i = j = 0
-    found = set()
-    while i < len(a) and j < len(b):
-        if a[i] == b[j]:
-            found.add(at[i])
-            i, j = i + 1, j + 1
-        elif best[i + 1][j] >= best[i][j + 1]:
-            i += 1
-        else:
-            j += 1
-    return found
+    return {at[i] for i in _aligned(a, b)}
+
+
+def _aligned(a: list[str], b: list[str]) -> list[int]:
+    """Places in ``a`` of a longest common subsequence with ``b``.
+
+    A row has a bit per line of ``b``; a 0 says that the subsequence with the lines of ``a`` so far
+    grows there.  Every so many rows one is kept, and those between are worked out again on the
+    way back, so memory grows with the square root of the table.
+    """
+    full = (1 << len(b)) - 1
+    places: dict[str, int] = {}
+    for j, text in enumerate(b):
+        places[text] = places.get(text, 0) | 1 << j
+
+    def rows(row: int, some: list[str]) -> Iterator[int]:
+        yield row
+        for text in some:
+            same = row & places.get(text, 0)
+            row = (row + same | row - same) & full
+            yield row
+
+    step = isqrt(len(a)) + 1
+    kept = [row for i, row in enumerate(rows(full, a)) if i % step == 0]
+    found, j = [], len(b)
+    for start in reversed(range(0, len(a), step)):
+        part = list(rows(kept[start // step], a[start:start + step]))
+        for i in reversed(range(len(part) - 1)):
+            # The last line of b, before those taken, at which this row grows.
+            j = ((full ^ part[i + 1]) & ((1 << j) - 1)).bit_length()
+            if j and part[i] >> j - 1 & 1:
+                found.append(start + i)
+                j -= 1
+    return found[::-1]
 
 
 def main_text(lines: list[Line], near: Iterable[list[Line]]) -> str:
@@ -206,52 +236,103 @@ def main_text(lines: list[Line], near: Iterable[list[Line]]) -> str:
     return " ".join(line.text for i, line in enumerate(lines) if i not in template)
 
 
-def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages with their lines in place of their markup: one a row, those of an article after a ``+``, others after a ``-``."""
-    for batch in batches:
-        lines = ["\n".join("-+"[line.article] + line.text for line in page_lines(html.as_py())) for html in batch.column(0)]
-        yield pa.RecordBatch.from_arrays([pa.array(lines, pa.string()), *batch.columns[1:]], names=["lines", *batch.schema.names[1:]])
+class _Bounds(NamedTuple):
+    """Keys at the blocks' first pages, and at the pages up to which a block is compared on either side."""
+
+    first: list[tuple]
+    early: list[tuple]
+    late: list[tuple]
+
+    def blocks(self, key: tuple) -> list[int]:
+        """The blocks that need a page, its own first."""
+        own = max(bisect_right(self.first, key) - 1, 0)
+        before = own > 0 and (own > len(self.late) or key <= self.late[own - 1])
+        after = own < len(self.early) and key >= self.early[own]
+        return [own, *[own - 1] * before, *[own + 1] * after]
+
+
+_KEY = ("host", "path", "url", "page_id")
+
+
+def _bounds(keys: DataFrame) -> _Bounds:
+    """Bounds of blocks of about ``BLOCK_BYTES``; the driver holds three keys for each."""
+    n, n_bytes = keys.agg(F.count("*"), F.sum("bytes")).first()
+    size = max(2 * REACH + 1, n * BLOCK_BYTES // max(n_bytes or 0, 1))
+    rows = materialize(keys.select(*_KEY).repartitionByRange(*_KEY).sortWithinPartitions(*_KEY).withColumn(
+        "place", F.monotonically_increasing_id()), "page-keys")
+    part = F.shiftright("place", 33)
+    counts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).count().collect())
+    before = list(accumulate((n for _, n in counts), initial=0))
+    starts = rows.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before, strict=False)], "part long, before long")
+    number = F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1))
+    rows = rows.withColumn("part", part).join(F.broadcast(starts), "part").withColumn("number", number)
+    bounds = rows.where((F.col("number") % size).isin(0, REACH - 1, size - REACH)).select("number", *_KEY).collect()
+    by_number = {row[0]: tuple(row)[1:] for row in bounds}
+    return _Bounds(*([by_number[i] for i in range(start, n, size)] for start in (0, size - REACH, size + REACH - 1)))
 
 
 def _differ(table: pa.Table) -> pa.Table:
     """Texts of a block's own pages; the pages next to the block are there to compare with."""
-    table = table.sort_by("number")
-    hosts, own = table["host"].to_pylist(), table["own"].to_pylist()
-    pages = [[Line(line[1:], line[0] == "+") for line in text.split("\n") if line] for text in table["lines"].to_pylist()]
+    table = table.sort_by([(c, "ascending") for c in (*_KEY, "lines")])
+    hosts, texts = table["host"].to_pylist(), table["lines"].to_pylist()
+    pages = [[Line(line[1:], line[0] == "+") for line in text.split("\n") if line] for text in texts]
+    # Pages with the lines of the one before them add nothing; each page knows its place among the others.
+    new = [i for i in range(len(texts)) if not i or (hosts[i], texts[i]) != (hosts[i - 1], texts[i - 1])]
 
     def near(i: int) -> Iterator[list[Line]]:
-        for step in range(1, REACH + 1):
-            for j in (i - step, i + step):
-                if 0 <= j < len(pages) and hosts[i] and hosts[j] == hosts[i]:
-                    yield pages[j]
-
-    texts = [main_text(pages[i], near(i)) for i in range(len(pages)) if own[i]]
-    return table.filter(table["own"]).select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+        at = bisect_right(new, i) - 1
+        below, above = at - 1, at + 1
+        while hosts[i]:
+            sides = [j for j in (below, above) if 0 <= j < len(new) and hosts[new[j]] == hosts[i]]
+            if not sides:
+                break
+            for j in sides:
+                if texts[new[j]] != texts[i]:
+                    yield pages[new[j]]
+            below, above = below - 1, above + 1
+
+    own = table["own"].to_pylist()
+    known: dict[tuple[int, str], str] = {}
+    found = []
+    for i in range(len(pages)):
+        if own[i]:
+            key = (bisect_right(new, i), texts[i])
+            if key not in known:
+                known = {key: main_text(pages[i], near(i))}
+            found.append(known[key])
+    table = table.filter(table["own"])
+    return table.select(["given_id", "given_url"]).rename_columns(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url`` and ``text`` of every page; empty for null or textless pages.
 
-    Pages are numbered by host and path over the cluster and compared in blocks, each with the
-    pages next to it, so a text does not depend on how pages are dealt out.  Pages of a host that
-    has no other, or without a URL, are judged by their markup.
+    Pages are ordered by host and path over the cluster and compared in blocks, each with the
+    pages next to it.  Pages of a host that has no other, or without a URL, are judged by their
+    markup, and so is a page whose whole block holds only copies of it.  Repeated rows get equal
+    texts; other columns are ignored.
     """
     host = F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#]*@)?([^/?#:]*)", 1))
     path = F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*([^?#]*)", 1)
-    rows = pages.select("html", F.col("page_id").cast("long").alias("page_id"), "url", host.alias("host"), path.alias("path"))
-    rows = materialize(rows.mapInArrow(_parse, "lines string, page_id long, url string, host string, path string"), "pages")
-    order = ("host", "path", "url", "page_id", "lines")
-    rows = materialize(rows.repartitionByRange(*order[:4]).sortWithinPartitions(*order).withColumn(
-        "place", F.monotonically_increasing_id()), "pages")
-    part = F.shiftright("place", 33)
-    counts = sorted(tuple(r) for r in rows.groupBy(part.alias("part")).count().collect())
-    before = list(accumulate((n for _, n in counts), initial=0))
-    starts = rows.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before, strict=False)], "part long, before long")
-    rows = rows.withColumn("part", part).join(F.broadcast(starts), "part").withColumn(
-        "number", F.col("before") + F.col("place").bitwiseAND(F.lit((1 << 33) - 1)))
-    blocks = F.array_distinct(F.array(*[F.floor((F.col("number") + step) / BLOCK) for step in (0, -REACH, REACH)]))
-    rows = rows.select("page_id", "url", "host", "lines", "number", F.explode(blocks).alias("block"))
-    rows = rows.withColumn("own", F.col("block") == F.floor(F.col("number") / BLOCK))
+    key = [F.coalesce(c, F.lit("")).alias(name) for c, name in ((host, "host"), (path, "path"), (F.col("url"), "url"))]
+    key.append(F.coalesce(F.col("page_id").cast("long"), F.lit(-1 << 63)).alias("page_id"))
+    bounds = _bounds(pages.select(*key, F.octet_length("html").alias("bytes")))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pages with their lines in place of their markup: one a row, those of an article after a ``+``, others after a ``-``."""
+        for batch in batches:
+            lines = ["\n".join("-+"[line.article] + line.text for line in page_lines(html.as_py())) for html in batch["html"]]
+            keys = zip(*(batch[c].to_pylist() for c in _KEY), strict=True)
+            dealt = [(i, block, not copy) for i, key in enumerate(keys) for copy, block in enumerate(bounds.blocks(key))]
+            at, block, own = zip(*dealt, strict=True) if dealt else ((), (), ())
+            rows = batch.select([*_KEY, "given_id", "given_url"]).take(pa.array(at, pa.int64()))
+            yield pa.RecordBatch.from_arrays(
+                [*rows.columns, pa.array(lines, pa.string()).take(pa.array(at, pa.int64())), pa.array(block, pa.int64()), pa.array(own, pa.bool_())],
+                names=[*rows.schema.names, "lines", "block", "own"])
+
+    rows = pages.select("html", F.col("page_id").cast("long").alias("given_id"), F.col("url").alias("given_url"), *key)
+    rows = rows.mapInArrow(parse, "host string, path string, url string, page_id long, given_id long, given_url string, "
+                                  "lines string, block long, own boolean")
     return rows.groupBy("block").applyInArrow(_differ, "page_id long, url string, text string")
 
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import io
+import random
 import os
 
 import numpy as np
@@ -140,6 +141,9 @@ def test_pages_lose_their_template(spark):
     "<p class='ad'>Ad<p>Whole text",
     "<ul><li class='ad'>Ad<li>Whole text</ul>",
     "<p>Whole text</p><div class='comments'>A comment longer than the text</div>",
+    "<p>Whole text</p><section class='comments-section'>A comment</section><article class='comment'>One longer than the text</article>",
+    "<div class='site-header'>Site</div><div id='main-nav'>Home</div><p>Whole text</p><div class='ad-slot'>Buy</div>",
+    "<article>Whole text</article><div class='related-posts'>More</div><div class='site-footer'>Terms</div>",
 ])
 def test_asides_do_not_take_the_text_along(html):
     assert [line.text for line in page_text.page_lines(html)] == ["Whole text"]
@@ -149,7 +153,7 @@ def test_page_texts_do_not_depend_on_blocks(spark, monkeypatch):
     pages = [(i, f"http://a.example/{i:03}", f"<article><p>Own text of page {i}</p><p>Join our list</p></article>") for i in range(90)]
     # Copies of one page stand between the others.
     pages += [(100 + i, "http://a.example/040", pages[40][2]) for i in range(6)]
-    monkeypatch.setattr(page_text, "BLOCK", 20)
+    monkeypatch.setattr(page_text, "BLOCK_BYTES", 33 * 70)
     frame = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(7)
     got = {r.page_id: r.text for r in page_text.extract_pages(frame).collect()}
     assert got == {i: f"Own text of page {i if i < 100 else 40}" for i, *_ in pages}
@@ -192,3 +196,26 @@ def test_vectors_with_a_common_direction_and_of_two_lengths_are_found(spark):
     got = {r.vec_id: r.n_links for r in vector_dedup.link_vectors(frame).collect()}
     assert sum(got[i] > 0 for i in range(3000)) >= 0.985 * 3000
     assert sum(got[i] > 0 for i in range(3000, 3600)) >= 0.985 * 600
+
+
+def test_shared_lines_are_a_longest_common_subsequence():
+    rng = random.Random(6)
+    for _ in range(300):
+        a, b = ([page_text.Line(rng.choice("abcdef"), False) for _ in range(rng.randrange(14))] for _ in range(2))
+        best = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
+        for i, x in enumerate(a):
+            for j, y in enumerate(b):
+                best[i + 1][j + 1] = best[i][j] + 1 if x == y else max(best[i][j + 1], best[i + 1][j])
+        found, rest = page_text.shared_lines(a, b), iter(b)
+        assert len(found) == best[-1][-1] and all(a[i] in rest for i in sorted(found))
+
+
+def test_a_page_among_many_copies_loses_its_template(spark):
+    article = lambda i: f"<article><p>Own text of page {i}</p><p>Join our list</p></article>"
+    pages = [(i, f"http://a.example/{i:03}", article(i if i in (0, 1, 98, 99) else 7)) for i in range(100)]
+    texts = page_text.extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.text for r in texts if 1 < r.page_id < 98} == {"Own text of page 7"}
+
+
+def test_no_pages(spark):
+    assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
