@@ -27,7 +27,7 @@ from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
 from msgflow.sources.tables import load_table, read_topic as _read_topic
 from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
-from msgflow.streaming import metrics as s_metrics, topics, volume as s_volume
+from msgflow.streaming import exact_volume, expiry, metrics as s_metrics, topics, volume as s_volume
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,6 +39,11 @@ def _scratch(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "msgflow", name, uuid.uuid4().hex)
 
 
+def _written(result: DataFrame, path: str) -> DataFrame:
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def _publish(spark: SparkSession, result: DataFrame, log: str, out_dir: str | None,
              value_cols: list[str] | None = None) -> DataFrame:
     """Write a job's result as a table and as keyed records of its output log; return the table.
@@ -47,8 +52,7 @@ def _publish(spark: SparkSession, result: DataFrame, log: str, out_dir: str | No
     given): ``table`` for lookups, and a folder named after the log.
     """
     out = out_dir or _scratch(spark, log)
-    result.write.parquet(os.path.join(out, "table"))
-    table = spark.read.parquet(os.path.join(out, "table"))
+    table = _written(result, os.path.join(out, "table"))
     sinks.write_topic(table, out, log, value_cols)
     return table
 
@@ -99,11 +103,12 @@ def list_volumes(spark, tables_dir, lo: int | None = None, hi: int | None = None
 # --- inbound ----------------------------------------------------------------
 
 def latest_inbound(spark, tables_dir, out_dir: str | None = None):
-    """The latest-inbound table, also written to the molatest log, with the rejected records beside it."""
+    """The latest-inbound table; each update goes to the molatest log, and rejected records to a table beside it."""
     out = out_dir or _scratch(spark, "latest_inbound")
     ib = _t(spark, tables_dir, "inbound")
     mo.rejected_inbound(ib).write.parquet(os.path.join(out, "rejects"))
-    return _publish(spark, mo.latest_inbound(ib), "molatest", out, ["value"])
+    mo.inbound_updates(ib).write.parquet(os.path.join(out, "molatest"))
+    return _written(mo.latest_inbound(ib), os.path.join(out, "table"))
 
 
 def list_latest(spark, tables_dir):
@@ -153,9 +158,14 @@ def correlate_submissions(spark, tables_dir, out_dir: str | None = None):
 
 
 def minute_deliveries(spark, tables_dir, out_dir: str | None = None):
-    """Delivered counts per minute, also written to the agg-recipient-country log."""
-    counts = correlation.minute_deliveries(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
-    return _publish(spark, counts, "agg-recipient-country", out_dir)
+    """Delivered counts per minute; each new count on the way there goes to the agg-recipient-country log."""
+    out = out_dir or _scratch(spark, "minute_deliveries")
+    updates = correlation.minute_delivery_updates(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+    fields = ["start", "end", "country", "from"]
+    updates = _written(updates.select("key", *fields, "count"), os.path.join(out, "updates"))
+    sinks.write_topic(updates, out, "agg-recipient-country")
+    counts = updates.groupBy("key", *fields).agg(F.max("count").alias("count"))
+    return _written(counts, os.path.join(out, "table"))
 
 
 def minute_delivery_updates(spark, tables_dir, out_dir: str | None = None):
@@ -407,6 +417,24 @@ def daily_volume_stream(spark, tables_dir, out_dir: str | None = None, grace_ms:
     return s_volume.final_volumes(spark, out)
 
 
+def daily_volume_exact_stream(spark, tables_dir, out_dir: str | None = None, grace_ms: int = volume.DEFAULT_GRACE_MS):
+    """Final daily counts of a log that has ended, lateness judged by each log partition's own time."""
+    out = _stream_dir(spark, "daily_volume_exact_stream", out_dir)
+    log_partitions = _t(spark, tables_dir, "callbacks").select("partition").distinct().count()
+    common.await_all(exact_volume.start_exact_volume(
+        spark, common.table_input(tables_dir, "callbacks"), out, log_partitions, grace_ms=grace_ms))
+    exact_volume.finish_exact_volume(spark, out, grace_ms)
+    return exact_volume.exact_volumes(spark, out)
+
+
+def inbound_expiry_stream(spark, tables_dir, out_dir: str | None = None):
+    """When each pair's last inbound time could be looked up: until it was replaced or expired."""
+    out = _stream_dir(spark, "inbound_expiry_stream", out_dir)
+    _t(spark, tables_dir, "inbound")
+    common.await_all(expiry.start_expiring_documents(spark, common.table_input(tables_dir, "inbound"), out))
+    return expiry.document_periods(spark, out)
+
+
 def materialize_volumes(spark, tables_dir, out_dir: str | None = None,
                         grace_ms: int = s_volume.DEFAULT_PUBLISH_GRACE_MS):
     out = _stream_dir(spark, "materialize_volumes", out_dir)

@@ -45,6 +45,12 @@ def latest_inbound(inbound: DataFrame) -> DataFrame:
         F.col("ts").alias("updated_at"))
 
 
+def inbound_updates(inbound: DataFrame) -> DataFrame:
+    """The molatest log: for every accepted record its pair's ``key`` and, as ``value``, the receive time as text."""
+    received = records(accepted_inbound(inbound), "partition", "offset", "from", "to", "receivedAt")
+    return received.select(compose_key("from", "to").alias("key"), format_instant("receivedAt").alias("value"))
+
+
 def list_latest(inbound: DataFrame) -> DataFrame:
     """Every latest-inbound entry as a 'key=K - V' line."""
     return latest_inbound(inbound).select(

@@ -7,23 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from msgflow.functions.instants import format_instant
-from msgflow.functions.keys import compose_key
 from msgflow.plans.correlation import correlate_submissions, minute_delivery_updates
-from msgflow.plans.inbound import accepted_inbound
+from msgflow.plans.inbound import inbound_updates
 from msgflow.plans.volume import daily_volume_final
-from msgflow.plans.common import records
 from msgflow.sources.sinks import keyed_records
 
 
 def result_records(callbacks: DataFrame, messages: DataFrame, inbound: DataFrame) -> DataFrame:
     """``topic``, ``key`` and ``value`` of every result and every update, none coalesced."""
-    received = records(accepted_inbound(inbound), "partition", "offset", "from", "to", "receivedAt")
     logs = {
         "submitted": keyed_records(correlate_submissions(callbacks, messages), "key", ["submitted", "message"]),
         "mt-country": keyed_records(daily_volume_final(callbacks), "key", ["start", "end", "from", "to", "count"]),
         "agg-recipient-country": keyed_records(minute_delivery_updates(callbacks, messages), "key",
                                                ["start", "end", "country", "from", "count"]),
-        "molatest": received.select(compose_key("from", "to").alias("key"), format_instant("receivedAt").alias("value")),
+        "molatest": inbound_updates(inbound),
     }
     return reduce(DataFrame.unionByName, [log.select(F.lit(name).alias("topic"), "key", "value") for name, log in logs.items()])

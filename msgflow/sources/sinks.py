@@ -27,10 +27,14 @@ from pyspark.sql import functions as F
 from msgflow.functions.keys import compose_key
 
 
+#: Nulls are written out, and times keep their microseconds.
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
 def keyed_records(df: DataFrame, key, value_cols: list[str]) -> DataFrame:
-    """(key, value) records with the value as JSON, nulls written out, as an output log holds them."""
+    """(key, value) records with the value as JSON, as an output log holds them."""
     k = F.col(key) if isinstance(key, str) else key
-    return df.select(k.alias("key"), F.to_json(F.struct(*value_cols), {"ignoreNullFields": "false"}).alias("value"))
+    return df.select(k.alias("key"), F.to_json(F.struct(*value_cols), JSON_OPTIONS).alias("value"))
 
 
 # Output logs of the jobs and how their records are keyed.
@@ -192,6 +196,12 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return t.join(done, "attempt", "left_semi").drop("attempt").withColumn("batch_id", F.col("batch_id").cast("long"))
 
 
+def read_batch(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The rows of one committed micro-batch, or None if there is none; its cost does not grow with the others."""
+    done = _committed(spark, os.path.join(f"{path}-commits", f"batch_id={batch_id}"))
+    return spark.read.parquet(os.path.join(path, f"batch_id={batch_id}", f"attempt={done[0]}")) if done else None
+
+
 def read_newest(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
     """View of a batch-keyed table: the row with the highest batch id per key."""
     t = read_batches(spark, path, schema)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from msgflow.functions.instants import format_instant
 from msgflow.functions.keys import compose_key
 from msgflow.operators.aggregates import ARRIVAL_ORDER
-from msgflow.sources.sinks import keyed_records, read_newest, write_batch
+from msgflow.sources.sinks import read_newest, write_batch
 from msgflow.sources.tables import RECORD_ID, distinct_records
 from msgflow.streaming.common import StreamInput, metered, start_batch_table, start_file_sink
 
@@ -24,21 +24,25 @@ def start_latest_inbound(spark: SparkSession, src: StreamInput, out_dir: str, tr
 
     The aggregation state holds one row per pair.  Last arrival is a
     maximum over (ts, partition, offset), so micro-batch boundaries,
-    restarts and replayed copies cannot change it.
+    restarts and replayed copies cannot change it.  A pair is published
+    when its last arrival is new, not when an older record is read late.
     """
     ib = src.read(spark, "inbound")
     order = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
     accepted = metered(ib.where(F.col("receivedAt").isNotNull()), "aggregatedByLastMo")
-    latest = (accepted.groupBy("from", "to")
-              .agg(F.max_by(F.struct("receivedAt", "ts"), order).alias("_l"))
-              .select("from", "to", "_l.receivedAt", "_l.ts"))
+    # A micro-batch has one current time, also when it is replayed: it tells in which one a record was read first.
+    read = -F.unix_micros(F.current_timestamp())
+    latest = (accepted.withColumn("read", read).groupBy("from", "to")
+              .agg(F.max(F.struct(order.alias("arrival"), "read", "receivedAt")).alias("_l"))
+              .where(F.col("_l.read") == read)
+              .select("from", "to", "_l.receivedAt", "_l.arrival.ts"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(compose_key("from", "to").alias("key"), "from", "to",
                             F.col("receivedAt").alias("received_at"), format_instant("receivedAt").alias("value"),
                             F.col("ts").alias("updated_at")).persist()
         write_batch(rows, os.path.join(out_dir, LATEST), batch_id)
-        write_batch(keyed_records(rows, F.col("key"), ["value"]), os.path.join(out_dir, MOLATEST), batch_id)
+        write_batch(rows.select("key", "value"), os.path.join(out_dir, MOLATEST), batch_id)
         rows.unpersist()
 
     q1 = start_batch_table(latest, out_dir, LATEST, publish, trigger)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from msgflow import jobs
 from msgflow.plans import correlation, inbound, lifecycle, volume
-from msgflow.sources.sinks import read_batches, read_newest, write_batch
+from msgflow.sources.sinks import keyed_records, read_batches, read_newest, write_batch
 from msgflow.sources.tables import load_table
 from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
 from msgflow.streaming import volume as s_volume
@@ -274,7 +274,31 @@ def test_published_logs_hold_the_returned_rows(spark, sf001, tmp_path):
         out = str(tmp_path / log)
         rows = job(spark, sf001, out_dir=out)
         records = spark.read.parquet(os.path.join(out, log))
-        assert records.columns == ["key", "value"] and records.count() == rows.count() > 0
+        assert records.columns == ["key", "value"]
+        # These two logs hold every update on the way to the table.
+        n = {"molatest": lambda: inbound.accepted_inbound(load_table(spark, sf001, "inbound")).select("partition", "offset").distinct().count(),
+             "agg-recipient-country": lambda: rows.agg(F.sum("count")).first()[0]}.get(log, rows.count)()
+        assert records.count() == n > 0
+
+
+def test_only_a_newer_arrival_updates_its_pair(spark, tmp_path):
+    # Made-up inbound messages: an older record, a copy of the first one and a newer record follow the first.
+    schema = load_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.01", "inbound").schema
+    time_of = lambda minute: dt.datetime(2024, 3, 1, 12, minute, tzinfo=dt.timezone.utc)
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    for minute, offset in ((5, 1), (3, 0), (5, 1), (9, 2)):
+        values = {"ts": time_of(minute), "receivedAt": time_of(minute), "partition": 0, "offset": offset, "from": "+1", "to": "S"}
+        row = tuple(values.get(name) for name in schema.names)
+        spark.createDataFrame([row], schema).coalesce(1).write.mode("append").parquet(folder)
+        common.await_all(s_inbound.start_latest_inbound(spark, common.StreamInput(folder, "*.parquet", 1), out))
+    sent = read_batches(spark, os.path.join(out, s_inbound.MOLATEST)).orderBy("batch_id").select("value").collect()
+    assert [r.value for r in sent] == ["2024-03-01T12:05:00Z", "2024-03-01T12:09:00Z"]
+
+
+def test_published_values_keep_microseconds(spark):
+    exact = spark.sql("SELECT 'k' AS key, named_struct('at', timestamp'2024-03-01 12:00:00.123456Z') AS submitted")
+    value = keyed_records(exact, "key", ["submitted"]).first().value
+    assert value == '{"submitted":{"at":"2024-03-01T12:00:00.123456Z"}}'
 
 
 def test_lookup_streams_answer_from_the_published_days(spark, sf001, tmp_path):
