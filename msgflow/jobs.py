@@ -483,6 +483,17 @@ def minute_deliveries_stream(spark, tables_dir, out_dir: str | None = None,
     return s_corr.published_minutes(spark, out)
 
 
+def minute_deliveries_final_stream(spark, tables_dir, out_dir: str | None = None,
+                                   join_grace_ms: int = s_corr.DEFAULT_JOIN_GRACE_MS, width_ms: int = s_corr.WIDTH_MS):
+    """Delivered counts of the minutes that have closed, each appended once."""
+    out = _stream_dir(spark, "minute_deliveries_final_stream", out_dir)
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_corr.start_final_minutes(
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"), out,
+        join_grace_ms=join_grace_ms, width_ms=width_ms))
+    return s_corr.final_minutes(spark, out)
+
+
 def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
     out = _stream_dir(spark, "expand_lifecycle_stream", out_dir)
     _t(spark, tables_dir, "messages")

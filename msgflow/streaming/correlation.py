@@ -2,10 +2,14 @@
 
 Stream-stream joins keep each side's rows in state until the other side's
 watermark passes them by more than the join width; the time-range condition
-on the watermarked columns is what lets Spark evict that state.  The joined
+on the watermarked columns is what lets Spark evict that state.  Part of the
+join key is a stretch of time, so the state of a key that holds much of the
+traffic is spread over many partitions.
+
+Final counts come from one query: both joins, then minutes that are appended
+once the watermark has passed them.  Running counts take two: the joined
 delivery rows are appended to an intermediate table, and a second query
-keeps running per-minute counts over that table in update mode (Spark
-refuses update output right after a stream-stream join).
+counts them in update mode, which Spark refuses right after a stream-stream join.
 """
 
 from __future__ import annotations
@@ -24,14 +28,25 @@ from msgflow.streaming.common import StreamInput, metered, records_within, start
 SUBMITTED_OUT = "submitted"
 JOINED_OUT = "delivered_joined"
 MINUTES_OUT = "agg-recipient-country"
+FINAL_MINUTES_OUT = f"final/{MINUTES_OUT}"
 WIDTH_MS = 5 * 3_600_000
 DEFAULT_JOIN_GRACE_MS = 14 * 3_600_000
 DEFAULT_MINUTE_GRACE_MS = 23 * 3_600_000 + 59 * 60_000
 
 
-def _within(a: str, b: str, width_ms: int):
+def _join_within(left: DataFrame, right: DataFrame, key: tuple[str, str], ts: tuple[str, str], width_ms: int) -> DataFrame:
+    """Pairs of rows with equal keys and times at most ``width_ms`` apart.
+
+    Time is cut into stretches of four widths.  A left row belongs to its own, a right row to each
+    that it can have partners in, so a pair meets once.
+    """
     width = F.expr(f"INTERVAL '{width_ms // 1000}.{width_ms % 1000:03d}' SECOND")
-    return (F.col(a) >= F.col(b) - width) & (F.col(a) <= F.col(b) + width)
+    stretch = lambda time: F.floor(F.unix_millis(time) / F.lit(4 * max(width_ms, 1)))
+    (a, b), at = ts, F.col(ts[1])
+    left = left.withColumn("_left", stretch(F.col(a)))
+    right = right.withColumn("_right", F.explode(F.array_distinct(F.array(stretch(at - width), stretch(at + width)))))
+    near = (F.col(a) >= at - width) & (F.col(a) <= at + width)
+    return left.join(right, (F.col(key[0]) == F.col(key[1])) & (F.col("_left") == F.col("_right")) & near).drop("_left", "_right")
 
 
 def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
@@ -47,7 +62,7 @@ def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
     m = records_within(messages.read(spark, "messages"), grace_ms).select(
         F.col("key").alias("m_key"), F.col("ts").alias("m_ts"), F.col("partition").alias("m_partition"),
         F.col("offset").alias("m_offset"), F.struct(*[F.col(f) for f in MESSAGE_FIELDS]).alias("message"))
-    j = c.join(m, (F.col("c_key") == F.col("m_key")) & _within("c_ts", "m_ts", width_ms))
+    j = _join_within(c, m, ("c_key", "m_key"), ("c_ts", "m_ts"), width_ms)
     out = j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
                    "c_partition", "c_offset", "m_partition", "m_offset")
     return metered(out, "submitted-join")
@@ -65,25 +80,53 @@ def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, SUBMITTED_OUT))
 
 
-def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
-                            trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS,
-                            width_ms: int = WIDTH_MS):
-    """First stage: append each delivered receipt joined to its correlated submission.
+def delivered_stream(spark: SparkSession, callbacks: StreamInput, messages: StreamInput,
+                     grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS) -> DataFrame:
+    """Delivered receipts joined to their correlated submissions, as a stream.
 
     The callbacks stream is opened once and feeds both the submission and
     the delivery side.
     """
     cb = callbacks.read(spark, "callbacks")
-    s = correlated_stream(spark, cb, messages, join_grace_ms, width_ms).select(
+    s = correlated_stream(spark, cb, messages, grace_ms, width_ms).select(
         F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), "c_partition", "c_offset", "m_partition",
         "m_offset", F.col("message.from").alias("from"), F.col("message.country").alias("country"))
-    d = records_within(filter_status(cb, DELIVERED), join_grace_ms).select(
+    d = records_within(filter_status(cb, DELIVERED), grace_ms).select(
         F.col("key").alias("d_key"), F.col("ts").alias("d_ts"), F.col("partition").alias("d_partition"),
         F.col("offset").alias("d_offset"))
-    j = d.join(s, (F.col("d_key") == F.col("s_key")) & _within("d_ts", "s_ts", width_ms))
-    out = metered(j.select("d_ts", "s_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition",
-                           "m_offset", "from", "country"), "delivered-join")
-    return [start_file_sink(out, out_dir, JOINED_OUT, trigger)]
+    j = _join_within(d, s, ("d_key", "s_key"), ("d_ts", "s_ts"), width_ms)
+    return metered(j.select("d_ts", "s_ts", "d_partition", "d_offset", "c_partition", "c_offset", "m_partition",
+                            "m_offset", "from", "country"), "delivered-join")
+
+
+def start_final_minutes(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
+                        trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS):
+    """Append each minute's count per sender and country once, after it has closed.
+
+    A minute closes when the records read are ``join_grace_ms`` and two join widths past its end: by
+    then no receipt that is still accepted can find a partner in it.
+    """
+    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms)
+    counts = joined.drop("s_ts").groupBy(F.window("d_ts", "1 minute"), "from", "country").count()
+    return [start_file_sink(_minute_rows(counts), out_dir, FINAL_MINUTES_OUT, trigger)]
+
+
+def final_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The minutes appended so far."""
+    return spark.read.parquet(os.path.join(out_dir, FINAL_MINUTES_OUT))
+
+
+def _minute_rows(counts: DataFrame) -> DataFrame:
+    return counts.select(compose_key("from", "country").alias("key"), F.unix_millis("window.start").alias("start"),
+                         F.unix_millis("window.end").alias("end"), "country", "from", "count")
+
+
+def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
+                            trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS,
+                            width_ms: int = WIDTH_MS):
+    """First stage of the running counts: append the joined deliveries."""
+    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms)
+    return [start_file_sink(joined, out_dir, JOINED_OUT, trigger)]
 
 
 def start_minute_counts(spark: SparkSession, out_dir: str, trigger: dict | None = None,
@@ -92,12 +135,10 @@ def start_minute_counts(spark: SparkSession, out_dir: str, trigger: dict | None
     schema = spark.read.parquet(os.path.join(out_dir, JOINED_OUT)).schema
     joined = spark.readStream.schema(schema).parquet(os.path.join(out_dir, JOINED_OUT))
     counts = (joined.withWatermark("d_ts", f"{grace_ms} milliseconds")
-              .groupBy(F.window("d_ts", "1 minute"), "from", "country").count()
-              .select(compose_key("from", "country").alias("key"), F.unix_millis("window.start").alias("start"),
-                      F.unix_millis("window.end").alias("end"), "country", "from", "count"))
+              .groupBy(F.window("d_ts", "1 minute"), "from", "country").count())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, os.path.join(out_dir, MINUTES_OUT), batch_id)
+        write_batch(_minute_rows(batch), os.path.join(out_dir, MINUTES_OUT), batch_id)
 
     return [start_batch_table(counts, out_dir, MINUTES_OUT, publish, trigger)]
 

@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from msgflow.plans import volume
+from msgflow.plans import correlation as minutes, volume
 from msgflow.sources.tables import load_table
-from msgflow.streaming import common, exact_volume, expiry
+from msgflow.streaming import common, correlation, exact_volume, expiry
 
 
 def rows(df):
@@ -107,3 +107,42 @@ def test_documents_expire_or_are_replaced(spark, odd_dir, tmp_path, cuts):
     live = {(r["from"], r["to"], r.ts) for r in expiry.live_documents(spark, out, at).collect()}
     assert live == {(f, t, start) for _, _, f, t, start, until, _ in want if start <= at < until} != set()
     assert expiry.rejected(spark, out).count() == inbound.where("receivedAt IS NULL").select("partition", "offset").distinct().count()
+
+
+def test_closed_minutes_come_once(spark, odd_dir, tmp_path):
+    callbacks, messages = (load_table(spark, odd_dir, name) for name in ("callbacks", "messages"))
+    bounds = ["2024-03-10", "2024-03-24"]
+    out, srcs = str(tmp_path / "out"), {}
+    for i in range(3):
+        for name, table in (("callbacks", callbacks), ("messages", messages)):
+            part = F.lit(0)
+            for bound in bounds:
+                part = part + (F.col("ts") >= F.lit(bound).cast("timestamp")).cast("int")
+            table.where(part == i).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            srcs[name] = common.StreamInput(str(tmp_path / name), "*.parquet", 1)
+        common.await_all(correlation.start_final_minutes(spark, srcs["callbacks"], srcs["messages"], out))
+    last = min(t.agg(F.max(F.unix_millis("ts"))).first()[0] for t in (callbacks, messages))
+    # Nothing was read late, so every minute that has closed has its full count.
+    closed = minutes.minute_deliveries(callbacks, messages).where(F.col("end") <= last - 24 * 3_600_000)
+    assert rows(correlation.final_minutes(spark, out)) == rows(closed) != []
+
+
+def test_state_of_one_key_is_spread(spark, tmp_path):
+    # Made-up receipts and messages that all share one key, over ten days.
+    schema = {name: load_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", name).schema for name in ("callbacks", "messages")}
+    start = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    srcs, tables = {}, {}
+    for name in schema:
+        values = [{"key": "k", "partition": 0, "offset": i, "ts": start + dt.timedelta(hours=i), "type": "submitted", "externalId": "e"}
+                  for i in range(240)]
+        tables[name] = spark.createDataFrame([tuple(v.get(c) for c in schema[name].names) for v in values], schema[name])
+        tables[name].coalesce(1).write.parquet(str(tmp_path / name))
+        srcs[name] = common.StreamInput(str(tmp_path / name), "*.parquet")
+    out = str(tmp_path / "out")
+    query, = correlation.start_correlate_submissions(spark, srcs["callbacks"], srcs["messages"], out, grace_ms=20 * 86_400_000)
+    query.awaitTermination()
+    want = minutes.correlate_submissions(tables["callbacks"], tables["messages"])
+    assert correlation.correlated(spark, out).count() == want.count() > 2000
+    state = spark.read.format("statestore").option("joinSide", "left").option("operatorId", 0).load(
+        os.path.join(out, "_checkpoints", correlation.SUBMITTED_OUT))
+    assert state.select("partition_id").distinct().count() > 2
