@@ -22,6 +22,8 @@ from msgflow.session import shared_dir
 CHUNK = 1 << 18
 #: Smaller payloads are written again and not referred to.
 MIN_REVISIT = 100
+#: The fields of a record or of its HTTP message take no more than this.
+HEAD_BYTES = 1 << 20
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 CHUNKS = ("record_id string, record_type string, target_uri string, refers_to string, chunk long, last boolean, "
           "data binary, payload_bytes long, payload_digest string")
@@ -78,37 +80,51 @@ class _Unpacked:
         del self.held[:n]
         return out
 
-    def head(self) -> dict[str, str]:
-        """The fields up to an empty line; the first line's text is under the empty name."""
-        while (end := self.held.find(b"\r\n\r\n")) < 0:
-            if not self._more():
-                return {}
-        lines = self.read(end + 4).decode().split("\r\n")
-        return {"": lines[0]} | {k.lower(): v for k, v in (line.split(": ", 1) for line in lines[1:] if ": " in line)}
+    def head(self, most: int) -> tuple[dict[str, str], int]:
+        """The fields up to an empty line and the bytes that they take; nothing is read if ``most`` bytes hold no such line."""
+        while (end := self.held.find(b"\r\n\r\n", 0, most)) < 0:
+            if len(self.held) >= most or not self._more():
+                return {}, 0
+        lines = self.read(end + 4).decode(errors="replace").split("\r\n")
+        fields = (line.partition(":") for line in lines[1:])
+        return {"": lines[0]} | {name.strip().lower(): value.strip() for name, colon, value in fields if colon}, end + 4
 
 
 def read_records(source, chunk: int = CHUNK) -> Iterator[dict]:
-    """The chunks of all records of an archive, in their order; every record has one at least."""
+    """The chunks of all records of a gzipped archive, in their order; every record has one at least.
+
+    The payload of a record that holds an HTTP message is what follows the message's head, as it was
+    sent; that of any other record, such as ``warcinfo`` or ``metadata``, is all of it.  A revisit has no
+    payload of its own: its size and digest are those that it states, null if it does not.
+    """
     data = _Unpacked(source)
-    while fields := data.head():
-        http = data.head()
-        row = {"record_id": fields["warc-record-id"], "record_type": fields["warc-type"],
+    while True:
+        fields, size = data.head(HEAD_BYTES)
+        if not size:
+            if data.read(1):
+                raise ValueError("a record begins without its fields")
+            return
+        n = int(fields["content-length"])
+        http, size = {}, 0
+        if fields.get("content-type", "").startswith("application/http"):
+            http, size = data.head(min(n, HEAD_BYTES))
+        row = {"record_id": fields.get("warc-record-id"), "record_type": fields.get("warc-type"),
                "target_uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to")}
-        n = int(http["content-length"])
-        if row["record_type"] == "revisit":
-            yield row | {"chunk": 0, "last": True, "data": b"", "payload_bytes": n,
-                         "payload_digest": fields["warc-payload-digest"].removeprefix("sha256:")}
-        else:
-            digest, at, nr = hashlib.sha256(), 0, 0
-            while not nr or at < n:
-                part = data.read(min(chunk, n - at))
-                if len(part) < min(chunk, n - at):
-                    raise ValueError(f"{row['record_id']} is cut short")
-                at += len(part)
+        digest, at, nr, n = hashlib.sha256(), 0, 0, n - size
+        revisit = row["record_type"] == "revisit"
+        if revisit:
+            stated = http.get("content-length", "")
+            yield row | {"chunk": 0, "last": True, "data": b"", "payload_bytes": int(stated) if stated.isdecimal() else None,
+                         "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None}
+        while at < n or not (nr or revisit):
+            part = data.read(min(chunk, n - at))
+            if len(part) < min(chunk, n - at):
+                raise ValueError(f"{row['record_id']} is cut short")
+            at += len(part)
+            if not revisit:
                 digest.update(part)
-                yield row | {"chunk": nr, "last": at == n, "data": part, "payload_bytes": at,
-                             "payload_digest": digest.hexdigest()}
-                nr += 1
+                yield row | {"chunk": nr, "last": at == n, "data": part, "payload_bytes": at, "payload_digest": digest.hexdigest()}
+            nr += 1
         data.read(4)
 
 
@@ -150,8 +166,12 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     return pages.sparkSession.read.parquet(f"{folder}/archives")
 
 
-def read_archives(spark: SparkSession, folder: str, chunk: int = CHUNK, with_data: bool = True) -> DataFrame:
-    """The chunk table of all archives; without data, only each record's last chunk is kept, and no bytes."""
+def read_archives(spark: SparkSession, folder: str, chunk: int = CHUNK, with_data: bool = True,
+                  archives: DataFrame | None = None) -> DataFrame:
+    """The chunk table of all archives; without data, only each record's last chunk is kept, and no bytes.
+
+    Archives from elsewhere are named by ``archives``, a table with the file names in ``archive``.
+    """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _file_system(folder)
         for batch in batches:
@@ -170,7 +190,7 @@ def read_archives(spark: SparkSession, folder: str, chunk: int = CHUNK, with_dat
                             rows, held = [], 0
                     yield pa.RecordBatch.from_pylist(rows, schema=_CHUNKS)
 
-    archives = spark.read.parquet(f"{folder}/archives")
+    archives = spark.read.parquet(f"{folder}/archives") if archives is None else archives
     return archives.select("archive").repartition(max(1, archives.count())).mapInArrow(read, CHUNKS)
 
 

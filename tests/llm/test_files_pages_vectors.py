@@ -1,5 +1,6 @@
 """Token files, packing, archives, pages and vectors: exact round trips and plain versions over made-up rows."""
 
+import gzip
 import hashlib
 import io
 import random
@@ -219,3 +220,25 @@ def test_a_page_among_many_copies_loses_its_template(spark):
 
 def test_no_pages(spark):
     assert page_text.extract_pages(spark.createDataFrame([], "page_id long, url string, html string")).collect() == []
+
+
+def test_archives_from_elsewhere(spark, tmp_path):
+    # A made-up archive as crawlers write them: other kinds of records, and a page without a stated length.
+    def record(kind, block, *fields):
+        head = [f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", f"Content-Length: {len(block)}", *fields]
+        return gzip.compress("\r\n".join(["WARC/1.0", *head, "", ""]).encode() + block + b"\r\n\r\n")
+
+    http = "Content-Type: application/http; msgtype="
+    (tmp_path / "a.warc.gz").write_bytes(
+        record("warcinfo", b"software: x\r\n\r\nmore", "Content-Type: application/warc-fields")
+        + record("request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n", f"{http}request")
+        + record("response", b"HTTP/1.1 200 OK\r\nServer:x\r\n\r\n<p>page" + b"x" * 20, f"{http}response", "WARC-Target-URI: http://a/")
+        + record("revisit", b"HTTP/1.1 200 OK\r\n\r\n", f"{http}response", "WARC-Payload-Digest: sha1:ABC")
+        + record("metadata", b""))
+    found = warc.read_archives(spark, str(tmp_path), chunk=20, archives=spark.createDataFrame([("a.warc.gz",)], "archive string"))
+    got = {}
+    for r in found.orderBy("chunk").collect():
+        got[r.record_type] = (got.get(r.record_type, (b"",))[0] + r.data, r.payload_bytes, r.payload_digest)
+    sha = lambda data: (data, len(data), hashlib.sha256(data).hexdigest())
+    assert got == {"warcinfo": sha(b"software: x\r\n\r\nmore"), "request": sha(b""), "response": sha(b"<p>page" + b"x" * 20),
+                   "revisit": (b"", None, "sha1:ABC"), "metadata": sha(b"")}
