@@ -16,12 +16,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from msgflow.llm.files import file_system, shared_uri
 from msgflow.llm.tokens import SLICE_BYTES, encoder, tokenizer_file, with_end
 from msgflow.llm.words import text_slices
 from msgflow.session import shared_dir
@@ -124,10 +124,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     succeeded, so what a lost executor left is never read.  A null text is empty; documents
     without an id come first; repeated rows are all written.
     """
+    folder = shared_uri(docs.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         wide = encode.tokenizer.get_vocab_size() > 1 << 16 or end_id >= 1 << 16
-        files, path = _file_system(folder)
+        files, path = file_system(folder)
         files.create_dir(path, recursive=True)
         name, writer = f"{uuid.uuid4().hex}.tokens.zst", None
         with files.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -154,16 +156,12 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
 _MANIFEST = pa.schema([("file", pa.string())] + [(n, pa.int64()) for n in ("first_id", "last_id", "n_docs", "n_tokens")])
 
 
-def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (
-        pafs.LocalFileSystem(), folder)
-
-
 def read_token_files(spark: SparkSession, folder: str, first: int | None = None, last: int | None = None) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``, little-endian unsigned 32-bit.
 
     With ``first`` or ``last``, only documents with ids in that range are decompressed.
     """
+    folder = shared_uri(spark, folder)
     manifest = spark.read.parquet(f"{folder}/manifest")
     # One row per file, so this window stays small whatever the files hold.
     order = Window.orderBy(F.col("first_id").asc_nulls_first(), F.col("last_id").asc_nulls_first(), "file")
@@ -175,7 +173,7 @@ def read_token_files(spark: SparkSession, folder: str, first: int | None = None,
         manifest = manifest.where(F.col("first_id") <= last)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(folder)
+        files, path = file_system(folder)
         for batch in batches:
             for name, before in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 with files.open_input_file(f"{path}/{name}") as source:

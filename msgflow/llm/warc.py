@@ -13,10 +13,10 @@ import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow.llm.files import file_system, shared_uri
 from msgflow.session import shared_dir
 
 CHUNK = 1 << 18
@@ -128,10 +128,6 @@ def read_records(source, chunk: int = CHUNK) -> Iterator[dict]:
         data.read(4)
 
 
-def _file_system(folder: str) -> tuple[pafs.FileSystem, str]:
-    return pafs.FileSystem.from_uri(folder) if ":" in folder.split("/")[0] else (pafs.LocalFileSystem(), folder)
-
-
 def first_of_equals(pages: DataFrame, min_bytes: int = MIN_REVISIT) -> DataFrame:
     """``page_id`` and ``refers_to`` of the pages whose payload a page with a smaller id has too."""
     payload = F.coalesce("html", F.lit("")).cast("binary")
@@ -148,8 +144,10 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     names the archives of tasks that succeeded; what a lost executor left is never read.  A null
     ``html`` is an empty payload; repeated rows are written as often as they come.
     """
+    folder = shared_uri(pages.sparkSession, folder)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(folder)
+        files, path = file_system(folder)
         files.create_dir(path, recursive=True)
         name, n = f"{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(f"{path}/{name}", compression=None) as out:
@@ -172,8 +170,10 @@ def read_archives(spark: SparkSession, folder: str, chunk: int = CHUNK, with_dat
 
     Archives from elsewhere are named by ``archives``, a table with the file names in ``archive``.
     """
+    folder = shared_uri(spark, folder)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, path = _file_system(folder)
+        files, path = file_system(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 with files.open_input_stream(f"{path}/{name}", compression=None) as source:

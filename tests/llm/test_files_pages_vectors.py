@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
-from msgflow.llm import packing, page_text, token_files, tokens, vector_dedup, warc
+from msgflow.llm import files, packing, page_text, token_files, tokens, vector_dedup, warc
 
 TEXTS = ["Hello, WORLD. it's 3.5!", "a <|endoftext|> b <|ENDOFTEXT|>", None, "", "É é  naïve\n\ttext…", "one two. " * 900, "no stop " * 3000]
 
@@ -242,3 +242,10 @@ def test_archives_from_elsewhere(spark, tmp_path):
     sha = lambda data: (data, len(data), hashlib.sha256(data).hexdigest())
     assert got == {"warcinfo": sha(b"software: x\r\n\r\nmore"), "request": sha(b""), "response": sha(b"<p>page" + b"x" * 20),
                    "revisit": (b"", None, "sha1:ABC"), "metadata": sha(b"")}
+
+
+def test_folders_without_a_scheme_are_where_spark_reads_them(spark, tmp_path):
+    assert files.shared_uri(spark, str(tmp_path)) == f"file:{tmp_path}"
+    assert files.shared_uri(spark, "file:///a/b") in ("file:/a/b", "file:///a/b")
+    with pytest.raises((OSError, ValueError, pa.ArrowInvalid)):
+        files.file_system("nowhere://host/folder")
