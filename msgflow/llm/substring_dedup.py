@@ -52,14 +52,22 @@ def factor(at: np.ndarray, ref: np.ndarray, shift: np.ndarray, min_words: int) -
     new[1:] = (np.diff(at) > 1) | (np.diff(ref) != 0) | (np.diff(shift) != 0)
     heads = np.flatnonzero(new)
     lasts = at[np.append(heads[1:], len(at)) - 1]
-    factors, covered = [], -1
-    for i in np.lexsort((-lasts, at[heads])):
-        if lasts[i] > covered:
-            start = max(int(at[heads[i]]), covered + 1)
-            covered = int(lasts[i])
-            factors.append({"start": start, "length": covered + min_words - start,
-                            "ref_id": int(ref[heads[i]]), "ref_start": int(start + shift[heads[i]])})
-    return factors
+    order = np.argsort(at[heads], kind="stable")
+    stretches = list(zip(at[heads][order].tolist(), lasts[order].tolist(), heads[order].tolist(), strict=True))
+    factors, start, furthest, i = [], 0, (-1, 0), 0
+    while True:
+        while i < len(stretches) and stretches[i][0] <= start:
+            furthest = max(furthest, stretches[i][1:])
+            i += 1
+        last, head = furthest
+        if last >= start:
+            factors.append({"start": start, "length": last + min_words - start,
+                            "ref_id": int(ref[head]), "ref_start": int(start + shift[head])})
+            start = last + 1
+        elif i < len(stretches):
+            start = stretches[i][0]
+        else:
+            return factors
 
 
 def remove_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -75,9 +83,13 @@ def remove_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: s
     """
     added = ("n_words", "n_removed", "factors")
     found = duplicate_phrases(docs, id_column, text_column, min_words)
-    rows = docs.drop(*added).withColumn("_owner", F.col(id_column).cast("long"))
-    joined = rows.join(found.select(*[F.col(c).alias(f"_{c}") for c in found.columns]), "_owner", "left")
-    joined = joined.select(*docs.drop(*added).columns, "_at", "_ref", "_shift")
+    # A beginning that no input column has.
+    own = "_"
+    while any(c.startswith(own) for c in docs.columns):
+        own += "_"
+    rows = docs.drop(*added).withColumn(f"{own}owner", F.col(id_column).cast("long"))
+    joined = rows.join(found.select(*[F.col(c).alias(f"{own}{c}") for c in found.columns]), f"{own}owner", "left")
+    joined = joined.select(*docs.drop(*added).columns, *[f"{own}{c}" for c in ("at", "ref", "shift")])
     schema = docs.drop(*added).schema
     out = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
 

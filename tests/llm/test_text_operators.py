@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ def docs(spark, rows):
 def test_repeated_passages_are_cut(docs, rows):
     texts = {r[0]: re.findall(WORD, r[1] or "") for r in rows if r[0] is not None}
     found = Counter(tuple(w[i:i + 35]) for w in texts.values() for i in range(len(w) - 34))
-    got = substring_dedup.remove_duplicates(docs).collect()
+    got = substring_dedup.remove_duplicates(docs.withColumn("_at", F.lit("own"))).collect()
+    assert {row._at for row in got} == {"own"}
     assert len(got) == len(rows)
     for row in got:
         if row.doc_id is None:
@@ -207,3 +209,11 @@ def test_digest_of_kept_words(spark, tmp_path):
     spark.createDataFrame([(1, " a\tb "), (2, None)], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
     got = {r.doc_id: r.kept_sha256 for r in substring_dedup.deduplicated_digest(spark, str(tmp_path)).collect()}
     assert got == {1: hashlib.sha256(b"a b").hexdigest(), 2: hashlib.sha256(b"").hexdigest()}
+
+
+def test_factors_reach_as_far_as_they_can():
+    # Phrases 0-4 stand at one place of the reference, 1-9 at another and 3-6 at a third.
+    places = [(at, ref) for ref, span in ((1, range(5)), (2, range(1, 10)), (3, range(3, 7))) for at in span]
+    at, ref = np.array(places).T
+    found = substring_dedup.factor(at, ref, np.full(len(at), 100), 35)
+    assert [(f["start"], f["length"], f["ref_id"], f["ref_start"]) for f in found] == [(0, 39, 1, 100), (5, 39, 2, 105)]
