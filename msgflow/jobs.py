@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from msgflow.functions.days import zoned_day
 from msgflow.functions.instants import epoch_millis as _ms, format_instant as _iso, from_epoch_millis
 from msgflow.operators.filters import filter_status as _filter_status
-from msgflow.plans import audit, conversations, correlation, documents, inbound as mo, landing, lifecycle, metrics, publish
+from msgflow.plans import audit, conversations, correlation, documents, inbound as mo, landing, latency, lifecycle, metrics, publish
 from msgflow.plans import replies, reports, volume
 from msgflow.plans.common import records
 from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
 from msgflow.sources.tables import load_table, read_topic as _read_topic
 from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
-from msgflow.streaming import exact_volume, expiry, metrics as s_metrics, topics, volume as s_volume
+from msgflow.streaming import exact_volume, expiry, local_days, metrics as s_metrics, topics, volume as s_volume
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -198,6 +198,17 @@ def latency_summary(spark, tables_dir):
     return correlation.latency_summary(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
 
 
+def rolling_latency(spark, tables_dir, days: int = 30, table_path: str | None = None):
+    """Latency percentiles per country over the ``days`` days up to each day.
+
+    They are answered from the summaries at ``table_path`` (a fresh folder under the shared folder when
+    not given), which gets those of the landed days first; days landed earlier stay.
+    """
+    new = latency.daily_latencies(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "messages"))
+    path = table_path or _scratch(spark, "daily_latencies")
+    return latency.rolling_latency(sinks.upsert_by_key(spark, new, path, ["country", "day"]), days)
+
+
 def latency_percentiles_approx(spark, tables_dir):
     return correlation.latency_percentiles_approx(_t(spark, tables_dir, "callbacks"),
                                                   _t(spark, tables_dir, "messages"))
@@ -494,6 +505,16 @@ def minute_deliveries_final_stream(spark, tables_dir, out_dir: str | None = None
     return s_corr.final_minutes(spark, out)
 
 
+def local_day_totals_stream(spark, tables_dir, out_dir: str | None = None, join_grace_ms: int = s_corr.DEFAULT_JOIN_GRACE_MS,
+                            day_grace_ms: int = local_days.DEFAULT_DAY_GRACE_MS, width_ms: int = s_corr.WIDTH_MS):
+    """Delivered counts per sender and country of the country's business days that have ended, each appended once."""
+    out = _stream_dir(spark, "local_day_totals_stream", out_dir)
+    common.await_all(local_days.start_local_days(
+        spark, common.table_input(tables_dir, "callbacks"), common.table_input(tables_dir, "messages"),
+        _t(spark, tables_dir, "countries"), out, join_grace_ms=join_grace_ms, day_grace_ms=day_grace_ms, width_ms=width_ms))
+    return local_days.local_days(spark, out)
+
+
 def expand_lifecycle_stream(spark, tables_dir, out_dir: str | None = None):
     out = _stream_dir(spark, "expand_lifecycle_stream", out_dir)
     _t(spark, tables_dir, "messages")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from msgflow.plans import correlation as minutes, volume
 from msgflow.sources.tables import load_table
-from msgflow.streaming import common, correlation, exact_volume, expiry
+from msgflow.streaming import common, correlation, exact_volume, expiry, local_days
 
 
 def rows(df):
@@ -127,6 +127,32 @@ def test_closed_minutes_come_once(spark, odd_dir, tmp_path):
     assert rows(correlation.final_minutes(spark, out)) == rows(closed) != []
 
 
+def test_local_days_end_by_their_own_clock(spark, odd_dir, tmp_path):
+    callbacks, messages, countries = (load_table(spark, odd_dir, name) for name in ("callbacks", "messages", "countries"))
+    want = minutes.sender_country_local_daily(callbacks, messages, countries).collect()
+    # The clocks of New York and London change within these bounds.
+    bounds, out, srcs = ["2024-03-12", "2024-04-02"], str(tmp_path / "out"), {}
+    issued, grace = [], dt.timedelta(hours=30)
+    for i in range(3):
+        newest = []
+        for name, table in (("callbacks", callbacks), ("messages", messages)):
+            part = F.lit(0)
+            for bound in bounds:
+                part = part + (F.col("ts") >= F.lit(bound).cast("timestamp")).cast("int")
+            table.where(part == i).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+            srcs[name] = common.StreamInput(str(tmp_path / name), "*.parquet", 1)
+            newest.append(table.where(part <= i).agg(F.max("ts")).first()[0])
+        common.await_all(local_days.start_local_days(spark, srcs["callbacks"], srcs["messages"], countries, out,
+                                                     day_grace_ms=grace // dt.timedelta(milliseconds=1)))
+        now = rows(local_days.local_days(spark, out))
+        assert set(issued) <= set(now) and len(now) == len(set(now))
+        assert all(r.window_end + grace <= max(newest) for r in now)
+        issued = now
+    # Nothing was read late, so every day that has ended has its full count.
+    assert issued == sorted((r for r in want if r.window_end + grace <= min(newest)), key=repr)
+    assert len({r.window_end - r.window_start for r in issued}) > 1
+
+
 def test_state_of_one_key_is_spread(spark, tmp_path):
     # Made-up receipts and messages that all share one key, over ten days.
     schema = {name: load_table(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", name).schema for name in ("callbacks", "messages")}
