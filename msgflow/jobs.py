@@ -21,13 +21,13 @@ from msgflow.functions.days import zoned_day
 from msgflow.functions.instants import epoch_millis as _ms, format_instant as _iso, from_epoch_millis
 from msgflow.operators.filters import filter_status as _filter_status
 from msgflow.plans import audit, conversations, correlation, documents, inbound as mo, landing, latency, lifecycle, metrics, publish
-from msgflow.plans import replies, reports, volume
+from msgflow.plans import replies, reports, run_report as runs, volume
 from msgflow.plans.common import records
 from msgflow.session import shared_dir
 from msgflow.sources import codec, sinks
 from msgflow.sources.tables import load_table, read_topic as _read_topic
 from msgflow.streaming import common, correlation as s_corr, inbound as s_inbound, lifecycle as s_life
-from msgflow.streaming import exact_volume, expiry, local_days, metrics as s_metrics, topics, volume as s_volume
+from msgflow.streaming import exact_volume, expiry, local_days, lookups, metrics as s_metrics, topics, volume as s_volume
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -308,6 +308,12 @@ def two_way_pairs(spark, tables_dir):
 
 # --- metrics ----------------------------------------------------------------
 
+def run_report(spark, tables_dir, out_dir: str | None = None):
+    """Run the four analytics, write their tables, and report what each took in, wrote and left out."""
+    return runs.run_report(*[_t(spark, tables_dir, n) for n in ("callbacks", "messages", "inbound")],
+                           out_dir or _scratch(spark, "run_report"))
+
+
 def stage_counts(spark, tables_dir):
     return metrics.stage_counts(*[_t(spark, tables_dir, n) for n in ("callbacks", "messages", "inbound")])
 
@@ -532,6 +538,26 @@ def event_rates_stream(spark, tables_dir, out_dir: str | None = None, grace_ms:
     return s_metrics.published_rates(spark, out)
 
 
+def decaying_rates_stream(spark, tables_dir, out_dir: str | None = None, grace_ms: int = s_metrics.DEFAULT_GRACE_MS):
+    """Decaying rates per stage, carried on from batch to batch."""
+    out = _stream_dir(spark, "decaying_rates_stream", out_dir)
+    cb, ms, ib = (common.table_input(tables_dir, n) for n in ("callbacks", "messages", "inbound"))
+    _t(spark, tables_dir, "callbacks")
+    common.await_all(s_corr.start_correlate_submissions(spark, cb, ms, out, grace_ms=grace_ms))
+    common.await_all(s_corr.start_minute_deliveries(spark, cb, ms, out, join_grace_ms=grace_ms))
+    common.await_all(s_metrics.start_decaying_rates(spark, cb, ms, ib, out, out, grace_ms=grace_ms))
+    return s_metrics.published_decaying_rates(spark, out)
+
+
+def lookup_answers_stream(spark, tables_dir, out_dir: str | None = None):
+    """Answers to volume lookups as they arrive, with the deliveries that each answer missed."""
+    out = _stream_dir(spark, "lookup_answers_stream", out_dir)
+    common.await_all(lookups.start_lookup_answers(
+        spark, common.table_input(tables_dir, "lookup_arrivals"), common.table_input(tables_dir, "callbacks"),
+        _t(spark, tables_dir, "lookup_requests"), out))
+    return lookups.lookup_answers(spark, out)
+
+
 def read_topic_stream(spark, tables_dir, out_dir: str | None = None):
     """Stream the callbacks topic's files into a de-duplicated record table and return it."""
     out = _stream_dir(spark, "read_topic_stream", out_dir)

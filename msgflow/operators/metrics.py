@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgflow.functions.days import floor_ms
@@ -84,11 +84,22 @@ def decaying_rates(stage_rows: DataFrame) -> DataFrame:
        ``applyInPandas`` (vectorized, see ``decayed_sums``).  Weeks run in parallel and each holds at most
        69,120 buckets, whatever the row count.
     """
-    end_us = (floor_ms(F.unix_millis("ts"), BUCKET_MS) + F.lit(BUCKET_MS)) * F.lit(1000)
-    age_s = (end_us - F.unix_micros("ts")) / F.lit(1e6)
-    per_bucket = (stage_rows.groupBy("stage", (end_us / F.lit(1000)).cast("long").alias("t_ms"))
-                  .agg(*[F.sum(F.exp(-age_s / F.lit(tau))).alias(name) for name, tau in DECAY_TAUS.items()])
-                  .withColumn("seg", F.floor(F.col("t_ms") / F.lit(SEGMENT_MS)).cast("long")))
+    return rates_of_buckets(stage_rows.groupBy("stage", _bucket_end_ms().alias("t_ms")).agg(*bucket_weights()))
+
+
+def _bucket_end_ms() -> Column:
+    return floor_ms(F.unix_millis("ts"), BUCKET_MS) + F.lit(BUCKET_MS)
+
+
+def bucket_weights() -> list[Column]:
+    """Aggregates over the rows of one bucket: what they still weigh at its end, for each rate."""
+    age_s = (_bucket_end_ms() * F.lit(1000) - F.unix_micros("ts")) / F.lit(1e6)
+    return [F.sum(F.exp(-age_s / F.lit(tau))).alias(name) for name, tau in DECAY_TAUS.items()]
+
+
+def rates_of_buckets(buckets: DataFrame) -> DataFrame:
+    """The rates at the end ``t_ms`` of every bucket of each stage, from the buckets' weights."""
+    per_bucket = buckets.withColumn("seg", F.floor(F.col("t_ms") / F.lit(SEGMENT_MS)).cast("long"))
     # Each bucket row serves its own week and, when it lies in the week's
     # last day, also leads in the next week: one pass emits both copies.
     in_last_day = F.col("t_ms") >= (F.col("seg") + 1) * F.lit(SEGMENT_MS) - F.lit(LEAD_IN_MS)

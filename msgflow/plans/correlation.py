@@ -63,8 +63,11 @@ def correlate_submissions(callbacks: DataFrame, messages: DataFrame, width_ms: i
 
 
 def _submission_side(callbacks: DataFrame, messages: DataFrame, width_ms: int) -> DataFrame:
-    s = correlate_submissions(callbacks, messages, width_ms, ["externalId"], ["id", "from", "to", "country"])
-    return s.select(F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), F.unix_millis("ts").alias("s_ms"),
+    return _as_join_side(correlate_submissions(callbacks, messages, width_ms, ["externalId"], ["id", "from", "to", "country"]))
+
+
+def _as_join_side(submissions: DataFrame) -> DataFrame:
+    return submissions.select(F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), F.unix_millis("ts").alias("s_ms"),
                     "c_partition", "c_offset", "m_partition", "m_offset",
                     F.col("message.from").alias("from"), F.col("message.country").alias("country"),
                     F.col("message.to").alias("to"), F.col("message.id").alias("message_id"))
@@ -76,14 +79,17 @@ def _delivery_side(callbacks: DataFrame) -> DataFrame:
                     F.col("partition").alias("d_partition"), F.col("offset").alias("d_offset"))
 
 
-def joined_deliveries(callbacks: DataFrame, messages: DataFrame, width_ms: int = FIVE_HOURS_MS) -> DataFrame:
+def joined_deliveries(callbacks: DataFrame, messages: DataFrame, width_ms: int = FIVE_HOURS_MS,
+                      submissions: DataFrame | None = None) -> DataFrame:
     """Each delivered receipt matched to a correlated submission within ``width_ms``.
 
     Columns: d_ts, d_ms, d_partition, d_offset, s_ts, s_ms, c/m record ids,
     and the message's from, to, country and id.  Unused columns are pruned
-    by the optimizer through both joins.
+    by the optimizer through both joins.  ``submissions``, the result of
+    ``correlate_submissions``, saves the first join where it is written already.
     """
-    return interval_join(_delivery_side(callbacks), _submission_side(callbacks, messages, width_ms),
+    side = _submission_side(callbacks, messages, width_ms) if submissions is None else _as_join_side(submissions)
+    return interval_join(_delivery_side(callbacks), side,
                          left_key="d_key", right_key="s_key", left_ms="d_ms", right_ms="s_ms", width_ms=width_ms)
 
 
@@ -104,8 +110,12 @@ def join_stages(callbacks: DataFrame, messages: DataFrame) -> tuple[DataFrame, D
 
 def minute_deliveries(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
     """Delivered receipts per message sender, message country and epoch minute."""
-    j = joined_deliveries(callbacks, messages).select("from", "country", "d_ts")
-    c = count_per_minute(j, ["from", "country"], ts="d_ts")
+    return count_minutes(joined_deliveries(callbacks, messages))
+
+
+def count_minutes(joined: DataFrame) -> DataFrame:
+    """Joined deliveries per sender, country and epoch minute."""
+    c = count_per_minute(joined.select("from", "country", "d_ts"), ["from", "country"], ts="d_ts")
     return c.select(compose_key("from", "country").alias("key"), "start", "end", "country", "from", "count")
 
 

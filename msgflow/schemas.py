@@ -68,6 +68,14 @@ COUNTRIES = StructType([
     StructField("day_start_hour", IntegerType(), False),
 ])
 
+# Volume lookups as they come in: when one arrived, and up to when deliveries were published by then.
+LOOKUP_ARRIVALS = StructType([
+    StructField("arrival_id", LongType(), False),
+    StructField("request_id", StringType(), False),
+    StructField("arrived_at", TimestampType(), False),
+    StructField("published_to", TimestampType(), False),
+])
+
 # Table name -> schema, for the landed tables a job reads.
 TABLES = {
     "messages": MESSAGES_TOPIC,
@@ -75,6 +83,7 @@ TABLES = {
     "inbound": INBOUND_TOPIC,
     "raw_records": RAW_RECORDS,
     "lookup_requests": LOOKUP_REQUESTS,
+    "lookup_arrivals": LOOKUP_ARRIVALS,
     "message_docs": MESSAGE_DOCS,
     "countries": COUNTRIES,
 }

@@ -6,9 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from msgflow.plans import correlation as minutes, volume
+from msgflow.plans import correlation as minutes, metrics as meters, volume
 from msgflow.sources.tables import load_table
-from msgflow.streaming import common, correlation, exact_volume, expiry, local_days
+from msgflow.streaming import common, correlation, exact_volume, expiry, local_days, lookups, metrics
 
 
 def rows(df):
@@ -172,3 +172,53 @@ def test_state_of_one_key_is_spread(spark, tmp_path):
     state = spark.read.format("statestore").option("joinSide", "left").option("operatorId", 0).load(
         os.path.join(out, "_checkpoints", correlation.SUBMITTED_OUT))
     assert state.select("partition_id").distinct().count() > 2
+
+
+def append_part(table, folder, i, cuts, place):
+    """Add every ``cuts``-th row to ``folder``, so each part spans the whole time and the later ones are late."""
+    table.where(F.pmod(F.xxhash64(place), F.lit(cuts)) == i).coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_lookups_count_what_was_published_and_what_was_missed(spark, odd_dir, tmp_path):
+    callbacks, requests, arrivals = (load_table(spark, odd_dir, name) for name in ("callbacks", "lookup_requests", "lookup_arrivals"))
+    # Made-up times: published up to six hours before the lookup came, so that answers miss something.
+    arrivals = arrivals.withColumn("published_to", F.expr("arrived_at - make_dt_interval(0, arrival_id % 7)"))
+    receipts = {(r.partition, r.offset): r for r in callbacks.where("type = 'delivered'").collect()}
+    asked = {r.request_id: r for r in requests.where("kind = 'volume-check'").collect()}
+    want = []
+    for a in arrivals.collect():
+        if a.request_id in asked:
+            r = asked[a.request_id]
+            times = [c.ts for c in receipts.values() if None not in (r["from"], r["to"]) and c.ts.date() == r.as_of.date()
+                     and (c["from"], c["to"]) == (r["from"], r["to"])]
+            seen = sum(t <= a.published_to for t in times)
+            want.append((a.arrival_id, a.request_id, a.arrived_at, seen or None, sum(a.published_to < t <= a.arrived_at for t in times)))
+    assert any(row[3] for row in want) and any(row[4] for row in want)
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    srcs = [common.StreamInput(f"{folder}/{name}") for name in ("arrivals", "callbacks")]
+    for i in range(3):
+        append_part(arrivals, f"{folder}/arrivals", i, 3, "arrival_id")
+        append_part(callbacks, f"{folder}/callbacks", i, 3, "offset")
+        common.await_all(lookups.start_lookup_answers(spark, *srcs, requests, out))
+    assert [tuple(r) for r in lookups.lookup_answers(spark, out).orderBy("arrival_id").collect()] == sorted(want)
+
+
+def test_rates_go_on_after_a_stop(spark, odd_dir, tmp_path):
+    topics = {name: load_table(spark, odd_dir, name) for name in ("callbacks", "messages", "inbound")}
+    subs, dels = minutes.join_stages(topics["callbacks"], topics["messages"])
+    joined = {correlation.SUBMITTED_OUT: subs.select(F.col("s_ts").alias("ts")), correlation.JOINED_OUT: dels.select("d_ts")}
+    folder, out = str(tmp_path), str(tmp_path / "out")
+    published = []
+    for i in range(3):
+        for name, table in topics.items():
+            append_part(table, f"{folder}/{name}", i, 3, "offset")
+        for name, table in joined.items():
+            append_part(table, f"{folder}/joins/{name}", i, 3, table.columns[0])
+        srcs = [common.StreamInput(f"{folder}/{name}") for name in topics]
+        common.await_all(metrics.start_decaying_rates(spark, *srcs, f"{folder}/joins", out, grace_ms=90 * 86_400_000))
+        published.append(metrics.published_decaying_rates(spark, out).count())
+    assert published == sorted(set(published))
+    found, want = ({(r.stage, r.t): r[2:] for r in df.collect()} for df in (
+        metrics.published_decaying_rates(spark, out), meters.decaying_rates(*topics.values())))
+    assert found.keys() == want.keys()
+    assert all(found[k] == pytest.approx(want[k], rel=1e-9) for k in want)
