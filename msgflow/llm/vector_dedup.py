@@ -2,9 +2,10 @@
 
 A rotation of the vectors is learnt on a sample so that their signs make balanced codes that
 lose little.  Every vector's code is then held in several Hamming tables, each keyed by a
-selection of the code's bits; vectors that meet in a table are compared by their original
-components.  There are as many tables as it takes for a share of ``RECALL`` of sample pairs at
-the least similarity to meet in one of them.  Vectors of each length are searched on their own.
+selection of the code's bits.  Codes that meet in a table are compared by their differing bits, and
+only vectors with a near code there are fetched and compared by their original components.
+There are as many tables as it takes for a share of ``RECALL`` of sample pairs at the least
+similarity to meet in one of them.  Vectors of each length are searched on their own.
 """
 
 from __future__ import annotations
@@ -84,20 +85,29 @@ def unit_vectors(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _compare(ids: np.ndarray, copies: np.ndarray, chunk: np.ndarray, rows: np.ndarray, keys: np.ndarray, table: int,
-             min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
-    """For each vector under one table key, how many others it links with, and the smallest id it reaches.
+def _code_bits(codes: pa.ChunkedArray | pa.Array, d: int) -> np.ndarray:
+    """Packed codes as rows of ``d`` booleans."""
+    packed = np.frombuffer(b"".join(codes.to_pylist()), np.uint8).reshape(len(codes), -1)
+    return np.unpackbits(packed, axis=1, count=d).astype(bool)
+
+
+def _new_pairs(alike: np.ndarray, chunk: np.ndarray, keys: np.ndarray, table: int) -> np.ndarray:
+    """``alike`` without the pairs that are compared elsewhere.
 
     A pair that an earlier table brings together too is left to that one.  When the vectors come
     from two chunks, those of one chunk are not compared with each other.
     """
-    alike = rows @ rows.T >= min_cosine
     np.fill_diagonal(alike, False)
-    if chunk[0] != chunk[-1] or (chunk != chunk[0]).any():
+    if (chunk != chunk[0]).any():
         alike &= chunk[:, None] != chunk
     if table:
         a, b = np.nonzero(alike)
         alike[a, b] = (keys[a, :table] != keys[b, :table]).all(1)
+    return alike
+
+
+def _links(ids: np.ndarray, copies: np.ndarray, alike: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vector, how many others it is ``alike`` with, and the smallest id it reaches."""
     least, before = ids, None
     while before is None or (least != before).any():
         before = least
@@ -116,46 +126,72 @@ def _search(classes: DataFrame, d: int, count: int, min_cosine: float) -> DataFr
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("embedding").toArrow()
     sample = unit_vectors(sample["embedding"])
     mean, turn = learn_rotation(sample)
-    bits = table_bits(d, count, least_pairs(sample, mean, turn, min_cosine))
+    differ = least_pairs(sample, mean, turn, min_cosine)
+    bits = table_bits(d, count, differ)
     weights = [np.int64(1) << np.arange(len(b), dtype=np.int64) for b in bits]
+    # No sample pair differs in more bits.
+    reach = max((int(pairs.sum(1).max()) for pairs in differ), default=d)
+    table_keys = lambda codes: np.column_stack([codes[:, b] @ w for b, w in zip(bits, weights, strict=True)])
 
-    def keys(batches):
+    def encode(batches):
         for batch in batches:
-            if not len(batch):
-                continue
-            codes = (unit_vectors(batch.column(3)) - mean) @ turn >= 0
-            held = np.column_stack([codes[:, b] @ w for b, w in zip(bits, weights, strict=True)])
-            lists = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), len(bits)).cast(pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "codes"])
+            if len(batch):
+                codes = np.packbits((unit_vectors(batch.column(3)) - mean) @ turn >= 0, axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([c.tobytes() for c in codes], pa.binary())],
+                                                 names=[*batch.schema.names, "code"])
 
+    def hold(batches):
+        for batch in batches:
+            if len(batch):
+                held = table_keys(_code_bits(batch.column(2), d))
+                lists = pa.FixedSizeListArray.from_arrays(pa.array(held.ravel()), len(bits)).cast(pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([*batch.columns, lists], names=[*batch.schema.names, "keys"])
+
+    label = f"label {dict(classes.dtypes)['label']}"
     coded = materialize(classes.select("id", "copies", "label", "embedding").mapInArrow(
-        keys, f"id long, copies long, label {dict(classes.dtypes)['label']}, embedding array<double>, codes array<long>"), "codes")
-    held = coded.select("id", "label", F.posexplode("codes").alias("nr", "code"))
-    crowded = held.groupBy("label", "nr", "code").agg(F.count("*").alias("n")).where("n > 1")
-    held = held.join(crowded, ["label", "nr", "code"]).withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("long"))
+        encode, f"id long, copies long, {label}, embedding array<double>, code binary"), "codes")
+    held = coded.select("id", "label", "code").mapInArrow(hold, f"id long, {label}, code binary, keys array<long>")
+    held = held.select("id", "label", "code", F.posexplode("keys").alias("nr", "key"))
+    crowded = held.groupBy("label", "nr", "key").agg(F.count("*").alias("n")).where("n > 1")
+    held = held.join(crowded, ["label", "nr", "key"]).withColumn("chunks", F.ceil(F.col("n") / CHUNK).cast("long"))
     held = held.withColumn("chunk", F.pmod(F.xxhash64("id"), "chunks"))
     # A crowded key is compared chunk by chunk: each member goes to every pair of chunks that has its own.
     held = held.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1)))
-    group = F.xxhash64("label", "nr", "code", F.least("chunk", "other"), F.greatest("chunk", "other"))
+    group = F.xxhash64("label", "nr", "key", F.least("chunk", "other"), F.greatest("chunk", "other"))
     # Groups are small; tasks take many at a time.
     bins = max(64, count * len(bits) // 20_000)
-    held = held.select("id", "nr", "chunk", group.alias("grp"), F.when(F.col("chunks") > 1, group).otherwise(
+    held = held.select("id", "code", "nr", "chunk", group.alias("grp"), F.when(F.col("chunks") > 1, group).otherwise(
         F.pmod(group, F.lit(bins))).alias("bin"))
 
+    def groups(table: pa.Table):
+        """The rows of a bin in order of their groups, and where each group of two or more lies."""
+        table = table.take(np.argsort(table["grp"].to_numpy(), kind="stable"))
+        cuts = [0, *(np.flatnonzero(np.diff(table["grp"].to_numpy())) + 1), len(table)]
+        return table, [(a, b) for a, b in zip(cuts[:-1], cuts[1:], strict=True) if b - a > 1]
+
+    def near_codes(table: pa.Table) -> pa.Table:
+        table, parts = groups(table)
+        chunk, nr, some = table["chunk"].to_numpy(), table["nr"].to_numpy(), np.zeros(len(table), bool)
+        codes = _code_bits(table["code"], d)
+        keys, signs = table_keys(codes), np.where(codes, 1, -1).astype(np.float32)
+        for a, b in parts:
+            near = signs[a:b] @ signs[a:b].T >= d - 2 * reach
+            some[a:b] = _new_pairs(near, chunk[a:b], keys[a:b], int(nr[a])).any(1)
+        return table.filter(pa.array(some))
+
     def compare(table: pa.Table) -> pa.Table:
-        order = np.argsort(table["grp"].to_numpy(), kind="stable")
-        ids, copies, chunk, nr, grp = (table[c].to_numpy()[order] for c in ("id", "copies", "chunk", "nr", "grp"))
-        unit = unit_vectors(table["embedding"])[order]
-        codes = np.asarray(table["codes"].combine_chunks().flatten()).reshape(len(ids), -1)[order]
+        table, parts = groups(table)
+        ids, copies, chunk, nr = (table[c].to_numpy() for c in ("id", "copies", "chunk", "nr"))
+        unit, keys = unit_vectors(table["embedding"]), table_keys(_code_bits(table["code"], d))
         counts, least = np.zeros(len(ids), np.int64), ids.copy()
-        cuts = np.append(np.flatnonzero(np.diff(grp, prepend=grp[0] - 1)), len(ids))
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            if b - a > 1:
-                counts[a:b], least[a:b] = _compare(ids[a:b], copies[a:b], chunk[a:b], unit[a:b], codes[a:b], int(nr[a]), min_cosine)
+        for a, b in parts:
+            alike = _new_pairs(unit[a:b] @ unit[a:b].T >= min_cosine, chunk[a:b], keys[a:b], int(nr[a]))
+            counts[a:b], least[a:b] = _links(ids[a:b], copies[a:b], alike)
         some = counts > 0
         return pa.table({"id": ids[some], "n": counts[some], "least": least[some]})
 
-    return materialize(held.join(coded.select("id", "copies", "embedding", "codes"), "id").groupBy("bin").applyInArrow(
+    near = materialize(held.groupBy("bin").applyInArrow(near_codes, held.schema), "near_codes")
+    return materialize(near.join(coded.select("id", "copies", "embedding"), "id").groupBy("bin").applyInArrow(
         compare, "id long, n long, least long"), "links")
 
 
