@@ -306,6 +306,10 @@ def two_way_pairs(spark, tables_dir):
     return reports.two_way_pairs(_t(spark, tables_dir, "callbacks"), _t(spark, tables_dir, "inbound"))
 
 
+def misplaced_numbers(spark, tables_dir):
+    return reports.misplaced_numbers(*[_t(spark, tables_dir, n) for n in ("messages", "inbound", "countries")])
+
+
 # --- metrics ----------------------------------------------------------------
 
 def run_report(spark, tables_dir, out_dir: str | None = None):
