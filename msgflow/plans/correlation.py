@@ -281,13 +281,14 @@ def minute_peaks(callbacks: DataFrame, messages: DataFrame) -> DataFrame:
             .select("country", "day", F.timestamp_millis("_s").alias("peak_start"), "peak_count"))
 
 
-def sender_country_local_daily(callbacks: DataFrame, messages: DataFrame, countries: DataFrame) -> DataFrame:
+def sender_country_local_daily(callbacks: DataFrame, messages: DataFrame, countries: DataFrame,
+                               width_ms: int = FIVE_HOURS_MS) -> DataFrame:
     """Delivered counts per sender and destination country over the country's local business day.
 
     The countries list is a reference table of a few hundred rows at most,
     so it is broadcast once its row count is checked.
     """
-    j = joined_deliveries(callbacks, messages).select("from", "country", "d_ts")
+    j = joined_deliveries(callbacks, messages, width_ms).select("from", "country", "d_ts")
     c = broadcast_if_bounded(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
     w = zoned_day("d_ts", F.col("zone"), F.col("day_start_hour"))
     return (j.join(c, "country")

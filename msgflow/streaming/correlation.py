@@ -6,8 +6,8 @@ on the watermarked columns is what lets Spark evict that state.  Part of the
 join key is a stretch of time, so the state of a key that holds much of the
 traffic is spread over many partitions.
 
-Final counts come from one query: both joins, then minutes that are appended
-once the watermark has passed them.  Running counts take two: the joined
+Final counts are appended once the records read have passed a minute's end (see
+``closed_windows``).  Running counts take two queries: the joined
 delivery rows are appended to an intermediate table, and a second query
 counts them in update mode, which Spark refuses right after a stream-stream join.
 """
@@ -19,10 +19,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgflow.functions.days import MS_PER_MINUTE
 from msgflow.functions.keys import compose_key
 from msgflow.operators.filters import DELIVERED, SUBMITTED, filter_status
+from msgflow.plans.correlation import count_minutes, joined_deliveries
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 from msgflow.sources.sinks import read_newest, write_batch
+from msgflow.streaming.closed_windows import closed_windows, start_closed_windows
 from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
 
 SUBMITTED_OUT = "submitted"
@@ -106,14 +109,14 @@ def start_final_minutes(spark: SparkSession, callbacks: StreamInput, messages: S
     A minute closes when the records read are ``join_grace_ms`` and two join widths past its end: by
     then no receipt that is still accepted can find a partner in it.
     """
-    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms)
-    counts = joined.drop("s_ts").groupBy(F.window("d_ts", "1 minute"), "from", "country").count()
-    return [start_file_sink(_minute_rows(counts), out_dir, FINAL_MINUTES_OUT, trigger)]
+    return start_closed_windows(
+        spark, callbacks, messages, out_dir, FINAL_MINUTES_OUT, lambda c, m: count_minutes(joined_deliveries(c, m, width_ms)),
+        "`end`", longest_ms=MS_PER_MINUTE, wait_ms=join_grace_ms + 2 * width_ms, width_ms=width_ms, trigger=trigger)
 
 
 def final_minutes(spark: SparkSession, out_dir: str) -> DataFrame:
     """The minutes appended so far."""
-    return spark.read.parquet(os.path.join(out_dir, FINAL_MINUTES_OUT))
+    return closed_windows(spark, out_dir, FINAL_MINUTES_OUT)
 
 
 def _minute_rows(counts: DataFrame) -> DataFrame:

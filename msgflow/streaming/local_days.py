@@ -1,21 +1,18 @@
 """Final delivery totals per sender and destination country, by the country's own business day.
 
-Business days last 23 to 25 hours and start at another instant in every zone, so a tumbling
-window cannot hold them.  Here a day is a session that lasts from each count to the day's end:
-the watermark closes it as soon as it passes that end.
+Business days last 23 to 25 hours and start at another instant in every zone.  Each is counted once,
+when the records read have passed its own end.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from msgflow.functions.days import zoned_day
-from msgflow.operators.joins import broadcast_if_bounded
-from msgflow.streaming.common import StreamInput, start_file_sink
-from msgflow.streaming.correlation import DEFAULT_JOIN_GRACE_MS, WIDTH_MS, delivered_stream
+from msgflow.functions.days import MS_PER_DAY
+from msgflow.plans.correlation import sender_country_local_daily
+from msgflow.streaming.closed_windows import closed_windows, start_closed_windows
+from msgflow.streaming.common import StreamInput
+from msgflow.streaming.correlation import DEFAULT_JOIN_GRACE_MS, WIDTH_MS
 
 LOCAL_DAYS = "local_day_totals"
 DEFAULT_DAY_GRACE_MS = 24 * 3_600_000
@@ -26,23 +23,15 @@ def start_local_days(spark: SparkSession, callbacks: StreamInput, messages: Stre
                      day_grace_ms: int = DEFAULT_DAY_GRACE_MS, width_ms: int = WIDTH_MS):
     """Append each business day's count per sender and country once, after ``day_grace_ms`` past its end.
 
-    The two joins hold the watermark back by the join grace and two widths; only what the day
-    grace asks beyond that is added.  Deliveries are counted by minute first, so a busy sender
-    brings at most one row a minute to its day; days must therefore start on a full minute.
+    A day also waits for the join grace and two join widths: by then no receipt that is still
+    accepted can find a partner in it.
     """
-    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms)
-    minutes = joined.groupBy(F.window("d_ts", "1 minute"), "from", "country").count()
-    minutes = minutes.withColumn("at", F.window_time("window")).drop("window")
-    zones = broadcast_if_bounded(countries.select(F.col("name").alias("country"), "zone", "day_start_hour"))
-    days = minutes.join(zones, "country").withColumn("day", zoned_day("at", F.col("zone"), F.col("day_start_hour")))
-    wait_us = 1000 * max(0, day_grace_ms - join_grace_ms - 2 * width_ms)
-    open_for = F.concat(F.unix_micros("day.end") - F.unix_micros("at") + F.lit(wait_us), F.lit(" microseconds"))
-    totals = days.groupBy("from", "country", "day", F.session_window("at", open_for)).agg(F.sum("count").alias("count"))
-    totals = totals.select("from", "country", "day.day", F.col("day.start").alias("window_start"),
-                           F.col("day.end").alias("window_end"), "count")
-    return [start_file_sink(totals, out_dir, LOCAL_DAYS, trigger)]
+    return start_closed_windows(
+        spark, callbacks, messages, out_dir, LOCAL_DAYS, lambda c, m: sender_country_local_daily(c, m, countries, width_ms),
+        "unix_millis(window_end)", longest_ms=2 * MS_PER_DAY, wait_ms=max(day_grace_ms, join_grace_ms + 2 * width_ms),
+        width_ms=width_ms, trigger=trigger)
 
 
 def local_days(spark: SparkSession, out_dir: str) -> DataFrame:
     """The business days appended so far."""
-    return spark.read.parquet(os.path.join(out_dir, LOCAL_DAYS))
+    return closed_windows(spark, out_dir, LOCAL_DAYS)

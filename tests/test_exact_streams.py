@@ -222,3 +222,12 @@ def test_rates_go_on_after_a_stop(spark, odd_dir, tmp_path):
         metrics.published_decaying_rates(spark, out), meters.decaying_rates(*topics.values())))
     assert found.keys() == want.keys()
     assert all(found[k] == pytest.approx(want[k], rel=1e-9) for k in want)
+
+
+def test_records_wait_in_files_for_their_window(spark, sf001, tmp_path):
+    srcs, out = [common.table_input(sf001, name) for name in ("callbacks", "messages")], str(tmp_path)
+    queries = correlation.start_final_minutes(spark, *srcs, out)
+    queries += local_days.start_local_days(spark, *srcs, load_table(spark, sf001, "countries"), out)
+    common.await_all(queries)
+    assert not any(p.stateOperators for q in queries for p in q.recentProgress)
+    assert correlation.final_minutes(spark, out).count() > local_days.local_days(spark, out).count() > 0
