@@ -54,21 +54,26 @@ def records_within(df: DataFrame, delay_ms: int, ts: str = "ts", ids=("partition
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
+def state_partitions(spark: SparkSession, n: int | None = None, closing: bool = True):
     """Start streaming queries with ``n`` state partitions (default: the cluster's cores).
 
     A stateful query keeps the shuffle partition count it started with in
     its checkpoint for good, so it is chosen here on purpose instead of
     inheriting whatever the batch jobs of the session use.  A restarted
-    query keeps its original count.
+    query keeps its original count.  ``closing`` is for queries that emit rows
+    once the watermark has passed them: they get another micro-batch after the last
+    data.  Others would only clear their state in it, which the next data does too.
     """
     n = n or spark.sparkContext.defaultParallelism
-    old = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    conf = {"spark.sql.shuffle.partitions": str(n), "spark.sql.streaming.noDataMicroBatches.enabled": str(closing).lower()}
+    old = {key: spark.conf.get(key) for key in conf}
     try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
         yield n
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", old)
+        for key, value in old.items():
+            spark.conf.set(key, value)
 
 
 def sink_paths(out_dir: str, name: str) -> tuple[str, str]:
@@ -77,13 +82,13 @@ def sink_paths(out_dir: str, name: str) -> tuple[str, str]:
 
 
 def start_file_sink(df: DataFrame, out_dir: str, name: str, trigger: dict | None = None,
-                    partition_by: list[str] | None = None):
+                    partition_by: list[str] | None = None, closing: bool = True):
     path, ck = sink_paths(out_dir, name)
     w = (df.writeStream.format("parquet").outputMode("append").option("path", path)
          .option("checkpointLocation", ck))
     if partition_by:
         w = w.partitionBy(*partition_by)
-    with state_partitions(df.sparkSession):
+    with state_partitions(df.sparkSession, closing=closing):
         return w.trigger(**(trigger or AVAILABLE_NOW)).start()
 
 
@@ -93,7 +98,7 @@ def start_batch_table(df: DataFrame, out_dir: str, name: str, publish, trigger:
     _, ck = sink_paths(out_dir, name)
     w = (df.writeStream.outputMode(output_mode).foreachBatch(publish).option("checkpointLocation", ck)
          .trigger(**(trigger or AVAILABLE_NOW)))
-    with state_partitions(df.sparkSession):
+    with state_partitions(df.sparkSession, closing=output_mode != "update"):
         return w.start()
 
 

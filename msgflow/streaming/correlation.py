@@ -26,12 +26,14 @@ from msgflow.plans.correlation import count_minutes, joined_deliveries
 from msgflow.schemas import CALLBACK_FIELDS, MESSAGE_FIELDS
 from msgflow.sources.sinks import read_newest, write_batch
 from msgflow.streaming.closed_windows import closed_windows, start_closed_windows
-from msgflow.streaming.common import StreamInput, metered, records_within, start_batch_table, start_file_sink
+from msgflow.streaming.common import StreamInput, interval, metered, records_within, start_batch_table, start_file_sink
 
 SUBMITTED_OUT = "submitted"
 JOINED_OUT = "delivered_joined"
 MINUTES_OUT = "agg-recipient-country"
 FINAL_MINUTES_OUT = f"final/{MINUTES_OUT}"
+# What the second join needs of a correlated submission.
+SUBMITTED_NEEDS, MESSAGE_NEEDS = ("externalId",), ("from", "country")
 WIDTH_MS = 5 * 3_600_000
 DEFAULT_JOIN_GRACE_MS = 14 * 3_600_000
 DEFAULT_MINUTE_GRACE_MS = 23 * 3_600_000 + 59 * 60_000
@@ -53,18 +55,20 @@ def _join_within(left: DataFrame, right: DataFrame, key: tuple[str, str], ts: tu
 
 
 def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
-                      grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS) -> DataFrame:
+                      grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS,
+                      callback_fields=CALLBACK_FIELDS, message_fields=MESSAGE_FIELDS) -> DataFrame:
     """Submission receipts joined to messages at most ``width_ms`` apart, as a stream.
 
-    ``callbacks`` is a ``StreamInput`` or an already opened callbacks stream.
+    ``callbacks`` is a ``StreamInput`` or an already opened callbacks stream.  The fields are those of
+    the ``submitted`` and ``message`` structs, ``externalId`` among them; the join's state holds them all.
     """
     cb = callbacks.read(spark, "callbacks") if isinstance(callbacks, StreamInput) else callbacks
     c = records_within(filter_status(cb, SUBMITTED), grace_ms).select(
         F.col("key").alias("c_key"), F.col("ts").alias("c_ts"), F.col("partition").alias("c_partition"),
-        F.col("offset").alias("c_offset"), F.struct(*[F.col(f) for f in CALLBACK_FIELDS]).alias("submitted"))
+        F.col("offset").alias("c_offset"), F.struct(*[F.col(f) for f in callback_fields]).alias("submitted"))
     m = records_within(messages.read(spark, "messages"), grace_ms).select(
         F.col("key").alias("m_key"), F.col("ts").alias("m_ts"), F.col("partition").alias("m_partition"),
-        F.col("offset").alias("m_offset"), F.struct(*[F.col(f) for f in MESSAGE_FIELDS]).alias("message"))
+        F.col("offset").alias("m_offset"), F.struct(*[F.col(f) for f in message_fields]).alias("message"))
     j = _join_within(c, m, ("c_key", "m_key"), ("c_ts", "m_ts"), width_ms)
     out = j.select(F.col("submitted.externalId").alias("key"), F.col("c_ts").alias("ts"), "submitted", "message",
                    "c_partition", "c_offset", "m_partition", "m_offset")
@@ -73,10 +77,10 @@ def correlated_stream(spark: SparkSession, callbacks, messages: StreamInput,
 
 def start_correlate_submissions(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
                                 trigger: dict | None = None, grace_ms: int = DEFAULT_JOIN_GRACE_MS,
-                                width_ms: int = WIDTH_MS):
+                                width_ms: int = WIDTH_MS, callback_fields=CALLBACK_FIELDS, message_fields=MESSAGE_FIELDS):
     """Append correlated submissions to the submitted output."""
-    joined = correlated_stream(spark, callbacks, messages, grace_ms, width_ms)
-    return [start_file_sink(joined, out_dir, SUBMITTED_OUT, trigger)]
+    joined = correlated_stream(spark, callbacks, messages, grace_ms, width_ms, callback_fields, message_fields)
+    return [start_file_sink(joined, out_dir, SUBMITTED_OUT, trigger, closing=False)]
 
 
 def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -84,14 +88,22 @@ def correlated(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def delivered_stream(spark: SparkSession, callbacks: StreamInput, messages: StreamInput,
-                     grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS) -> DataFrame:
+                     grace_ms: int = DEFAULT_JOIN_GRACE_MS, width_ms: int = WIDTH_MS,
+                     submissions_dir: str | None = None) -> DataFrame:
     """Delivered receipts joined to their correlated submissions, as a stream.
 
     The callbacks stream is opened once and feeds both the submission and
-    the delivery side.
+    the delivery side.  With ``submissions_dir``, the submissions are those that
+    ``start_correlate_submissions`` has appended there, and the first join is not run again.
     """
     cb = callbacks.read(spark, "callbacks")
-    s = correlated_stream(spark, cb, messages, grace_ms, width_ms).select(
+    if submissions_dir:
+        path = os.path.join(submissions_dir, SUBMITTED_OUT)
+        # A submission is appended when its message is there, up to a width later.
+        s = spark.readStream.schema(spark.read.parquet(path).schema).parquet(path).withWatermark("ts", interval(grace_ms + width_ms))
+    else:
+        s = correlated_stream(spark, cb, messages, grace_ms, width_ms, SUBMITTED_NEEDS, MESSAGE_NEEDS)
+    s = s.select(
         F.col("key").alias("s_key"), F.col("ts").alias("s_ts"), "c_partition", "c_offset", "m_partition",
         "m_offset", F.col("message.from").alias("from"), F.col("message.country").alias("country"))
     d = records_within(filter_status(cb, DELIVERED), grace_ms).select(
@@ -126,10 +138,10 @@ def _minute_rows(counts: DataFrame) -> DataFrame:
 
 def start_minute_deliveries(spark: SparkSession, callbacks: StreamInput, messages: StreamInput, out_dir: str,
                             trigger: dict | None = None, join_grace_ms: int = DEFAULT_JOIN_GRACE_MS,
-                            width_ms: int = WIDTH_MS):
-    """First stage of the running counts: append the joined deliveries."""
-    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms)
-    return [start_file_sink(joined, out_dir, JOINED_OUT, trigger)]
+                            width_ms: int = WIDTH_MS, submissions_dir: str | None = None):
+    """First stage of the running counts: append the joined deliveries; see ``delivered_stream``."""
+    joined = delivered_stream(spark, callbacks, messages, join_grace_ms, width_ms, submissions_dir)
+    return [start_file_sink(joined, out_dir, JOINED_OUT, trigger, closing=False)]
 
 
 def start_minute_counts(spark: SparkSession, out_dir: str, trigger: dict | None = None,

@@ -231,3 +231,11 @@ def test_records_wait_in_files_for_their_window(spark, sf001, tmp_path):
     common.await_all(queries)
     assert not any(p.stateOperators for q in queries for p in q.recentProgress)
     assert correlation.final_minutes(spark, out).count() > local_days.local_days(spark, out).count() > 0
+
+
+def test_joins_clear_their_state_with_the_next_data(spark, sf001, tmp_path):
+    srcs, out = [common.table_input(sf001, name) for name in ("callbacks", "messages")], str(tmp_path)
+    for start in (lambda: correlation.start_minute_deliveries(spark, *srcs, out), lambda: correlation.start_minute_counts(spark, out)):
+        query, = start()
+        query.awaitTermination()
+        assert [p.numInputRows > 0 for p in query.recentProgress if "addBatch" in p.durationMs] == [True]
