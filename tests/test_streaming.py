@@ -317,3 +317,19 @@ def test_published_volumes_may_hold_only_empty_batches(spark, tmp_path):
     path = str(tmp_path / s_volume.VOLUMES)
     write_batch(spark.createDataFrame([], s_volume.VOLUME_SCHEMA), path, 0, partition_by=("start",))
     assert s_volume.published_volumes(spark, str(tmp_path)).count() == 0
+
+
+@pytest.mark.parametrize("job", ["event_rates_stream"])
+def test_meters_join_submissions_once(spark, sf001, tmp_path, monkeypatch, job):
+    joins = []
+
+    def wait(queries):
+        for q in queries:
+            q.awaitTermination()
+            joins.extend(o.operatorName for p in q.recentProgress for o in p.stateOperators if "Join" in o.operatorName)
+
+    monkeypatch.setattr(common, "await_all", wait)
+    got = getattr(jobs, job)(spark, sf001, str(tmp_path), grace_ms=90 * 86_400_000)
+    assert len(joins) == 2
+    want = getattr(jobs, job.removesuffix("_stream"))(spark, sf001)
+    same(got, want.select(got.columns))
