@@ -319,7 +319,7 @@ def test_published_volumes_may_hold_only_empty_batches(spark, tmp_path):
     assert s_volume.published_volumes(spark, str(tmp_path)).count() == 0
 
 
-@pytest.mark.parametrize("job", ["event_rates_stream"])
+@pytest.mark.parametrize("job", ["event_rates_stream", "decaying_rates_stream"])
 def test_meters_join_submissions_once(spark, sf001, tmp_path, monkeypatch, job):
     joins = []
 
